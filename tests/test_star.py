@@ -1,25 +1,30 @@
-"""The star tables against their reference SQL on every data set."""
+"""Properties of the star tables beyond their reference SQL."""
 
-import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from tests.conftest import data_dir, data_sets
+from tests.conftest import data_dir
 from tunestack import queries
-from tunestack.sqlref import reference_sql
 
-STAR = ["fact_songplays", "dim_users", "dim_songs", "dim_artists", "dim_time"]
 
-
-@pytest.mark.parametrize("data", data_sets())
-@pytest.mark.parametrize("name", STAR)
-def test_star_table_matches_reference(spark, name, data):
-    folder = data_dir(data)
-    got = rows_of_spark(getattr(queries, name)(spark, folder))
-    want = rows_of_duck(duck(folder), reference_sql(name))
-    assert_same_rows(got, want)
+def test_fact_keeps_one_row_per_play(spark):
+    fact = queries.fact_songplays(spark, data_dir("sf0.01"))
+    assert fact.count() == fact.select("songplay_id").distinct().count()
 
 
-def test_fact_keeps_one_row_per_play(spark):
+def test_fact_ignores_input_partitioning(spark):
     folder = data_dir("sf0.01")
-    fact = queries.fact_songplays(spark, folder)
-    assert fact.count() == fact.select("songplay_id").distinct().count()
+    from tunestack import tables
+    from tunestack.plans import star
+    log = tables.listen_log(spark, folder)
+    cat = tables.song_catalog(spark, folder)
+    a = star.fact_songplays(log, cat)
+    b = star.fact_songplays(log.repartition(13, "ts"), cat.repartition(3))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_dimensions_have_unique_keys(spark):
+    folder = data_dir("odd")
+    for name, key in [("dim_users", "user_id"), ("dim_songs", "song_id"), ("dim_artists", "artist_id"),
+                      ("dim_time", "start_time")]:
+        df = getattr(queries, name)(spark, folder)
+        assert df.groupBy(key).count().where(F.col("count") > 1).count() == 0, name

@@ -37,10 +37,11 @@ def plays(log: DataFrame) -> DataFrame:
 def distinct_plays(log: DataFrame, payload=("level", "artist", "length", "song")) -> DataFrame:
     """One row per distinct play key (raw userId, sessionId, itemInSession, ts).
 
-    Repeated records of a play carry the same values, so the survivor's other
-    columns are taken as the smallest tuple, which makes reruns repeatable.
+    Repeated records of a play carry the same values; when they differ, the
+    survivor is the smallest by the payload columns in order, nulls last,
+    which makes reruns repeatable.
     """
     p = plays(log)
-    best = F.min(F.struct(*[F.col(c) for c in payload])).alias("_p")
+    best = F.min(F.struct(*[x for c in payload for x in (F.col(c).isNull(), F.col(c))])).alias("_p")
     return (p.groupBy(*PLAY_KEY_RAW).agg(best)
             .select(*PLAY_KEY_RAW, *[F.col("_p")[c].alias(c) for c in payload]))

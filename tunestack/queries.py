@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunestack import tables
-from tunestack.plans import star
+from tunestack.operators import filters
+from tunestack.plans import analytics, reports, star
 
 
 def fact_songplays(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,3 +38,174 @@ def dim_artists(spark: SparkSession, folder: str, strict: bool = False) -> DataF
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar parts of every distinct play start time."""
     return star.dim_time(tables.listen_log(spark, folder))
+
+
+def _star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return star.build_star(tables.listen_log(spark, folder), tables.song_catalog(spark, folder))
+
+
+def session_playlist(spark: SparkSession, folder: str, session_id: int | None = None) -> DataFrame:
+    """Matched songs of one session, in time order (default: smallest session with a match)."""
+    s = _star(spark, folder)
+    return analytics.session_playlist(s["songplays"], s["songs"], s["artists"], session_id)
+
+
+def user_session_playlist(spark: SparkSession, folder: str, user_id: int | None = None,
+                          session_id: int | None = None) -> DataFrame:
+    """What one user played in one session, in time order."""
+    s = _star(spark, folder)
+    return analytics.user_session_playlist(s["songplays"], s["songs"], s["artists"], s["users"],
+                                           user_id, session_id)
+
+
+def song_listens(spark: SparkSession, folder: str, title: str | None = None) -> DataFrame:
+    """Listeners of a title, one row per matched play (default: the most played title)."""
+    s = _star(spark, folder)
+    return analytics.song_listens(s["songplays"], s["songs"], s["users"], title)
+
+
+def star_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows joined to their user, song and artist."""
+    s = _star(spark, folder)
+    return analytics.star_join(s["songplays"], s["songs"], s["artists"], s["users"])
+
+
+def filter_matched_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose song and artist both resolved."""
+    return filters.filter_matched_plays(fact_songplays(spark, folder))
+
+
+def top_songs(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The most played catalog songs with title and artist name."""
+    s = _star(spark, folder)
+    return analytics.top_songs(s["songplays"], s["songs"], s["artists"], k)
+
+
+def preview_table(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first rows by key of each star table."""
+    from tunestack.schemas import TABLE_KEYS
+    s = _star(spark, folder)
+    return analytics.preview_table(s, {t: TABLE_KEYS[t][0] for t in s}, n)
+
+
+def sequence_key(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
+    """Dense play numbers in time order."""
+    return analytics.sequence_key(fact_songplays(spark, folder), start)
+
+
+def approx_listeners_per_artist(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct listeners per catalog artist."""
+    return analytics.approx_listeners_per_artist(fact_songplays(spark, folder))
+
+
+def match_left(spark: SparkSession, folder: str, scale: int = 5) -> DataFrame:
+    """Every play matched to every catalog record at a decimal scale, unmatched kept."""
+    return analytics.match_left(tables.listen_log(spark, folder), tables.song_catalog(spark, folder), scale)
+
+
+def match_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Every play resolved to at most one song through the dimensions."""
+    cat = tables.song_catalog(spark, folder)
+    return analytics.match_first(tables.listen_log(spark, folder), star.dim_songs(cat), star.dim_artists(cat))
+
+
+def filter_featured(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Catalog records passing the featured-artist filter."""
+    return analytics.featured_records(tables.song_catalog(spark, folder), strict)
+
+
+def distinct_users(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.distinct_users(tables.listen_log(spark, folder))
+
+
+def distinct_songs(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.distinct_songs(tables.song_catalog(spark, folder))
+
+
+def distinct_artists(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.distinct_artists(tables.song_catalog(spark, folder))
+
+
+def distinct_times(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.distinct_times(tables.listen_log(spark, folder))
+
+
+def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.catalog_dedup_by_key(tables.song_catalog(spark, folder))
+
+
+def latest_overall(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.latest_user_overall(tables.listen_log(spark, folder))
+
+
+def hash_key(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.hash_key(tables.listen_log(spark, folder))
+
+
+def weekday_forms(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekday_forms(tables.listen_log(spark, folder))
+
+
+def catalog_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.catalog_conflicts(tables.song_catalog(spark, folder))
+
+
+def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_activity(tables.listen_log(spark, folder))
+
+
+def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.session_summary(tables.listen_log(spark, folder))
+
+
+def sessionize_by_gap(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    return reports.sessionize_by_gap(tables.listen_log(spark, folder), gap_minutes)
+
+
+def level_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.level_transitions(tables.listen_log(spark, folder))
+
+
+def cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cancellations(tables.listen_log(spark, folder))
+
+
+def monthly_listening_time(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_listening_time(tables.listen_log(spark, folder))
+
+
+def top_artists_daily(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return reports.top_artists_daily(tables.listen_log(spark, folder), k)
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.late_arrivals(tables.listen_log(spark, folder))
+
+
+def duplicate_events(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.duplicate_events(tables.listen_log(spark, folder))
+
+
+def match_rate_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.match_rate_by_file(tables.listen_log(spark, folder), tables.song_catalog(spark, folder))
+
+
+def roster_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.roster_drift(tables.user_roster(spark, folder), dim_users(spark, folder))
+
+
+def approx_daily_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_daily_listeners(tables.listen_log(spark, folder))
+
+
+def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_length_quantiles(tables.listen_log(spark, folder))
+
+
+def approx_heavy_artists(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.heavy_artists(tables.listen_log(spark, folder))
+
+
+def count_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every input table."""
+    return reports.count_rows({t: tables.read_table(spark, folder, t) for t in tables.INPUT_TABLES})
