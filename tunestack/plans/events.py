@@ -15,9 +15,9 @@ from tunestack.functions.columns import PLAY_PAGE, parse_user_id
 PLAY_KEY_RAW = ("userId", "sessionId", "itemInSession", "ts")
 
 
-def normalized_events(log: DataFrame) -> DataFrame:
-    """Event rows with ``user_id`` parsed and snake-case names, all pages."""
-    return log.select(
+def normalized_events(log: DataFrame, extra=()) -> DataFrame:
+    """Event rows with ``user_id`` parsed and snake-case names, all pages (plus ``extra`` columns)."""
+    return log.select(*extra,
         parse_user_id("userId").alias("user_id"),
         F.col("sessionId").alias("session_id"),
         F.col("itemInSession").alias("item_in_session"),

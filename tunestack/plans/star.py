@@ -26,26 +26,28 @@ PLAY_KEY = ("user_id", "session_id", "item_in_session", "ts")
 _PLAY_PAYLOAD = ("level", "location", "user_agent", "song", "artist", "length")
 
 
-def deduplicated_plays(log: DataFrame) -> DataFrame:
+def deduplicated_plays(log: DataFrame, extra_keys=()) -> DataFrame:
     """Plays with parsed ids, one row per (user_id, session_id, item_in_session, ts).
 
     When repeats of a play differ, the survivor is the smallest by level,
     location, user agent, song, artist and length (nulls last), so the
-    choice is repeatable.
+    choice is repeatable. ``extra_keys`` (such as a load date) are kept and
+    deduplicate separately.
     """
-    ev = normalized_events(log).where(F.col("page") == "NextSong")
+    ev = normalized_events(log, extra_keys).where(F.col("page") == "NextSong")
     order = [part for c in _PLAY_PAYLOAD for part in null_last(c)]
-    return first_per_key(ev, PLAY_KEY, order, _PLAY_PAYLOAD)
+    return first_per_key(ev, [*PLAY_KEY, *extra_keys], order, _PLAY_PAYLOAD)
 
 
-def fact_songplays(log: DataFrame, catalog: DataFrame, scale: int = 5) -> DataFrame:
+def fact_songplays(log: DataFrame, catalog: DataFrame, scale: int = 5, extra_keys=()) -> DataFrame:
     """One row per distinct play, matched to at most one catalog record."""
-    p = deduplicated_plays(log)
+    p = deduplicated_plays(log, extra_keys)
     matched = match_plays(p, best_catalog_match(catalog, scale), how="left", scale=scale)
     return matched.select(
         play_key_hash(*PLAY_KEY).alias("songplay_id"),
         epoch_to_millis("ts").alias("start_time"),
         "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent",
+        *extra_keys,
     )
 
 

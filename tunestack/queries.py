@@ -9,10 +9,13 @@ have documented defaults; pass others to ask a different question.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunestack import tables
-from tunestack.operators import filters
-from tunestack.plans import analytics, reports, star
+from tunestack.operators import filters, loads
+from tunestack.plans import analytics, history, jobs, quality, reports, star
+from tunestack.session import materialize, new_run_dir
+from tunestack.sources import csv_events, json_events
 
 
 def fact_songplays(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,3 +212,195 @@ def approx_heavy_artists(spark: SparkSession, folder: str) -> DataFrame:
 def count_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of every input table."""
     return reports.count_rows({t: tables.read_table(spark, folder, t) for t in tables.INPUT_TABLES})
+
+
+# ------------------------------------------------------------ CSV export and history tables
+
+def _history(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return history.history_tables(tables.event_csv(spark, folder))
+
+
+def session_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What was played at each (session, item), last export line winning."""
+    return _history(spark, folder)["session_history"]
+
+
+def user_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's session items with artist, title and name."""
+    return _history(spark, folder)["user_history"]
+
+
+def song_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Who listened to each title, one row per (title, user)."""
+    return _history(spark, folder)["song_history"]
+
+
+def session_item(spark: SparkSession, folder: str, session_id: int | None = None,
+                 item_in_session: int | None = None) -> DataFrame:
+    return history.session_item(session_history(spark, folder), session_id, item_in_session)
+
+
+def user_session_items(spark: SparkSession, folder: str, user_id: int | None = None,
+                       session_id: int | None = None) -> DataFrame:
+    return history.user_session_items(user_history(spark, folder), user_id, session_id)
+
+
+def song_listeners(spark: SparkSession, folder: str, song_title: str | None = None) -> DataFrame:
+    return history.song_listeners(song_history(spark, folder), song_title)
+
+
+def stage_csv_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed eleven-column staging rows of the CSV export (unreadable lines quarantined)."""
+    staged, _ = csv_events.stage_csv_events(tables.event_csv(spark, folder))
+    return staged
+
+
+def history_tables_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the three lookup tables and the quarantine; return user_history as stored."""
+    out = out_dir or new_run_dir(spark, "history_tables")
+    paths = jobs.history_tables_job(spark, tables.event_csv(spark, folder), out)
+    return spark.read.parquet(paths["user_history"])
+
+
+def write_clustered(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store user_history co-located by user and sorted by session and item; read it back."""
+    out = out_dir or new_run_dir(spark, "user_history_clustered")
+    loads.write_clustered(user_history(spark, folder), out, ["user_id", "session_id", "item_in_session"])
+    return spark.read.parquet(out)
+
+
+_EXPORT_COLUMNS = ("artist", "firstName", "gender", "itemInSession", "lastName", "length", "level",
+                   "location", "sessionId", "song", "userId")
+
+
+def export_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write kept export lines as a headed, fully quoted CSV folder and read it back as text."""
+    out = out_dir or new_run_dir(spark, "event_export")
+    kept = filters.filter_blank_artist(tables.event_csv(spark, folder)).select(*_EXPORT_COLUMNS)
+    csv_events.write_csv(kept, out)
+    return csv_events.read_text_csv(spark, out, _EXPORT_COLUMNS)
+
+
+# ------------------------------------------------------------ JSON staging and scans
+
+def stage_log_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Parse raw JSON lines into typed staging rows; write staging and quarantine."""
+    out = out_dir or new_run_dir(spark, "stage_log_lines")
+    good, bad = json_events.stage_log_lines(tables.log_lines(spark, folder))
+    loads.write_parquet(good, f"{out}/staging_events")
+    loads.write_parquet(bad, f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/staging_events")
+
+
+def stage_json_auto(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Bulk-load JSON lines binding keys to columns ignoring case; write staging and the skip count."""
+    out = out_dir or new_run_dir(spark, "stage_json_auto")
+    staged, skipped = json_events.stage_json_auto(tables.log_lines(spark, folder))
+    loads.write_parquet(staged, f"{out}/staging_events")
+    loads.write_parquet(skipped, f"{out}/skipped")
+    return spark.read.parquet(f"{out}/staging_events")
+
+
+def stage_catalog(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed catalog staging with text cut to 256 UTF-8 bytes; written, then read back."""
+    out = out_dir or new_run_dir(spark, "staging_songs")
+    loads.write_parquet(json_events.stage_catalog(tables.song_catalog(spark, folder)), out)
+    return spark.read.parquet(out)
+
+
+def scan_first_record(spark: SparkSession, folder: str) -> DataFrame:
+    """The first record of each catalog file."""
+    return json_events.scan_first_record(tables.song_catalog(spark, folder))
+
+
+def scan_json_tree(spark: SparkSession, folder: str, root: str = "song_data/A/") -> DataFrame:
+    """Catalog records from every JSON file below ``root``."""
+    return json_events.scan_json_tree_rows(tables.song_catalog(spark, folder), root)
+
+
+# ------------------------------------------------------------ loads
+
+def write_partitioned(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fact by year and month, replacing earlier output; rows per written partition."""
+    out = out_dir or new_run_dir(spark, "songplays_by_month")
+    return jobs.write_partitioned_fact(fact_songplays(spark, folder), out)
+
+
+def load_insert_missing(spark: SparkSession, folder: str, out_dir: str | None = None,
+                        split_date: str = "2025-12-31") -> DataFrame:
+    """Time table of early files, then only the start times later files add; never rewriting rows."""
+    from tunestack.functions.columns import file_date
+    out = out_dir or new_run_dir(spark, "time")
+    log = tables.listen_log(spark, folder)
+    early = log.where(file_date("log_file") <= F.to_date(F.lit(split_date)))
+    late = log.where(file_date("log_file") > F.to_date(F.lit(split_date)))
+    loads.write_parquet(star.dim_time(early), out)
+    loads.append_missing(spark, out, star.dim_time(late), ["start_time"])
+    return spark.read.parquet(out)
+
+
+# ------------------------------------------------------------ quality
+
+def check_not_empty(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_empty(_star(spark, folder))
+
+
+def check_threshold(spark: SparkSession, folder: str, threshold: int = 22) -> DataFrame:
+    return quality.check_threshold(_star(spark, folder), threshold)
+
+
+def check_null_count(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_null_count(_star(spark, folder))
+
+
+def quality_report(spark: SparkSession, folder: str, threshold: int = 22) -> DataFrame:
+    """All checks on all star tables; raises once, listing every failure, if any fails."""
+    report = quality.quality_report(_star(spark, folder), threshold=threshold)
+    report = materialize(report)
+    quality.enforce(report)
+    return report
+
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_constraints(_star(spark, folder))
+
+
+# ------------------------------------------------------------ jobs
+
+def upsert_star_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the log and catalog into a star whose users start from the stored roster."""
+    out = out_dir or new_run_dir(spark, "upsert_star")
+    roster = tables.user_roster(spark, folder).select("user_id", "first_name", "last_name", "gender", "level")
+    existing = jobs.empty_star(spark, roster)
+    paths = jobs.upsert_star_job(spark, existing, tables.listen_log(spark, folder),
+                                 tables.song_catalog(spark, folder), out)
+    return spark.read.parquet(paths["users"])
+
+
+def staged_star_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Stage log and catalog, build the star with an inner-matched fact; return songplays."""
+    out = out_dir or new_run_dir(spark, "staged_star")
+    paths = jobs.staged_star_job(spark, tables.listen_log(spark, folder), tables.song_catalog(spark, folder), out)
+    return spark.read.parquet(paths["songplays"])
+
+
+def lake_star_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the five lake tables from raw records; return songplays as written."""
+    out = out_dir or new_run_dir(spark, "lake_star")
+    paths = jobs.lake_star_job(spark, tables.listen_log(spark, folder), tables.song_catalog(spark, folder), out)
+    return spark.read.parquet(paths["songplays"]).select(
+        "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent",
+        "year", "month")
+
+
+def date_range_load_job(spark: SparkSession, folder: str, from_date: str = "2025-12-30",
+                        to_date: str = "2026-01-02", out_dir: str | None = None) -> DataFrame:
+    """Stage and load one date range with a quality gate; return that range's fact rows."""
+    out = out_dir or new_run_dir(spark, "date_range_load")
+    paths = jobs.date_range_load_job(spark, tables.listen_log(spark, folder), tables.song_catalog(spark, folder),
+                                     out, from_date, to_date)
+    fact = spark.read.parquet(paths["songplays"])
+    return fact.where((F.col("load_date") >= F.to_date(F.lit(from_date)))
+                      & (F.col("load_date") <= F.to_date(F.lit(to_date)))).select(
+        "songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id",
+        "location", "user_agent", "load_date")
