@@ -23,13 +23,20 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "overwrite",
-                      replace: str = "all", sort_by: Sequence[str] = ()) -> str:
+                      replace: str = "all", sort_by: Sequence[str] = (), tasks: int | None = None) -> str:
     """Write Parquet in folders by ``cols``.
 
     ``replace='all'`` swaps the whole output; ``replace='touched'`` replaces
     only the partitions present in ``df`` (safe reruns of one date range).
+
+    By default rows are rebalanced by ``cols``: adaptive execution splits a
+    folder value that holds very many rows (one month of a fact) into several
+    files and tasks, without an extra pass over the input. For layouts with
+    many small folders (songs by artist) pass ``tasks``: rows are hashed on
+    ``cols`` into that many write tasks, so the per-file cost is spread
+    instead of one coalesced task writing every folder.
     """
-    out = df.hint("rebalance", *cols)
+    out = df.repartition(tasks, *cols) if tasks else df.hint("rebalance", *cols)
     if sort_by:
         out = out.sortWithinPartitions(*cols, *sort_by)
     (out.write.mode(mode)
@@ -38,6 +45,12 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str =
     return path
 
 
+def write_tasks(spark: SparkSession, per_core: int = 4) -> int:
+    """A write parallelism for many-folder layouts: several tasks per core of the cluster."""
+    return max(spark.sparkContext.defaultParallelism * per_core,
+               int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def write_clustered(df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None) -> str:
     """Store rows co-located by ``keys[0]`` and sorted by all ``keys``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tunestack.functions.columns import epoch_to_millis, epoch_to_seconds
 from tunestack.operators.loads import (
-    load_insert_missing, load_upsert, write_clustered, write_parquet, write_partitioned,
+    load_insert_missing, load_upsert, write_clustered, write_parquet, write_partitioned, write_tasks,
 )
 from tunestack.operators.matching import catalog_keys, match_plays
 from tunestack.plans import history, quality, star
@@ -141,7 +141,7 @@ def lake_star_job(spark: SparkSession, log: DataFrame, catalog: DataFrame, out_d
     (from plays only) and artists unpartitioned.
     """
     paths = _paths(out_dir, "songs", "artists", "users", "time", "songplays")
-    write_partitioned(star.dim_songs(catalog), paths["songs"], ["year", "artist_id"])
+    write_partitioned(star.dim_songs(catalog), paths["songs"], ["year", "artist_id"], tasks=write_tasks(spark))
     write_parquet(star.dim_artists(catalog), paths["artists"])
     write_parquet(star.dim_users(log, plays_only=True), paths["users"])
     write_partitioned(star.dim_time(log), paths["time"], ["year", "month"])
