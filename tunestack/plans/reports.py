@@ -16,6 +16,7 @@ from tunestack.functions.columns import (
 from tunestack.operators.matching import best_catalog_match, match_plays
 from tunestack.operators.ordered import gap_sessions, with_previous
 from tunestack.plans.events import PLAY_KEY_RAW, distinct_plays
+from tunestack.session import materialize
 
 
 def _trimmed_user(col: str = "userId"):
@@ -189,12 +190,11 @@ def heavy_artists(log: DataFrame, min_share: float = 0.0095) -> DataFrame:
     must-not-report (0.9%) bounds.
     """
     p = distinct_plays(log, payload=("artist",))
-    counts = p.groupBy("artist").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total")).withColumn("_k", F.lit(1))
-    # The total is one row: broadcasting it is bounded, and the join is on a constant key.
-    shares = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-    return (shares.where(F.col("artist").isNotNull())
-            .select("artist", (F.col("n") / F.col("total")).alias("share_estimate"))
+    # One row per artist: small, and checkpointed so the play dedup runs once.
+    counts = materialize(p.groupBy("artist").agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return (counts.where(F.col("artist").isNotNull())
+            .select("artist", (F.col("n") / F.lit(max(total, 1))).alias("share_estimate"))
             .where(F.col("share_estimate") >= min_share))
 
 
