@@ -1,8 +1,10 @@
 """Matching plays to catalog records on title, artist name and duration.
 
-Plays whose match keys hold a null can never match. They are split off before
-the join and added back with null ids, so they are not all hashed into the
-one shuffle partition that null keys share. Hot keys (one artist can carry a
+Plays whose match keys hold a null can never match. Instead of a null key
+(all nulls hash into one shuffle partition), such a play joins with a
+``matchable = false`` flag and its own hash as the title, which spreads it
+over all partitions and can never equal a catalog key (catalog keys carry
+``matchable = true``). Hot keys (one artist can carry a
 large share of all plays) are left to adaptive execution: a left outer
 sort-merge join splits a skewed left partition into several tasks, and a
 catalog side that proves small at runtime is broadcast instead.
@@ -14,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tunestack.functions.columns import round_half_up
 
@@ -52,17 +55,20 @@ def match_plays(plays: DataFrame, candidates: DataFrame, how: str = "left", scal
     ``how='inner'`` drops them. Each matching candidate gives one row.
     """
     p = plays.withColumn("_len", round_half_up(length, scale))
-    cond_ok = F.col(song).isNotNull() & F.col(artist).isNotNull() & F.col("_len").isNotNull()
-    matchable = p.where(cond_ok)
-    joined = matchable.join(
-        candidates,
-        (matchable[song] == candidates["m_title"]) & (matchable[artist] == candidates["m_artist"])
-        & (matchable["_len"] == candidates["m_duration"]),
-        how,
-    ).drop("m_title", "m_artist", "m_duration", "_len")
+    ok = F.col(song).isNotNull() & F.col(artist).isNotNull() & F.col("_len").isNotNull()
     if how == "inner":
-        return joined
-    dtypes = dict(candidates.dtypes)
-    unmatchable = p.where(~cond_ok).drop("_len").select(
-        "*", *[F.lit(None).cast(dtypes[c]).alias(c) for c in carry])
-    return joined.unionByName(unmatchable)
+        p = p.where(ok)
+        cond = ((p[song] == candidates["m_title"]) & (p[artist] == candidates["m_artist"])
+                & (p["_len"] == candidates["m_duration"]))
+        return p.join(candidates, cond, "inner").drop("m_title", "m_artist", "m_duration", "_len")
+    spread = F.xxhash64(*[F.col(c) for c in plays.columns]).cast("string")
+    p = (p.withColumn("_ok", ok)
+         .withColumn("_k_title", F.when(F.col("_ok"), F.col(song)).otherwise(spread))
+         .withColumn("_k_artist", F.when(F.col("_ok"), F.col(artist)).otherwise(F.lit("")))
+         .withColumn("_k_len", F.when(F.col("_ok"), F.col("_len")).otherwise(F.lit(0).cast(DecimalType(18, scale)))))
+    c = candidates.withColumn("_c_ok", F.lit(True))
+    cond = ((p["_ok"] == c["_c_ok"]) & (p["_k_title"] == c["m_title"]) & (p["_k_artist"] == c["m_artist"])
+            & (p["_k_len"] == c["m_duration"]))
+    return (p.join(c, cond, how)
+            .drop("m_title", "m_artist", "m_duration", "_c_ok", "_ok", "_k_title", "_k_artist", "_k_len", "_len")
+            .select(*plays.columns, *carry))

@@ -362,7 +362,9 @@ def quality_report(spark: SparkSession, folder: str, threshold: int = 22) -> Dat
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_constraints(_star(spark, folder))
+    """Breaches of declared keys, not-nulls and references; the star is checkpointed once
+    because each table feeds several checks."""
+    return quality.check_constraints({k: materialize(v) for k, v in _star(spark, folder).items()})
 
 
 # ------------------------------------------------------------ jobs
