@@ -156,3 +156,26 @@ def test_dense_sequence_has_no_gaps(spark):
     seq = dense_sequence(df, "ts", ["ts", "id"], start=0).orderBy("seq").collect()
     assert [r.seq for r in seq] == list(range(500))
     assert [(r.ts, r.id) for r in seq] == sorted((r.ts, r.id) for r in df.collect())
+
+
+def test_salted_hot_keys_give_the_same_fact(spark):
+    from tunestack import tables
+    from tests.conftest import data_dir
+    folder = data_dir("sf0.01")
+    log, cat = tables.listen_log(spark, folder), tables.song_catalog(spark, folder)
+    plain = star.fact_songplays(log, cat, hot_key_rows=None)
+    salted = star.fact_songplays(log, cat, hot_key_rows=5, sample_fraction=1.0)
+    assert star.hot_match_keys(log, 5, 5, 1.0).count() > 0
+    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+
+
+def test_salted_inner_match_gives_the_same_pairs(spark):
+    from tunestack import tables
+    from tunestack.operators.matching import catalog_keys, hot_match_keys, match_plays
+    from tests.conftest import data_dir
+    folder = data_dir("sf0.01")
+    log, cat = tables.listen_log(spark, folder), tables.song_catalog(spark, folder)
+    plays = log.where(F.col("page") == "NextSong")
+    plain = match_plays(plays, catalog_keys(cat), "inner")
+    salted = match_plays(plays, catalog_keys(cat), "inner", hot=hot_match_keys(log, 5, fraction=1.0), buckets=7)
+    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tunestack.functions.columns import round_half_up
+from tunestack.operators.skew import DEFAULT_BUCKETS, copy_small_side, salt_big_side
 
 
 def catalog_keys(catalog: DataFrame, scale: int = 5, extra: Sequence[str] = ("song_id", "artist_id")) -> DataFrame:
@@ -48,19 +49,27 @@ def best_catalog_match(catalog: DataFrame, scale: int = 5) -> DataFrame:
 
 def match_plays(plays: DataFrame, candidates: DataFrame, how: str = "left", scale: int = 5,
                 song: str = "song", artist: str = "artist", length: str = "length",
-                carry: Sequence[str] = ("song_id", "artist_id")) -> DataFrame:
+                carry: Sequence[str] = ("song_id", "artist_id"), hot: DataFrame | None = None,
+                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Join plays to match-key candidates (from :func:`catalog_keys` or :func:`best_catalog_match`).
 
     ``how='left'`` keeps unmatched plays with null ``carry`` columns;
     ``how='inner'`` drops them. Each matching candidate gives one row.
+    ``hot`` lists match keys (title, artist, rounded length) to split over
+    ``buckets`` salts, see :func:`hot_match_keys`.
     """
     p = plays.withColumn("_len", round_half_up(length, scale))
     ok = F.col(song).isNotNull() & F.col(artist).isNotNull() & F.col("_len").isNotNull()
     if how == "inner":
         p = p.where(ok)
-        cond = ((p[song] == candidates["m_title"]) & (p[artist] == candidates["m_artist"])
-                & (p["_len"] == candidates["m_duration"]))
-        return p.join(candidates, cond, "inner").drop("m_title", "m_artist", "m_duration", "_len")
+        c = candidates
+        cond = (p[song] == c["m_title"]) & (p[artist] == c["m_artist"]) & (p["_len"] == c["m_duration"])
+        if hot is not None:
+            p = salt_big_side(p, [song, artist, "_len"], hot, buckets)
+            c = copy_small_side(c, ["m_title", "m_artist", "m_duration"], hot, buckets)
+            cond = ((p[song] == c["m_title"]) & (p[artist] == c["m_artist"]) & (p["_len"] == c["m_duration"])
+                    & (p["_salt"] == c["_salt"]))
+        return p.join(c, cond, "inner").drop("m_title", "m_artist", "m_duration", "_len", "_salt")
     spread = F.xxhash64(*[F.col(c) for c in plays.columns]).cast("string")
     p = (p.withColumn("_ok", ok)
          .withColumn("_k_title", F.when(F.col("_ok"), F.col(song)).otherwise(spread))
@@ -69,6 +78,18 @@ def match_plays(plays: DataFrame, candidates: DataFrame, how: str = "left", scal
     c = candidates.withColumn("_c_ok", F.lit(True))
     cond = ((p["_ok"] == c["_c_ok"]) & (p["_k_title"] == c["m_title"]) & (p["_k_artist"] == c["m_artist"])
             & (p["_k_len"] == c["m_duration"]))
+    if hot is not None:
+        p = salt_big_side(p, ["_k_title", "_k_artist", "_k_len"], hot, buckets)
+        c = copy_small_side(c, ["m_title", "m_artist", "m_duration"], hot, buckets)
+        cond = ((p["_ok"] == c["_c_ok"]) & (p["_k_title"] == c["m_title"]) & (p["_k_artist"] == c["m_artist"])
+                & (p["_k_len"] == c["m_duration"]) & (p["_salt"] == c["_salt"]))
     return (p.join(c, cond, how)
             .drop("m_title", "m_artist", "m_duration", "_c_ok", "_ok", "_k_title", "_k_artist", "_k_len", "_len")
             .select(*plays.columns, *carry))
+
+
+def hot_match_keys(log: DataFrame, min_rows: int, scale: int = 5, fraction: float = 0.01) -> DataFrame:
+    """Match keys of the raw log's plays estimated to hold ``min_rows`` rows or more (sampled scan)."""
+    from tunestack.operators.skew import hot_keys
+    plays = log.where(F.col("page") == "NextSong")
+    return hot_keys(plays, [F.col("song"), F.col("artist"), round_half_up("length", scale)], min_rows, fraction)

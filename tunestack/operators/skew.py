@@ -1,0 +1,58 @@
+"""Splitting hot join keys over several tasks by salting.
+
+A key holding a large share of the rows of a join's big side would send all
+those rows to one task. Here hot keys are found from a sample of the big
+side (a scan, no shuffle of the full data), their rows get a salt from a hash
+of the row, and the small side's rows of those keys are copied once per salt.
+Other keys keep salt 0 and are not copied. The hot-key list is cut to
+``max_keys`` rows, so broadcasting it has a fixed bound; a hot key beyond the
+cut simply joins unsalted, which is still exact.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKETS = 32
+DEFAULT_MAX_KEYS = 1000
+
+
+def hot_keys(sample_source: DataFrame, keys: Sequence[Column], min_rows: int, fraction: float = 0.01,
+             seed: int = 17, max_keys: int = DEFAULT_MAX_KEYS) -> DataFrame:
+    """Keys with an estimated ``min_rows`` rows or more, as columns ``_h0, _h1, ...``.
+
+    Counts come from a ``fraction`` sample scaled up; at most ``max_keys``
+    keys (the largest) are returned.
+    """
+    named = [k.alias(f"_h{i}") for i, k in enumerate(keys)]
+    s = sample_source.sample(fraction=fraction, seed=seed) if fraction < 1 else sample_source
+    counts = s.select(*named).groupBy(*[f"_h{i}" for i in range(len(keys))]).agg(
+        (F.count(F.lit(1)) / F.lit(fraction)).alias("_est"))
+    return counts.where(F.col("_est") >= min_rows).orderBy(F.col("_est").desc()).limit(max_keys).drop("_est")
+
+
+def _mark(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    h = hot.withColumn("_hot", F.lit(True))
+    cond = None
+    for i, k in enumerate(keys):
+        c = df[k] == h[f"_h{i}"]
+        cond = c if cond is None else cond & c
+    # The hot list holds at most max_keys rows: a bounded broadcast.
+    return df.join(F.broadcast(h), cond, "left").drop(*[f"_h{i}" for i in range(len(keys))])
+
+
+def salt_big_side(df: DataFrame, keys: Sequence[str], hot: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``_salt``: a row hash modulo ``buckets`` for hot keys, 0 otherwise."""
+    m = _mark(df, keys, hot)
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))).otherwise(0)
+    return m.withColumn("_salt", salt.cast("int")).drop("_hot")
+
+
+def copy_small_side(df: DataFrame, keys: Sequence[str], hot: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``_salt``: every salt 0..buckets-1 for hot keys (one copy each), 0 otherwise."""
+    m = _mark(df, keys, hot)
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    return m.withColumn("_salt", F.explode(salts)).drop("_hot")

@@ -17,9 +17,10 @@ from tunestack.functions.columns import (
 )
 from tunestack.operators.dedup import dedup_by_key, latest_overall
 from tunestack.operators.filters import filter_featured
-from tunestack.operators.matching import catalog_keys, match_plays
+from tunestack.operators.matching import catalog_keys, hot_match_keys, match_plays
 from tunestack.operators.sequence import dense_sequence
 from tunestack.plans.events import normalized_events
+from tunestack.plans.star import HOT_KEY_ROWS
 
 
 def _scalar(df: DataFrame):
@@ -135,12 +136,14 @@ def _play_rows(log: DataFrame) -> DataFrame:
 
 def match_left(log: DataFrame, catalog: DataFrame, scale: int = 5) -> DataFrame:
     """Every play row joined to every matching catalog record; unmatched plays kept with nulls."""
-    return match_plays(_play_rows(log), catalog_keys(catalog, scale), "left", scale).select(*_MATCH_COLUMNS)
+    hot = hot_match_keys(log, HOT_KEY_ROWS, scale)
+    return match_plays(_play_rows(log), catalog_keys(catalog, scale), "left", scale, hot=hot).select(*_MATCH_COLUMNS)
 
 
 def match_inner(log: DataFrame, catalog: DataFrame, scale: int = 5) -> DataFrame:
     """Every (play row, matching record) pair; unmatched plays dropped."""
-    return match_plays(_play_rows(log), catalog_keys(catalog, scale), "inner", scale).select(*_MATCH_COLUMNS)
+    hot = hot_match_keys(log, HOT_KEY_ROWS, scale)
+    return match_plays(_play_rows(log), catalog_keys(catalog, scale), "inner", scale, hot=hot).select(*_MATCH_COLUMNS)
 
 
 def match_first(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -151,7 +154,7 @@ def match_first(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFra
     best = (cands.groupBy("m_title", "m_artist", "m_duration")
             .agg(F.min(F.struct("song_id", "artist_id")).alias("_b"))
             .select("m_title", "m_artist", "m_duration", "_b.song_id", "_b.artist_id"))
-    return match_plays(_play_rows(log), best, "left", 5).select(*_MATCH_COLUMNS)
+    return match_plays(_play_rows(log), best, "left", 5, hot=hot_match_keys(log, HOT_KEY_ROWS)).select(*_MATCH_COLUMNS)
 
 
 def featured_records(catalog: DataFrame, strict: bool = False) -> DataFrame:

@@ -16,7 +16,7 @@ from tunestack.functions.columns import epoch_to_millis, epoch_to_seconds
 from tunestack.operators.loads import (
     load_insert_missing, load_upsert, write_clustered, write_parquet, write_partitioned, write_tasks,
 )
-from tunestack.operators.matching import catalog_keys, match_plays
+from tunestack.operators.matching import catalog_keys, hot_match_keys, match_plays
 from tunestack.plans import history, quality, star
 from tunestack.schemas import ARTISTS, SONGPLAYS, SONGS, TIME
 from tunestack.sources.json_events import stage_catalog, stage_date_range, stage_events_typed
@@ -92,7 +92,7 @@ def staged_star_tables(log: DataFrame, catalog: DataFrame) -> dict[str, DataFram
     cut title would no longer equal the title a play carries.
     """
     plays = log.where(F.col("page") == "NextSong")
-    matched = match_plays(plays, catalog_keys(catalog), "inner")
+    matched = match_plays(plays, catalog_keys(catalog), "inner", hot=hot_match_keys(log, star.HOT_KEY_ROWS))
     fact = matched.select(
         F.monotonically_increasing_id().alias("songplay_id"),
         epoch_to_seconds("ts").alias("start_time"),
@@ -125,7 +125,7 @@ def staged_star_job(spark: SparkSession, log: DataFrame, catalog: DataFrame, out
 def lake_fact(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every (play row, matching record) pair with ms start time, year and month."""
     plays = log.where(F.col("page") == "NextSong")
-    m = match_plays(plays, catalog_keys(catalog), "inner")
+    m = match_plays(plays, catalog_keys(catalog), "inner", hot=hot_match_keys(log, star.HOT_KEY_ROWS))
     t = epoch_to_millis("ts")
     return m.select(
         t.alias("start_time"),
