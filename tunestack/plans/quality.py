@@ -70,6 +70,24 @@ def check_custom(tables: Mapping[str, DataFrame], check_name: str,
     return _union(parts)
 
 
+def check_custom_sql(tables: Mapping[str, DataFrame], check_name: str, sql: str,
+                     condition: Callable[[Column], Column]) -> DataFrame:
+    """Run a one-value SQL check against each table; ``{table}`` in ``sql`` names the table.
+
+    Example: ``"SELECT count_if(user_id IS NULL) FROM {table}"`` with
+    ``lambda n: n == 0``. Each table is exposed as a temporary view.
+    """
+    parts = []
+    for name, df in tables.items():
+        view = f"_tunestack_check_{name}"
+        df.createOrReplaceTempView(view)
+        value = df.sparkSession.sql(sql.format(table=view))
+        parts.append(value.select(F.lit(name).alias("table_name"), F.lit(check_name).alias("check_name"),
+                                  F.col(value.columns[0]).cast("long").alias("observed"))
+                     .withColumn("passed", condition(F.col("observed"))))
+    return _union(parts)
+
+
 def quality_report(tables: Mapping[str, DataFrame], keys: Mapping[str, str] = STAR_KEYS,
                    threshold: int = 22) -> DataFrame:
     """not_empty, above_threshold, key_nulls and key_repeats for every table, in one result."""

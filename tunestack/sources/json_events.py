@@ -87,6 +87,21 @@ def stage_json_auto(lines: DataFrame, line: str = "line", width: int = 256) -> t
     return staged, skipped
 
 
+def stage_json_paths(lines: DataFrame, paths: dict[str, str], types: dict[str, object] | None = None,
+                     line: str = "line") -> DataFrame:
+    """Stage JSON lines through a list of JSON paths, one per output column (``{"user_id": "$.userId"}``).
+
+    Each value is extracted as text with ``get_json_object`` and cast to the
+    column's type when one is given; a missing path gives null.
+    """
+    types = types or {}
+    cols = []
+    for name, path in paths.items():
+        text = F.get_json_object(F.col(line), path)
+        cols.append((text.try_cast(types[name]) if name in types else text).alias(name))
+    return lines.select(*cols)
+
+
 def stage_catalog(catalog: DataFrame, width: int = 256) -> DataFrame:
     """Typed catalog staging: coordinates and durations as decimal(18,5), text cut to ``width`` bytes."""
     cols = []
@@ -144,8 +159,8 @@ def read_json_tree(spark: SparkSession, root: str, schema=RAW_SONG) -> DataFrame
 
 def read_first_records(spark: SparkSession, root: str, schema=RAW_SONG) -> DataFrame:
     """Only the first JSON record of each file below ``root``, as a row-at-a-time loader reads them."""
-    whole = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-             .option("pathGlobFilter", "*.json").text(root))
+    whole = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
+             .text(root, wholetext=True))
     first = F.substring_index(F.col("value"), "\n", 1)
     return whole.select(F.col("_metadata.file_path").alias("source_file"),
                         F.from_json(first, schema).alias("r")).select("source_file", "r.*")
@@ -169,8 +184,10 @@ def date_slice_paths(root: str, from_date: str, to_date: str, pattern: str = "{y
 
 def read_date_slice(spark: SparkSession, root: str, from_date: str, to_date: str) -> DataFrame:
     """Read the daily event log files of a date range with the declared schema, adding ``load_date``."""
-    paths = date_slice_paths(root, from_date, to_date)
-    return (spark.read.schema(RAW_EVENT).option("ignoreMissingFiles", True).json(paths)
+    days = [p[len(root.rstrip("/")) + 1:] for p in date_slice_paths(root, from_date, to_date)]
+    # One glob with alternatives: days without a file are skipped instead of failing the read.
+    glob = f"{root.rstrip('/')}/{{{','.join(days)}}}"
+    return (spark.read.schema(RAW_EVENT).json(glob)
             .withColumn("log_file", F.col("_metadata.file_path"))
             .withColumn("load_date", file_date(F.col("_metadata.file_name"))))
 
