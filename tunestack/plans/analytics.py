@@ -21,6 +21,7 @@ from tunestack.operators.matching import catalog_keys, hot_match_keys, match_pla
 from tunestack.operators.sequence import dense_sequence
 from tunestack.plans.events import normalized_events
 from tunestack.plans.star import HOT_KEY_ROWS
+from tunestack.session import materialize
 
 
 def _scalar(df: DataFrame):
@@ -60,6 +61,8 @@ def song_listens(fact: DataFrame, songs: DataFrame, users: DataFrame, title: str
     """Listeners of a title, one row per matched play (a user who played it twice appears twice)."""
     fs = fact.join(songs.select("song_id", "title"), "song_id")
     if title is None:
+        # The matched plays feed both the title lookup and the answer: checkpoint them once.
+        fs = materialize(fs)
         counts = fs.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
         row = counts.orderBy(F.col("n").desc(), F.col("title").asc()).select("title").first()
         title = None if row is None else row[0]

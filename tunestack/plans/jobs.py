@@ -18,7 +18,7 @@ from tunestack.operators.loads import (
 )
 from tunestack.operators.matching import catalog_keys, hot_match_keys, match_plays
 from tunestack.plans import history, quality, star
-from tunestack.schemas import ARTISTS, SONGPLAYS, SONGS, TIME
+from tunestack.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from tunestack.sources.json_events import stage_catalog, stage_date_range, stage_events_typed
 
 
@@ -50,15 +50,10 @@ def empty_star(spark: SparkSession, users: DataFrame | None = None) -> dict[str,
     """An empty star, optionally starting from a stored users table."""
     e = {name: spark.createDataFrame([], schema) for name, schema in
          (("songplays", SONGPLAYS), ("songs", SONGS), ("artists", ARTISTS), ("time", TIME))}
-    e["users"] = users if users is not None else spark.createDataFrame([], star_users_schema())
+    e["users"] = users if users is not None else spark.createDataFrame([], USERS)
     return e
 
 
-def star_users_schema():
-    from tunestack.schemas import USERS
-    return USERS
-
-
 def upsert_star_job(spark: SparkSession, existing: Mapping[str, DataFrame], log: DataFrame,
                     catalog: DataFrame, out_dir: str) -> dict[str, str]:
     """Merge into the existing star and write every merged table to ``out_dir``."""
