@@ -33,7 +33,7 @@ def test_user_levels_stream_equals_batch(spark):
     for i, p in enumerate(parts):
         land(p, f"{run}/in", i)
         user_levels.start_user_levels_stream(spark, f"{run}/in", p.schema, f"{run}/out", f"{run}/ckpt",
-                                             max_files_per_trigger=1).awaitTermination()
+                                             max_files_per_trigger=1, snapshot_every=2).awaitTermination()
     whole = parts[0].unionByName(parts[1]).unionByName(parts[2])
     assert same(user_levels.current_users(spark, f"{run}/out"), star.dim_users(whole))
 
@@ -58,7 +58,7 @@ def test_hourly_stream_counts_late_rows_in_their_hour(spark):
     for i, p in enumerate(parts):
         land(p, f"{run}/in", i)
         hourly_plays.start_hourly_stream(spark, f"{run}/in", p.schema, f"{run}/out", f"{run}/ckpt",
-                                         max_files_per_trigger=1).awaitTermination()
+                                         max_files_per_trigger=1, snapshot_every=2).awaitTermination()
     got = {(r.hour_start.isoformat(), r.plays, r.listeners) for r in hourly_plays.current_hourly(spark, f"{run}/out").collect()}
     assert got == {("2025-12-01T00:00:00", 3, 2), ("2025-12-02T00:00:00", 1, 1)}
 
@@ -72,7 +72,7 @@ def test_history_stream_equals_batch_in_any_batching(spark):
     for i, b in enumerate(batches):
         land(b, f"{run}/in", i)
         history_stream.start_history_stream(spark, f"{run}/in", b.schema, f"{run}/out", f"{run}/ckpt",
-                                            max_files_per_trigger=1).awaitTermination()
+                                            max_files_per_trigger=1, snapshot_every=2).awaitTermination()
     whole = batches[0].unionByName(batches[1]).unionByName(batches[2])
     batch = history.history_tables(whole)
     for name in ("session_history", "user_history", "song_history"):

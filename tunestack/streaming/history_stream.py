@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tunestack.functions.columns import parse_number_text
 from tunestack.operators.dedup import last_per_key
 from tunestack.plans import history
-from tunestack.streaming.deltas import write_delta
+from tunestack.streaming.deltas import DeltaTable, latest_by
 
 _TABLES = {
     "session_history": (history.SESSION_KEY, ("artist", "song_title", "length_text")),
@@ -31,25 +31,32 @@ def _latest_lines(lines: DataFrame, keys, payload) -> DataFrame:
     return last_per_key(lines, list(keys), [F.col(c) for c in _ORDER], [*_ORDER, *payload])
 
 
-def history_batch_writer(out_dir: str):
+def delta_table(out_dir: str, name: str, snapshot_every: int = 50) -> DeltaTable:
+    keys, payload = _TABLES[name]
+    return DeltaTable(f"{out_dir}/{name}", latest_by(keys, [F.col(c) for c in _ORDER], [*_ORDER, *payload]),
+                      snapshot_every)
+
+
+def history_batch_writer(out_dir: str, snapshot_every: int = 50):
     """A ``foreachBatch`` function writing each table's per-batch latest lines and the quarantine."""
     def write(batch: DataFrame, batch_id: int) -> None:
         lines, quarantine = history.history_lines(batch)
         lines = lines.persist()
         for name, (keys, payload) in _TABLES.items():
-            write_delta(_latest_lines(lines, keys, payload), f"{out_dir}/{name}", batch_id)
-        write_delta(quarantine, f"{out_dir}/quarantine", batch_id)
+            delta_table(out_dir, name, snapshot_every).write(_latest_lines(lines, keys, payload), batch_id)
+        quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
         lines.unpersist()
     return write
 
 
 def start_history_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
                          checkpoint_dir: str, max_files_per_trigger: int = 8,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, snapshot_every: int = 50) -> StreamingQuery:
     """Consume export-row Parquet files arriving in ``source_dir``, oldest first."""
     rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
             .option("latestFirst", False).parquet(source_dir))
-    writer = rows.writeStream.foreachBatch(history_batch_writer(out_dir)).option("checkpointLocation", checkpoint_dir)
+    writer = (rows.writeStream.foreachBatch(history_batch_writer(out_dir, snapshot_every))
+              .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -57,8 +64,7 @@ def start_history_stream(spark: SparkSession, source_dir: str, schema: StructTyp
 def current_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The current table: the latest line per key over all written batches."""
     keys, payload = _TABLES[name]
-    deltas = spark.read.parquet(f"{out_dir}/{name}").drop("batch_id")
-    t = _latest_lines(deltas, keys, payload)
+    t = delta_table(out_dir, name).read(spark)
     if name == "session_history":
         return t.select(*keys, "artist", "song_title", parse_number_text("length_text").alias("song_length"))
     return t.select(*keys, *payload)

@@ -16,21 +16,31 @@ from pyspark.sql.types import StructType
 
 from tunestack.functions.columns import PLAY_PAGE, epoch_hour_start, epoch_to_millis
 from tunestack.plans.events import PLAY_KEY_RAW
-from tunestack.streaming.deltas import write_delta
+from tunestack.streaming.deltas import DeltaTable
 
 
-def hourly_batch_writer(out_dir: str):
+def plays_table(out_dir: str, snapshot_every: int = 50) -> DeltaTable:
+    return DeltaTable(f"{out_dir}/plays",
+                      lambda rows: rows.groupBy("hour_start").agg(F.sum("plays").alias("plays")), snapshot_every)
+
+
+def listeners_table(out_dir: str, snapshot_every: int = 50) -> DeltaTable:
+    return DeltaTable(f"{out_dir}/listeners", lambda rows: rows.distinct(), snapshot_every)
+
+
+def hourly_batch_writer(out_dir: str, snapshot_every: int = 50):
     def write(batch: DataFrame, batch_id: int) -> None:
         b = batch.select(epoch_hour_start("ts").alias("hour_start"), "u").persist()
-        write_delta(b.groupBy("hour_start").agg(F.count(F.lit(1)).alias("plays")), f"{out_dir}/plays", batch_id)
-        write_delta(b.where(F.col("u").isNotNull()).distinct(), f"{out_dir}/listeners", batch_id)
+        plays_table(out_dir, snapshot_every).write(
+            b.groupBy("hour_start").agg(F.count(F.lit(1)).alias("plays")), batch_id)
+        listeners_table(out_dir, snapshot_every).write(b.where(F.col("u").isNotNull()).distinct(), batch_id)
         b.unpersist()
     return write
 
 
 def start_hourly_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
                         checkpoint_dir: str, max_files_per_trigger: int = 8, watermark: str = "4 days",
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, snapshot_every: int = 50) -> StreamingQuery:
     events = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .option("latestFirst", False).parquet(source_dir))
     t = F.trim(F.col("userId"))
@@ -38,15 +48,14 @@ def start_hourly_stream(spark: SparkSession, source_dir: str, schema: StructType
              .select(*PLAY_KEY_RAW, F.when(t != "", t).alias("u"))
              .withColumn("event_time", epoch_to_millis("ts")).withWatermark("event_time", watermark)
              .dropDuplicates([*PLAY_KEY_RAW, "event_time"]))
-    writer = (plays.writeStream.foreachBatch(hourly_batch_writer(out_dir))
+    writer = (plays.writeStream.foreachBatch(hourly_batch_writer(out_dir, snapshot_every))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     return writer.start()
 
 
 def current_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
-    plays = spark.read.parquet(f"{out_dir}/plays").groupBy("hour_start").agg(F.sum("plays").alias("plays"))
-    users = (spark.read.parquet(f"{out_dir}/listeners").groupBy("hour_start")
-             .agg(F.count_distinct("u").alias("listeners")))
+    plays = plays_table(out_dir).read(spark)
+    users = listeners_table(out_dir).read(spark).groupBy("hour_start").agg(F.count_distinct("u").alias("listeners"))
     return (plays.join(users, "hour_start", "left")
             .select("hour_start", "plays", F.coalesce("listeners", F.lit(0).cast("long")).alias("listeners")))
