@@ -19,6 +19,7 @@ from tunestack.operators.loads import (
 from tunestack.operators.matching import catalog_keys, hot_match_keys, match_plays
 from tunestack.plans import history, quality, star
 from tunestack.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
+from tunestack.session import materialize
 from tunestack.sources.json_events import stage_catalog, stage_date_range, stage_events_typed
 
 
@@ -193,8 +194,15 @@ def date_range_load_job(spark: SparkSession, log: DataFrame, catalog: DataFrame,
 # ---------------------------------------------------------------- history tables
 
 def history_tables_job(spark: SparkSession, rows: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the three keyed lookup tables, each stored in key order, and the quarantine."""
-    t = history.history_tables(rows)
+    """Write the three keyed lookup tables, each stored in key order, and the quarantine.
+
+    The parsed lines feed three tables (and each table's range sampling), so
+    they are checkpointed once instead of re-parsed per table.
+    """
+    lines, quarantine = history.history_lines(rows)
+    lines = materialize(lines)
+    t = {"session_history": history.session_history(lines), "user_history": history.user_history(lines),
+         "song_history": history.song_history(lines), "quarantine": quarantine}
     paths = _paths(out_dir, "session_history", "user_history", "song_history", "quarantine")
     write_clustered(t["session_history"], paths["session_history"], list(history.SESSION_KEY))
     write_clustered(t["user_history"], paths["user_history"], list(history.USER_KEY))
