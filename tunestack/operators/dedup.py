@@ -46,8 +46,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str,
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One arbitrary row per key, as a plain drop of duplicate keys gives."""
-    return df.dropDuplicates(list(keys))
+    """One arbitrary row per key, as a plain drop of duplicate keys gives.
+
+    Written as an aggregate keeping any one whole record per key (all of its
+    columns from the same row), reduced map-side like the other top-1 forms.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    one = F.first(F.struct(*rest)).alias("_r")
+    return df.groupBy(*keys).agg(one).select(*keys, *[F.col("_r")[c].alias(c) for c in rest]).select(*df.columns)
 
 
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -120,10 +120,23 @@ def sequence_key(fact: DataFrame, start: int = 1) -> DataFrame:
                           ).select("songplay_id", "play_seq")
 
 
-def approx_listeners_per_artist(fact: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct listeners per catalog artist (HyperLogLog++, relative error ``rsd``)."""
-    return (fact.where(F.col("artist_id").isNotNull()).groupBy("artist_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners_estimate")))
+def approx_listeners_per_artist(fact: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct listeners per catalog artist, within any relative error bound.
+
+    Many artists have few listeners, so by default the count is exact: (artist,
+    user) pairs are reduced map-side, then counted per artist. A sketch per
+    group would cost a fixed-size buffer for each of millions of artists.
+    Pass ``rsd`` to use HyperLogLog++ sketches instead.
+    """
+    f = fact.where(F.col("artist_id").isNotNull())
+    if rsd is not None:
+        return f.groupBy("artist_id").agg(F.approx_count_distinct("user_id", rsd).cast("double")
+                                          .alias("listeners_estimate"))
+    pairs = f.where(F.col("user_id").isNotNull()).select("artist_id", "user_id").distinct()
+    counts = pairs.groupBy("artist_id").agg(F.count(F.lit(1)).cast("double").alias("listeners_estimate"))
+    artists = f.select("artist_id").distinct()
+    return (artists.join(counts, "artist_id", "left")
+            .select("artist_id", F.coalesce("listeners_estimate", F.lit(0.0)).alias("listeners_estimate")))
 
 
 _MATCH_COLUMNS = ("log_file", "session_id", "item_in_session", "ts", "user_id", "song", "artist",

@@ -166,8 +166,12 @@ def roster_drift(roster: DataFrame, users: DataFrame) -> DataFrame:
                        F.col("n.level").alias("level_after"))
 
 
-def approx_daily_listeners(log: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct listeners per UTC date (HyperLogLog++)."""
+def approx_daily_listeners(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct listeners per UTC date (HyperLogLog++, relative standard error ``rsd``).
+
+    Few groups with large counts: one fixed-size sketch per date is far
+    smaller than shuffling every (date, user) pair.
+    """
     p = log.where(F.col("page") == PLAY_PAGE).select(epoch_date("ts").alias("play_date"),
                                                       _trimmed_user().alias("u"))
     return p.groupBy("play_date").agg(F.approx_count_distinct("u", rsd).cast("double").alias("listeners_estimate"))
