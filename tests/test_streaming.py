@@ -49,7 +49,7 @@ def test_fact_stream_equals_batch_and_rerun_adds_nothing(spark):
     fact_stream.start_fact_stream(spark, f"{run}/in", parts[0].schema, cat, f"{run}/fact", f"{run}/ckpt"
                                   ).awaitTermination()
     whole = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    assert same(spark.read.parquet(f"{run}/fact"), star.fact_songplays(whole, cat))
+    assert same(fact_stream.read_fact(spark, f"{run}/fact"), star.fact_songplays(whole, cat))
 
 
 def test_hourly_stream_counts_late_rows_in_their_hour(spark):
