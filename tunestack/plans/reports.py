@@ -210,3 +210,19 @@ def count_rows(named: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def user_retention(log: DataFrame) -> DataFrame:
+    """Monthly cohorts: for users whose first play fell in a month, how many play in each later month.
+
+    One row per (cohort_month, activity_month) with active users; the cohort's
+    own month counts all of its users. Built from distinct (user, month)
+    pairs, so a heavy user adds one pair per month however many plays.
+    """
+    pairs = (log.where(F.col("page") == PLAY_PAGE)
+             .select(parse_user_id("userId").alias("user_id"),
+                     F.date_format(epoch_date("ts"), "yyyy-MM").alias("activity_month"))
+             .where(F.col("user_id").isNotNull()).distinct())
+    cohorts = pairs.groupBy("user_id").agg(F.min("activity_month").alias("cohort_month"))
+    return (pairs.join(cohorts, "user_id")
+            .groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("users")))

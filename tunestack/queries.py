@@ -406,3 +406,8 @@ def date_range_load_job(spark: SparkSession, folder: str, from_date: str = "2025
                       & (F.col("load_date") <= F.to_date(F.lit(to_date)))).select(
         "songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id",
         "location", "user_agent", "load_date")
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Users of each first-play month who play again in each later month."""
+    return reports.user_retention(tables.listen_log(spark, folder))

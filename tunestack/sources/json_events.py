@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
 from tunestack.functions.columns import (
     DURATION_TYPE, WHOLE_TYPE, file_date, round_half_up, truncate_utf8,
 )
-from tunestack.schemas import RAW_EVENT, RAW_EVENT_TEXT, RAW_SONG, STAGING_EVENTS
+from tunestack.schemas import RAW_EVENT, RAW_SONG, STAGING_EVENTS
 
 _ANY_OBJECT = "map<string,string>"
 _SNAKE = {"firstName": "first_name", "itemInSession": "item_in_session", "lastName": "last_name",
@@ -47,12 +47,15 @@ def is_json_object(line: Column) -> Column:
 def stage_log_lines(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
     """Typed staging rows (snake-case names) and the quarantine of lines that are not records.
 
-    Fields bind by exact name; unknown fields are ignored and missing ones
-    are null. ``userId`` and ``sessionId`` may be JSON numbers or text.
+    Each line is parsed once, into a text map: a null map marks a line that
+    is not one JSON object; fields bind by exact name (unknown ones are
+    ignored, missing ones null). ``userId`` and ``sessionId`` may be JSON
+    numbers or text.
     """
-    ok = F.coalesce(is_json_object(F.col(line)), F.lit(False))
-    parsed = lines.withColumn("_ok", ok).withColumn("_j", F.from_json(F.col(line), RAW_EVENT_TEXT))
-    typed = [_typed_field(f.name, F.col("_j")[f.name], f.dataType).alias(_SNAKE.get(f.name, f.name))
+    parsed = lines.withColumn("_m", F.from_json(F.col(line), _ANY_OBJECT))
+    ok = F.coalesce(F.col("_m").isNotNull() & F.trim(F.col(line)).startswith("{"), F.lit(False))
+    parsed = parsed.withColumn("_ok", ok)
+    typed = [_typed_field(f.name, F.col("_m")[f.name], f.dataType).alias(_SNAKE.get(f.name, f.name))
              for f in RAW_EVENT.fields]
     good = parsed.where(F.col("_ok")).select("log_file", "line_no", *typed)
     bad = parsed.where(~F.col("_ok")).select(
