@@ -58,7 +58,7 @@ def write_clustered(df: DataFrame, path: str, keys: Sequence[str], partitions: i
     consecutive files in key order, and a key with very many rows is split
     at a range boundary instead of landing in one file.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or write_tasks(df.sparkSession, per_core=1)
     (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
      .write.mode("overwrite").parquet(path))
     return path

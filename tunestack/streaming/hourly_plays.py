@@ -1,20 +1,22 @@
 """Plays and listeners per hour of event time, from the event log read as a stream.
 
-Plays are deduplicated on their key with a watermark, so each play is
-emitted once however late it arrives (within the delay). Each micro-batch
-writes its additive play counts per hour and its distinct (hour, user)
-pairs as deltas; readers sum the counts and count distinct users per hour,
-so a late row updates its own hour.
+Each micro-batch reduces its plays to distinct play keys, drops keys already
+counted (reading only the stored keys of the days present in the batch, so
+a play counts in its own hour however late it arrives), stores the new keys
+under ``day_id=<d>/batch_id=<n>`` and writes the new plays per hour and the
+new (hour, user) pairs as deltas. Readers sum the plays and count distinct
+users per hour. A replayed batch rewrites exactly its own folders.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tunestack.functions.columns import PLAY_PAGE, epoch_hour_start, epoch_to_millis
+from tunestack.functions.columns import PLAY_PAGE, epoch_hour_start
 from tunestack.plans.events import PLAY_KEY_RAW
 from tunestack.streaming.deltas import DeltaTable
 
@@ -28,27 +30,48 @@ def listeners_table(out_dir: str, snapshot_every: int = 50) -> DeltaTable:
     return DeltaTable(f"{out_dir}/listeners", lambda rows: rows.distinct(), snapshot_every)
 
 
+def _seen_keys(spark: SparkSession, keys_path: str, days: list, batch_id: int) -> DataFrame | None:
+    try:
+        stored = spark.read.parquet(keys_path)
+    except AnalysisException:
+        return None
+    return stored.where(F.col("day_id").isin(days) & (F.col("batch_id") < batch_id)).select(*PLAY_KEY_RAW)
+
+
 def hourly_batch_writer(out_dir: str, snapshot_every: int = 50):
     def write(batch: DataFrame, batch_id: int) -> None:
-        b = batch.select(epoch_hour_start("ts").alias("hour_start"), "u").persist()
+        spark = batch.sparkSession
+        t = F.trim(F.col("userId"))
+        plays = (batch.where(F.col("page") == PLAY_PAGE).select(*PLAY_KEY_RAW).distinct()
+                 .withColumn("u", F.when(t != "", t))
+                 .withColumn("day_id", F.floor(F.col("ts") / 86_400_000))).persist()
+        # The days of one batch: a bounded handful, used to prune the stored keys.
+        days = [r[0] for r in plays.select("day_id").distinct().collect()]
+        seen = _seen_keys(spark, f"{out_dir}/keys", days, batch_id) if days else None
+        if seen is not None:
+            cond = [plays[k].eqNullSafe(seen[k]) for k in PLAY_KEY_RAW]
+            new = plays.join(seen, cond, "left_anti")
+        else:
+            new = plays
+        new = new.persist()
+        (new.select(*PLAY_KEY_RAW, "day_id").withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day_id", "batch_id").parquet(f"{out_dir}/keys"))
+        hourly = new.select(epoch_hour_start("ts").alias("hour_start"), "u")
         plays_table(out_dir, snapshot_every).write(
-            b.groupBy("hour_start").agg(F.count(F.lit(1)).alias("plays")), batch_id)
-        listeners_table(out_dir, snapshot_every).write(b.where(F.col("u").isNotNull()).distinct(), batch_id)
-        b.unpersist()
+            hourly.groupBy("hour_start").agg(F.count(F.lit(1)).alias("plays")), batch_id)
+        listeners_table(out_dir, snapshot_every).write(hourly.where(F.col("u").isNotNull()).distinct(), batch_id)
+        new.unpersist()
+        plays.unpersist()
     return write
 
 
 def start_hourly_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
-                        checkpoint_dir: str, max_files_per_trigger: int = 8, watermark: str = "4 days",
+                        checkpoint_dir: str, max_files_per_trigger: int = 8,
                         available_now: bool = True, snapshot_every: int = 50) -> StreamingQuery:
     events = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .option("latestFirst", False).parquet(source_dir))
-    t = F.trim(F.col("userId"))
-    plays = (events.where(F.col("page") == PLAY_PAGE)
-             .select(*PLAY_KEY_RAW, F.when(t != "", t).alias("u"))
-             .withColumn("event_time", epoch_to_millis("ts")).withWatermark("event_time", watermark)
-             .dropDuplicates([*PLAY_KEY_RAW, "event_time"]))
-    writer = (plays.writeStream.foreachBatch(hourly_batch_writer(out_dir, snapshot_every))
+    writer = (events.writeStream.foreachBatch(hourly_batch_writer(out_dir, snapshot_every))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     return writer.start()
