@@ -179,3 +179,18 @@ def test_salted_inner_match_gives_the_same_pairs(spark):
     plain = match_plays(plays, catalog_keys(cat), "inner")
     salted = match_plays(plays, catalog_keys(cat), "inner", hot=hot_match_keys(log, 5, fraction=1.0), buckets=7)
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_skew_safe_join_equals_plain_join(spark, how):
+    from tunestack import tables
+    from tunestack.operators.skew import skew_safe_join
+    from tests.conftest import data_dir
+    folder = data_dir("odd")
+    log, cat = tables.listen_log(spark, folder), tables.song_catalog(spark, folder)
+    fact = star.fact_songplays(log, cat).select("songplay_id", "song_id")
+    songs = star.dim_songs(cat).select("song_id", "title").where(F.col("title") < "M")
+    plain = fact.join(songs, ["song_id"], how)
+    salted = skew_safe_join(fact, songs, ["song_id"], how, min_rows=1, fraction=1.0, buckets=5)
+    assert plain.exceptAll(salted.select(*plain.columns)).count() == 0
+    assert salted.select(*plain.columns).exceptAll(plain).count() == 0

@@ -56,3 +56,20 @@ def copy_small_side(df: DataFrame, keys: Sequence[str], hot: DataFrame, buckets:
     m = _mark(df, keys, hot)
     salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     return m.withColumn("_salt", F.explode(salts)).drop("_hot")
+
+
+def skew_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
+                   min_rows: int = 2_000_000, fraction: float = 0.01, buckets: int = DEFAULT_BUCKETS,
+                   hot: DataFrame | None = None) -> DataFrame:
+    """Equi-join on ``keys`` (same names on both sides) with hot keys of ``big`` salted.
+
+    Hot keys are estimated from a ``fraction`` sample of ``big`` unless given.
+    ``big`` should be a stored or checkpointed table, so sampling it is a
+    scan rather than a recomputation. Works for inner, left and left-anti/semi
+    joins, where ``big`` is the left side.
+    """
+    hot = hot if hot is not None else hot_keys(big, [F.col(k) for k in keys], min_rows, fraction)
+    b = salt_big_side(big, keys, hot, buckets)
+    s = copy_small_side(small, keys, hot, buckets)
+    out = b.join(s, [*keys, "_salt"], how)
+    return out.drop("_salt")

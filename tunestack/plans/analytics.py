@@ -19,6 +19,7 @@ from tunestack.operators.dedup import dedup_by_key, latest_overall
 from tunestack.operators.filters import filter_featured
 from tunestack.operators.matching import catalog_keys, hot_match_keys, match_plays
 from tunestack.operators.sequence import dense_sequence
+from tunestack.operators.skew import hot_keys, skew_safe_join
 from tunestack.plans.events import normalized_events
 from tunestack.plans.star import HOT_KEY_ROWS
 from tunestack.session import materialize
@@ -58,8 +59,11 @@ def user_session_playlist(fact: DataFrame, songs: DataFrame, artists: DataFrame,
 
 
 def song_listens(fact: DataFrame, songs: DataFrame, users: DataFrame, title: str | None = None) -> DataFrame:
-    """Listeners of a title, one row per matched play (a user who played it twice appears twice)."""
-    fs = fact.join(songs.select("song_id", "title"), "song_id")
+    """Listeners of a title, one row per matched play (a user who played it twice appears twice).
+
+    The fact is checkpointed and joined to songs with hot song ids salted.
+    """
+    fs = skew_safe_join(materialize(fact), songs.select("song_id", "title"), ["song_id"])
     if title is None:
         # The matched plays feed both the title lookup and the answer: checkpoint them once.
         fs = materialize(fs)
@@ -72,10 +76,18 @@ def song_listens(fact: DataFrame, songs: DataFrame, users: DataFrame, title: str
 
 
 def star_join(fact: DataFrame, songs: DataFrame, artists: DataFrame, users: DataFrame) -> DataFrame:
-    """Readable play rows: fact rows whose song, artist and user all resolve."""
-    return (fact.join(users.select("user_id", "first_name", "last_name"), "user_id")
-            .join(songs.select("song_id", "title", "duration"), "song_id")
-            .join(artists.select("artist_id", F.col("name").alias("artist_name")), "artist_id")
+    """Readable play rows: fact rows whose song, artist and user all resolve.
+
+    The fact is checkpointed once; each dimension join salts the fact's hot
+    ids (a user, song or artist with a large share of plays).
+    """
+    f = materialize(fact)
+    j = skew_safe_join(f, users.select("user_id", "first_name", "last_name"), ["user_id"])
+    j = skew_safe_join(j, songs.select("song_id", "title", "duration"), ["song_id"],
+                       hot=hot_keys(f, [F.col("song_id")], 2_000_000))
+    j = skew_safe_join(j, artists.select("artist_id", F.col("name").alias("artist_name")), ["artist_id"],
+                       hot=hot_keys(f, [F.col("artist_id")], 2_000_000))
+    return (j
             .select("songplay_id", "start_time", "user_id", "first_name", "last_name", "title",
                     "duration", "artist_name"))
 
