@@ -15,7 +15,9 @@ from tunestack.functions.columns import (
 )
 from tunestack.operators.matching import best_catalog_match, match_plays
 from tunestack.operators.ordered import gap_sessions, with_previous
+from tunestack.operators.skew import hot_keys, skew_safe_join
 from tunestack.plans.events import PLAY_KEY_RAW, distinct_plays
+from tunestack.plans.star import HOT_KEY_ROWS
 from tunestack.session import materialize
 
 
@@ -87,7 +89,9 @@ def cancellations(log: DataFrame) -> DataFrame:
             .select("user_id", F.col("_c.ts").alias("cancelled_at"), F.col("_c.level").alias("level")))
     p = log.where(F.col("page") == PLAY_PAGE).select(*PLAY_KEY_RAW).distinct()
     p = p.select(parse_user_id("userId").alias("user_id"), "ts").where(F.col("user_id").isNotNull())
-    before = (p.join(conf.select("user_id", "cancelled_at"), "user_id")
+    # A user with a large share of plays is salted; hot users come from a sampled scan of the log.
+    hot = hot_keys(log.where(F.col("page") == PLAY_PAGE), [parse_user_id("userId")], HOT_KEY_ROWS)
+    before = (skew_safe_join(p, conf.select("user_id", "cancelled_at"), ["user_id"], hot=hot)
               .where(F.col("ts") < F.col("cancelled_at"))
               .groupBy("user_id").agg(F.count(F.lit(1)).alias("plays_before")))
     return (conf.join(before, "user_id", "left")
