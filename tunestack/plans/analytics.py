@@ -254,3 +254,20 @@ def catalog_conflicts(catalog: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.count_distinct("d").alias("durations"),
         F.min("d").alias("min_duration"), F.max("d").alias("max_duration"))
         .where(F.col("durations") > 1))
+
+
+def artist_daily_trend(fact: DataFrame) -> DataFrame:
+    """Distinct listeners per catalog artist and UTC day, with the change from the day before.
+
+    ``change`` compares with the previous calendar day (0 listeners when the
+    artist had no plays that day). Listener counts are exact: (artist, day,
+    user) triples are reduced map-side, and the per-artist window sees at
+    most one row per day.
+    """
+    triples = (fact.where(F.col("artist_id").isNotNull() & F.col("user_id").isNotNull())
+               .select("artist_id", F.to_date("start_time").alias("play_date"), "user_id").distinct())
+    daily = triples.groupBy("artist_id", "play_date").agg(F.count(F.lit(1)).alias("listeners"))
+    w = Window.partitionBy("artist_id").orderBy("play_date")
+    prev_date, prev_n = F.lag("play_date").over(w), F.lag("listeners").over(w)
+    before = F.when(F.datediff(F.col("play_date"), prev_date) == 1, prev_n).otherwise(F.lit(0))
+    return daily.select("artist_id", "play_date", "listeners", (F.col("listeners") - before).alias("change"))

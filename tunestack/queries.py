@@ -411,3 +411,8 @@ def date_range_load_job(spark: SparkSession, folder: str, from_date: str = "2025
 def user_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Users of each first-play month who play again in each later month."""
     return reports.user_retention(tables.listen_log(spark, folder))
+
+
+def artist_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily distinct listeners per catalog artist and the change from the day before."""
+    return analytics.artist_daily_trend(fact_songplays(spark, folder))
