@@ -54,7 +54,8 @@ def fact_batch_writer(best: DataFrame, out_path: str, scale: int = 5):
         dates = [r[0] for r in rows.select("play_date").distinct().collect()]
         seen = _existing_ids(spark, out_path, dates, batch_id) if dates else None
         new = rows if seen is None else rows.join(seen, "songplay_id", "left_anti")
-        (new.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        # Rebalanced by date: a small batch becomes a few files, a large one is split by size.
+        (new.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "play_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("play_date", "batch_id").parquet(out_path))
         rows.unpersist()
     return write

@@ -44,7 +44,7 @@ def history_batch_writer(out_dir: str, snapshot_every: int = 50):
         lines = lines.persist()
         for name, (keys, payload) in _TABLES.items():
             delta_table(out_dir, name, snapshot_every).write(_latest_lines(lines, keys, payload), batch_id)
-        quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        quarantine.hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
         lines.unpersist()
     return write
 

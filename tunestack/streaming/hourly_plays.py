@@ -55,7 +55,7 @@ def hourly_batch_writer(out_dir: str, snapshot_every: int = 50):
             new = plays
         new = new.persist()
         (new.select(*PLAY_KEY_RAW, "day_id").withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .hint("rebalance", "day_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day_id", "batch_id").parquet(f"{out_dir}/keys"))
         hourly = new.select(epoch_hour_start("ts").alias("hour_start"), "u")
         plays_table(out_dir, snapshot_every).write(
