@@ -26,11 +26,32 @@ def test_upsert_star_rerun_changes_nothing(spark):
     folder = data_dir("sf0.001")
     log, cat = tables.listen_log(spark, folder), tables.song_catalog(spark, folder)
     roster = tables.user_roster(spark, folder).select("user_id", "first_name", "last_name", "gender", "level")
-    first = jobs.read_star(spark, jobs.upsert_star_job(spark, jobs.empty_star(spark, roster), log, cat, fresh()))
-    second = jobs.read_star(spark, jobs.upsert_star_job(spark, first, log, cat, fresh()))
+    star_dir = fresh()
+    jobs.upsert_star_job(spark, star_dir, log, cat, roster)
+    first = {k: v.collect() for k, v in jobs.read_star(spark, star_dir).items()}
+    jobs.upsert_star_job(spark, star_dir, log, cat, roster)
+    second = {k: v.collect() for k, v in jobs.read_star(spark, star_dir).items()}
     for name in first:
-        assert same(first[name], second[name]), name
-    assert first["users"].count() == first["users"].select("user_id").distinct().count()
+        assert sorted(map(tuple, first[name]), key=str) == sorted(map(tuple, second[name]), key=str), name
+    built = star.build_star(log, cat)
+    current = jobs.read_star(spark, star_dir)
+    assert same(current["songplays"], built["songplays"]) and same(current["time"], built["time"])
+    assert same(current["songs"], built["songs"]) and same(current["artists"], built["artists"])
+    assert current["users"].count() == current["users"].select("user_id").distinct().count()
+
+
+def test_upsert_star_loads_only_new_days(spark):
+    folder = data_dir("sf0.001")
+    log, cat = tables.listen_log(spark, folder), tables.song_catalog(spark, folder)
+    from tunestack.functions.columns import file_date
+    early = log.where(file_date("log_file") <= F.to_date(F.lit("2025-12-31")))
+    star_dir = fresh()
+    jobs.upsert_star_job(spark, star_dir, early, cat)
+    jobs.upsert_star_job(spark, star_dir, log, cat)
+    current = jobs.read_star(spark, star_dir)
+    built = star.build_star(log, cat)
+    assert same(current["songplays"], built["songplays"]) and same(current["time"], built["time"])
+    assert same(current["users"], built["users"])
 
 
 def test_date_range_reruns_are_safe(spark):
@@ -135,3 +156,11 @@ def test_history_job_quarantines_unreadable_lines(spark):
     paths = jobs.history_tables_job(spark, rows, out)
     assert spark.read.parquet(paths["quarantine"]).select("line_no").collect()[0][0] == 3
     assert spark.read.parquet(paths["session_history"]).count() == 1
+
+
+def test_in_memory_merge_matches_the_stored_job(spark):
+    folder = data_dir("sf0.001")
+    log, cat = tables.listen_log(spark, folder), tables.song_catalog(spark, folder)
+    roster = tables.user_roster(spark, folder).select("user_id", "first_name", "last_name", "gender", "level")
+    merged = jobs.merge_star(jobs.empty_star(spark, roster), log, cat)
+    assert same(merged["users"], queries.upsert_star_job(spark, folder, out_dir=fresh()))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,18 +56,72 @@ def empty_star(spark: SparkSession, users: DataFrame | None = None) -> dict[str,
     return e
 
 
-def upsert_star_job(spark: SparkSession, existing: Mapping[str, DataFrame], log: DataFrame,
-                    catalog: DataFrame, out_dir: str) -> dict[str, str]:
-    """Merge into the existing star and write every merged table to ``out_dir``."""
-    merged = merge_star(existing, log, catalog)
-    paths = _paths(out_dir, *merged)
-    for name, df in merged.items():
-        write_parquet(df, paths[name])
+def _latest_version(spark: SparkSession, path: str) -> tuple[DataFrame, int] | None:
+    try:
+        versions = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    latest = versions.agg(F.max("v")).first()[0]
+    return versions.where(F.col("v") == latest).drop("v"), latest
+
+
+def _append_unseen(spark: SparkSession, path: str, new: DataFrame, key: str, date_col: str) -> int:
+    """Append rows whose key the stored table lacks, reading only the new rows' date folders."""
+    new = materialize(new)
+    dates = [r[0] for r in new.select(date_col).distinct().collect()]
+    try:
+        stored = spark.read.parquet(path).where(F.col(date_col).isin(dates)).select(key)
+        fresh = new.join(stored, key, "left_anti")
+    except AnalysisException:
+        fresh = new
+    fresh = materialize(fresh)
+    n = fresh.count()
+    if n:
+        fresh.hint("rebalance", date_col).write.mode("append").partitionBy(date_col).parquet(path)
+    return n
+
+
+def upsert_star_job(spark: SparkSession, star_dir: str, log: DataFrame, catalog: DataFrame,
+                    users_seed: DataFrame | None = None) -> dict[str, str]:
+    """Merge the log and catalog into the star stored under ``star_dir``.
+
+    songplays and time are append-only and partitioned by date: only plays
+    and times they lack are appended, and only the new rows' date folders are
+    read to find them, so a load costs what it adds, not the size of the
+    fact. users, songs and artists are upserted by key and written as the
+    next version folder (``v=<n>``). ``users_seed`` is the users table to
+    start from when the star holds none yet. Rerunning the same input
+    changes no table.
+    """
+    new = star.build_star(log, catalog)
+    paths = _paths(star_dir, "songplays", "users", "songs", "artists", "time")
+    _append_unseen(spark, paths["songplays"], new["songplays"].withColumn("play_date", F.to_date("start_time")),
+                   "songplay_id", "play_date")
+    _append_unseen(spark, paths["time"], new["time"].withColumn("play_date", F.to_date("start_time")),
+                   "start_time", "play_date")
+    seeds = {"users": users_seed, "songs": None, "artists": None}
+    schemas = {"users": USERS, "songs": SONGS, "artists": ARTISTS}
+    keys = {"users": "user_id", "songs": "song_id", "artists": "artist_id"}
+    for name in ("users", "songs", "artists"):
+        found = _latest_version(spark, paths[name])
+        if found is None:
+            current = seeds[name] if seeds[name] is not None else spark.createDataFrame([], schemas[name])
+            version = 0
+        else:
+            current, version = found
+        fresh = new[name].withColumn(keys[name], F.col(keys[name]).cast(current.schema[keys[name]].dataType))
+        merged = load_upsert(current, fresh, [keys[name]])
+        write_parquet(merged, f"{paths[name]}/v={version + 1}")
     return paths
 
 
-def read_star(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(p) for name, p in paths.items()}
+def read_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
+    """The current star under ``star_dir``: append-only fact and time, latest dimension versions."""
+    paths = _paths(star_dir, "songplays", "users", "songs", "artists", "time")
+    out = {t: spark.read.parquet(paths[t]).drop("play_date") for t in ("songplays", "time")}
+    for t in ("users", "songs", "artists"):
+        out[t] = _latest_version(spark, paths[t])[0]
+    return out
 
 
 # ---------------------------------------------------------------- staged star

@@ -373,10 +373,8 @@ def upsert_star_job(spark: SparkSession, folder: str, out_dir: str | None = None
     """Merge the log and catalog into a star whose users start from the stored roster."""
     out = out_dir or new_run_dir(spark, "upsert_star")
     roster = tables.user_roster(spark, folder).select("user_id", "first_name", "last_name", "gender", "level")
-    existing = jobs.empty_star(spark, roster)
-    paths = jobs.upsert_star_job(spark, existing, tables.listen_log(spark, folder),
-                                 tables.song_catalog(spark, folder), out)
-    return spark.read.parquet(paths["users"])
+    jobs.upsert_star_job(spark, out, tables.listen_log(spark, folder), tables.song_catalog(spark, folder), roster)
+    return jobs.read_star(spark, out)["users"]
 
 
 def staged_star_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
