@@ -80,3 +80,35 @@ def test_heavy_artists_bounds(spark, data):
             assert a not in got
     for a, est in got.items():
         assert abs(est - exact[a]) <= 0.001
+
+
+@pytest.mark.parametrize("data", data_sets())
+def test_session_length_distribution_against_exact_quantiles(spark, data):
+    folder = data_dir(data)
+    con = duck(folder)
+    rows = con.execute("""
+        WITH d AS (SELECT CASE WHEN regexp_full_match(trim(userId), '[+-]?[0-9]+')
+                               THEN TRY_CAST(trim(userId) AS INTEGER) END AS user_id, ts, page, level
+                   FROM (SELECT DISTINCT * FROM listen_log)),
+        l AS (SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS prev FROM d WHERE user_id IS NOT NULL),
+        s AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > 1800000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sn FROM l),
+        g AS (SELECT user_id, sn, (max(ts) - min(ts)) / 60000.0 AS minutes,
+                     count(*) FILTER (WHERE page = 'NextSong') AS plays,
+                     arg_min(level, [ts::VARCHAR, CASE WHEN level IS NULL THEN '1' ELSE '0' END, level]) AS level
+              FROM s GROUP BY user_id, sn)
+        SELECT level, list(minutes), list(plays) FROM g GROUP BY level""").fetchall()
+    got = {r.level: r for r in queries.session_length_distribution(spark, folder).collect()}
+    assert set(got) == {r[0] for r in rows}
+
+    def exact(values, q):
+        values = sorted(values)
+        return values[max(math.ceil(q * len(values)), 1) - 1]
+
+    for level, minutes, plays in rows:
+        r = got[level]
+        assert r.sessions == len(minutes)
+        for q, est in ((0.5, r.minutes_p50), (0.9, r.minutes_p90)):
+            assert abs(est - exact(minutes, q)) <= 0.01 * abs(exact(minutes, q)) + 1e-9
+        for q, est in ((0.5, r.plays_p50), (0.9, r.plays_p90)):
+            assert abs(est - exact(plays, q)) <= 0.01 * abs(exact(plays, q)) + 1e-9

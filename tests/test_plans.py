@@ -10,7 +10,8 @@ PLAIN = ["fact_songplays", "dim_users", "dim_songs", "dim_artists", "dim_time",
          "level_transitions", "top_artists_daily", "match_rate_by_file", "match_left", "match_first",
          "duplicate_events", "late_arrivals", "cancellations", "monthly_listening_time", "roster_drift",
          "check_constraints", "approx_heavy_artists", "approx_length_quantiles", "hash_key", "sequence_key",
-         "stage_csv_events", "catalog_conflicts", "distinct_users", "user_retention", "artist_daily_trend"]
+         "stage_csv_events", "catalog_conflicts", "distinct_users", "user_retention", "artist_daily_trend",
+         "session_length_distribution"]
 
 
 def plan_text(df) -> str:

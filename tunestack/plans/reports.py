@@ -230,3 +230,26 @@ def user_retention(log: DataFrame) -> DataFrame:
     cohorts = pairs.groupBy("user_id").agg(F.min("activity_month").alias("cohort_month"))
     return (pairs.join(cohorts, "user_id")
             .groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("users")))
+
+
+def session_length_distribution(log: DataFrame, gap_minutes: int = 30, accuracy: int = 100_000) -> DataFrame:
+    """Sessions derived by a gap of inactivity, summarised per level of their first event.
+
+    One row per level: sessions, and the estimated median and 90th percentile
+    of session length in minutes and of plays per session (Greenwald-Khanna
+    sketches, combined map-side). Identical repeated rows count once.
+    """
+    d = (log.distinct().select(parse_user_id("userId").alias("user_id"), "ts", "page", "level")
+         .where(F.col("user_id").isNotNull()))
+    s = gap_sessions(d, ["user_id"], "ts", gap_minutes * 60_000)
+    per_session = s.groupBy("user_id", "session_no").agg(
+        ((F.max("ts") - F.min("ts")) / 60_000).alias("minutes"),
+        F.count_if(F.col("page") == PLAY_PAGE).alias("plays"),
+        F.min(F.struct("ts", F.col("level").isNull(), "level")).alias("_first"))
+    q = [0.5, 0.9]
+    return (per_session.groupBy(F.col("_first.level").alias("level")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.percentile_approx("minutes", q, accuracy).alias("_m"),
+        F.percentile_approx(F.col("plays").cast("double"), q, accuracy).alias("_p"))
+        .select("level", "sessions", F.col("_m")[0].alias("minutes_p50"), F.col("_m")[1].alias("minutes_p90"),
+                F.col("_p")[0].alias("plays_p50"), F.col("_p")[1].alias("plays_p90")))

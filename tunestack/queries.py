@@ -414,3 +414,8 @@ def user_retention(spark: SparkSession, folder: str) -> DataFrame:
 def artist_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily distinct listeners per catalog artist and the change from the day before."""
     return analytics.artist_daily_trend(fact_songplays(spark, folder))
+
+
+def session_length_distribution(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Derived-session counts and length/plays quantiles per level."""
+    return reports.session_length_distribution(tables.listen_log(spark, folder), gap_minutes)
