@@ -164,3 +164,18 @@ def test_in_memory_merge_matches_the_stored_job(spark):
     roster = tables.user_roster(spark, folder).select("user_id", "first_name", "last_name", "gender", "level")
     merged = jobs.merge_star(jobs.empty_star(spark, roster), log, cat)
     assert same(merged["users"], queries.upsert_star_job(spark, folder, out_dir=fresh()))
+
+
+def test_bucketed_table_and_plain_loads(spark):
+    out = fresh()
+    df = spark.createDataFrame([(i % 7, i, f"v{i}") for i in range(50)], "user_id int, item int, v string")
+    loads.write_bucketed_table(df, "tunestack_bucketed_test", "user_id", ["item"], 4)
+    t = spark.table("tunestack_bucketed_test")
+    assert same(t, df)
+    plan = t.join(t.withColumnRenamed("v", "w"), ["user_id", "item"])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+    loads.load_replace(f"{out}/t", df.limit(5))
+    loads.load_append(f"{out}/t", df.limit(3))
+    assert spark.read.parquet(f"{out}/t").count() == 8
+    loads.load_replace(f"{out}/t", df.limit(2))
+    assert spark.read.parquet(f"{out}/t").count() == 2

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -131,12 +130,3 @@ def reset_tables(spark: SparkSession, database: str, schemas: dict[str, StructTy
         spark.catalog.createTable(f"{database}.{name}", source="parquet", schema=schema, **kwargs)
         made.append(f"{database}.{name}")
     return made
-
-
-def empty_like(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def partition_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows per partition value, as a write by ``cols`` lays them out."""
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("row_count"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestack.functions.columns import (
-    calendar_parts, epoch_to_millis, epoch_to_seconds, null_last, parse_user_id, play_key_hash,
+    calendar_parts, epoch_to_millis, epoch_to_seconds, null_last, play_key_hash,
     round_half_up,
 )
 from tunestack.operators.dedup import first_per_key, last_per_key
