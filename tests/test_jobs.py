@@ -179,3 +179,11 @@ def test_bucketed_table_and_plain_loads(spark):
     assert spark.read.parquet(f"{out}/t").count() == 8
     loads.load_replace(f"{out}/t", df.limit(2))
     assert spark.read.parquet(f"{out}/t").count() == 2
+
+
+def test_command_line_runs_a_query_and_writes_it(spark):
+    from tunestack.__main__ import available, main
+    assert "fact_songplays" in available() and "check_constraints" in available()
+    out = fresh()
+    assert main(["weekday_forms", data_dir("sf0.001"), f"{out}/w"]) == 0
+    assert same(spark.read.parquet(f"{out}/w"), queries.weekday_forms(spark, data_dir("sf0.001")))

@@ -118,94 +118,117 @@ def filter_featured(spark: SparkSession, folder: str, strict: bool = False) -> D
 
 
 def distinct_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (user, name, gender, level) tuples among plays; a level change gives a second row."""
     return analytics.distinct_users(tables.listen_log(spark, folder))
 
 
 def distinct_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct song tuples of the catalog with rounded durations; null ids and conflicts stay."""
     return analytics.distinct_songs(tables.song_catalog(spark, folder))
 
 
 def distinct_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct artist tuples of the catalog with rounded coordinates."""
     return analytics.distinct_artists(tables.song_catalog(spark, folder))
 
 
 def distinct_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct second-grain event times over all pages."""
     return analytics.distinct_times(tables.listen_log(spark, folder))
 
 
 def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """One arbitrary catalog record per song id."""
     return analytics.catalog_dedup_by_key(tables.song_catalog(spark, folder))
 
 
 def latest_overall(spark: SparkSession, folder: str) -> DataFrame:
+    """The user of the single newest play."""
     return analytics.latest_user_overall(tables.listen_log(spark, folder))
 
 
 def hash_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The session-and-second play id per (session, ts) among plays, with its collision count."""
     return analytics.hash_key(tables.listen_log(spark, folder))
 
 
 def weekday_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """Each play date's weekday as a name, a padded lower-case name and two numbers."""
     return analytics.weekday_forms(tables.listen_log(spark, folder))
 
 
 def catalog_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Song ids whose catalog records disagree on duration."""
     return analytics.catalog_conflicts(tables.song_catalog(spark, folder))
 
 
 def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: distinct events, distinct plays, listeners, paid and free plays."""
     return reports.daily_activity(tables.listen_log(spark, folder))
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (user, session): first and last time, events, plays and distinct songs."""
     return reports.session_summary(tables.listen_log(spark, folder))
 
 
 def sessionize_by_gap(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions derived from event times alone, split by a gap of inactivity."""
     return reports.sessionize_by_gap(tables.listen_log(spark, folder), gap_minutes)
 
 
 def level_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of a user's subscription level, with when it was first seen."""
     return reports.level_transitions(tables.listen_log(spark, folder))
 
 
 def cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who confirmed a cancellation, when first, and their plays before then."""
     return reports.cancellations(tables.listen_log(spark, folder))
 
 
 def monthly_listening_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct plays and listening seconds per user and month."""
     return reports.monthly_listening_time(tables.listen_log(spark, folder))
 
 
 def top_artists_daily(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The three most played artists of each day, by the artist text events carry."""
     return reports.top_artists_daily(tables.listen_log(spark, folder), k)
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log file: rows, rows dated before the file's day, and the largest delay."""
     return reports.late_arrivals(tables.listen_log(spark, folder))
 
 
 def duplicate_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log file: rows, distinct rows and exact repeats."""
     return reports.duplicate_events(tables.listen_log(spark, folder))
 
 
 def match_rate_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log file: distinct plays, how many matched the catalog, and the rate."""
     return reports.match_rate_by_file(tables.listen_log(spark, folder), tables.song_catalog(spark, folder))
 
 
 def roster_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored users table compared with fresh values: new, absent, changed or same."""
     return reports.roster_drift(tables.user_roster(spark, folder), dim_users(spark, folder))
 
 
 def approx_daily_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct listeners per day."""
     return reports.approx_daily_listeners(tables.listen_log(spark, folder))
 
 
 def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median, p90 and p99 of played length per level."""
     return reports.approx_length_quantiles(tables.listen_log(spark, folder))
 
 
 def approx_heavy_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """Artists each taking at least about 1% of all distinct plays, with their share."""
     return reports.heavy_artists(tables.listen_log(spark, folder))
 
 
@@ -237,15 +260,18 @@ def song_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_item(spark: SparkSession, folder: str, session_id: int | None = None,
                  item_in_session: int | None = None) -> DataFrame:
+    """What was played at one session item (default: the smallest key)."""
     return history.session_item(session_history(spark, folder), session_id, item_in_session)
 
 
 def user_session_items(spark: SparkSession, folder: str, user_id: int | None = None,
                        session_id: int | None = None) -> DataFrame:
+    """A user's items in one session, in item order."""
     return history.user_session_items(user_history(spark, folder), user_id, session_id)
 
 
 def song_listeners(spark: SparkSession, folder: str, song_title: str | None = None) -> DataFrame:
+    """Users who listened to a title, one row per user (default: the most listened title)."""
     return history.song_listeners(song_history(spark, folder), song_title)
 
 
@@ -342,14 +368,17 @@ def load_insert_missing(spark: SparkSession, folder: str, out_dir: str | None =
 # ------------------------------------------------------------ quality
 
 def check_not_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each star table and whether it has rows."""
     return quality.check_not_empty(_star(spark, folder))
 
 
 def check_threshold(spark: SparkSession, folder: str, threshold: int = 22) -> DataFrame:
+    """Row count of each star table against a threshold."""
     return quality.check_threshold(_star(spark, folder), threshold)
 
 
 def check_null_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls in the star's not-null columns."""
     return quality.check_null_count(_star(spark, folder))
 
 
