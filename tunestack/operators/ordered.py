@@ -51,16 +51,15 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_ms: int,
     b = df.withColumn("_bucket", F.floor(F.col(ts) / bucket_ms))
     w_in = Window.partitionBy(*keys, "_bucket").orderBy(ts)
     b = b.withColumn("_prev_ts_in", F.lag(ts).over(w_in))
-    summary = b.groupBy(*keys, "_bucket").agg(F.max(ts).alias("_max_ts"), F.min(ts).alias("_min_ts"))
+    # One pass per (key, bucket): its time range and the session starts inside it.
+    gap_inside = F.col("_prev_ts_in").isNotNull() & ((F.col(ts) - F.col("_prev_ts_in")) > gap_ms)
+    summary = b.groupBy(*keys, "_bucket").agg(F.max(ts).alias("_max_ts"), F.min(ts).alias("_min_ts"),
+                                               F.count_if(gap_inside).alias("_starts_in"))
     w_b = Window.partitionBy(*keys).orderBy("_bucket")
-    summary = summary.withColumn("_prev_ts_b", F.lag("_max_ts").over(w_b))
-    # A bucket's first row starts a session when the previous bucket ended long enough before.
-    starts_in = (b.where(F.col("_prev_ts_in").isNotNull() & ((F.col(ts) - F.col("_prev_ts_in")) > gap_ms))
-                 .groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_starts_in")))
-    summary = (summary.join(starts_in, [*keys, "_bucket"], "left")
+    summary = (summary.withColumn("_prev_ts_b", F.lag("_max_ts").over(w_b))
                .withColumn("_first_starts", F.col("_prev_ts_b").isNull()
                            | ((F.col("_min_ts") - F.col("_prev_ts_b")) > gap_ms))
-               .withColumn("_starts", F.coalesce("_starts_in", F.lit(0)) + F.col("_first_starts").cast("long")))
+               .withColumn("_starts", F.col("_starts_in") + F.col("_first_starts").cast("long")))
     w_cum = w_b.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_offset", F.coalesce(F.sum("_starts").over(w_cum), F.lit(0)))
     out = b.join(summary.select(*keys, "_bucket", "_offset", "_first_starts", "_prev_ts_b"),
