@@ -187,3 +187,12 @@ def test_command_line_runs_a_query_and_writes_it(spark):
     out = fresh()
     assert main(["weekday_forms", data_dir("sf0.001"), f"{out}/w"]) == 0
     assert same(spark.read.parquet(f"{out}/w"), queries.weekday_forms(spark, data_dir("sf0.001")))
+
+
+def test_csv_staging_writes_its_quarantine(spark):
+    out = fresh()
+    staged = queries.stage_csv_events(spark, data_dir("odd"), out_dir=out)
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    rows = spark.read.parquet(f"{data_dir('odd')}/event_csv.parquet")
+    assert staged.count() + quarantine.count() == rows.count()
+    assert quarantine.join(staged, ["csv_file", "line_no"], "left_semi").count() == 0

@@ -275,10 +275,13 @@ def song_listeners(spark: SparkSession, folder: str, song_title: str | None = No
     return history.song_listeners(song_history(spark, folder), song_title)
 
 
-def stage_csv_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed eleven-column staging rows of the CSV export (unreadable lines quarantined)."""
-    staged, _ = csv_events.stage_csv_events(tables.event_csv(spark, folder))
-    return staged
+def stage_csv_events(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed eleven-column staging rows of the CSV export; unreadable lines are written to a quarantine."""
+    out = out_dir or new_run_dir(spark, "stage_csv_events")
+    staged, quarantine = csv_events.stage_csv_events(tables.event_csv(spark, folder))
+    loads.write_parquet(staged, f"{out}/staging_csv_events")
+    loads.write_parquet(quarantine, f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/staging_csv_events")
 
 
 def history_tables_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
