@@ -38,3 +38,28 @@ def test_session_filter_reaches_the_event_scan(spark):
 def test_event_scan_reads_only_needed_columns(spark):
     plan = formatted_plan(queries.late_arrivals(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<log_file:string,ts:bigint>" in plan
+
+
+def _window_groups(line: str) -> int:
+    """Top-level bracket groups after ``Window``: three when the window has a partition key."""
+    depth, groups = 0, 0
+    for ch in line[line.index("Window [") + len("Window "):]:
+        if ch == "[":
+            if depth == 0:
+                groups += 1
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+    return groups
+
+
+# Windows over one partition are allowed only over inputs of bounded size: bucket totals
+# (one row per minute) when numbering rows densely.
+BOUNDED_GLOBAL_WINDOWS = {"sequence_key"}
+
+
+@pytest.mark.parametrize("name", [n for n in PLAIN if n not in BOUNDED_GLOBAL_WINDOWS])
+def test_no_window_without_partition_key(spark, name):
+    plan = plan_text(getattr(queries, name)(spark, data_dir("sf0.001")))
+    windows = [ln for ln in plan.splitlines() if "Window [" in ln]
+    assert all(_window_groups(ln) == 3 for ln in windows), f"{name}: {windows}"
