@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from tests.rows import catalog_df, csv_df, csv_row, event, log_df, song
 from tunestack.plans import history, star
 from tunestack.streaming import fact_stream, history_stream, hourly_plays, user_levels
@@ -27,13 +29,15 @@ def sample_log(spark):
     return [log_df(spark, d) for d in (d1, d2, d3)]
 
 
-def test_user_levels_stream_equals_batch(spark):
+@pytest.mark.parametrize("stateful", [True, False])
+def test_user_levels_stream_equals_batch(spark, stateful):
     parts = sample_log(spark)
     run = tempfile.mkdtemp(prefix="tunestack-stream-")
     for i, p in enumerate(parts):
         land(p, f"{run}/in", i)
         user_levels.start_user_levels_stream(spark, f"{run}/in", p.schema, f"{run}/out", f"{run}/ckpt",
-                                             max_files_per_trigger=1, snapshot_every=2).awaitTermination()
+                                             max_files_per_trigger=1, snapshot_every=2,
+                                             stateful=stateful).awaitTermination()
     whole = parts[0].unionByName(parts[1]).unionByName(parts[2])
     assert same(user_levels.current_users(spark, f"{run}/out"), star.dim_users(whole))
 
