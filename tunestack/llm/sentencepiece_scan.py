@@ -42,7 +42,7 @@ NEVER = -np.inf
 class Pieces:
     """The pieces of a byte-pair model with byte fallback, and which of them can be neighbours."""
 
-    def __init__(self, file: str, most: int = 800_000):
+    def __init__(self, file: str, most: int = 300_000):
         from sentencepiece import SentencePieceProcessor
 
         model = self.model = SentencePieceProcessor(model_file=file)
@@ -78,6 +78,8 @@ class Pieces:
             return True
         key = a << 32 | b
         if (found := self.pairs.get(key)) is None:
+            if len(self.pairs) >= self.most:
+                self.pairs.clear()
             # The line feed has no piece: it keeps the blank that the library puts in front apart.
             joint = "\n" + (self.text[a] + self.text[b]).replace(BLANK, " ")
             found = self.pairs[key] = self.model.encode(joint)[2:] == [a, b]
