@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,6 @@ from tunestack.llm.common import keyed, real_id, texts
 from tunestack.session import materialize
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-LOWER = {c: c + 32 for c in range(65, 91)}
 FILTER_BITS = 24
 PASSAGE = "span int, print long, item_id long, before array<string>, gram array<string>, after array<string>"
 PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -38,7 +37,7 @@ PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 def words(text: str) -> list[str]:
     """Runs of ASCII letters and digits and of anything beyond ASCII; A-Z count as a-z."""
-    return WORD.findall((text.lower() if text.isascii() else text.translate(LOWER)))
+    return WORD.findall(text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass"))
 
 
 class WordHashes(dict):
@@ -64,7 +63,7 @@ def gram_size(span: int) -> int:
 
 
 def winnow(hashes: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the k-grams kept: the least, the last of equals, of each window that fills ``span`` words."""
+    """Places and hashes of the k-grams kept: the least of each window that fills ``span`` words."""
     k = gram_size(span)
     n, window = len(hashes) - k + 1, span - k + 1
     if n < window:
@@ -75,18 +74,24 @@ def winnow(hashes: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     grams ^= grams >> np.uint64(31)
     grams *= PRIME
     grams ^= grams >> np.uint64(29)
-    least, place = grams[:n - window + 1].copy(), np.arange(n - window + 1)
+    least = grams[:n - window + 1]
     for i in range(1, window):
-        other = grams[i:i + len(least)]
-        lower = other <= least
-        least[lower] = other[lower]
-        place[lower] = np.flatnonzero(lower) + i
-    kept = place[np.diff(place, prepend=-1) != 0]
-    return kept, grams[kept]
+        least = np.minimum(least, grams[i:i + len(least)])
+    kept = np.zeros(n, bool)
+    for i in range(window):
+        kept[i:i + len(least)] |= grams[i:i + len(least)] == least
+    places = np.flatnonzero(kept)
+    return places, grams[places]
+
+
+@lru_cache(maxsize=1)
+def word_hashes() -> WordHashes:
+    """The words that a Python worker has met, kept from task to task."""
+    return WordHashes()
 
 
 def _item_prints(longest: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes, names = WordHashes(), ["span", "print", "item_id", "before", "gram", "after"]
+    hashes, names = word_hashes(), ["span", "print", "item_id", "before", "gram", "after"]
     for batch in batches:
         rows = []
         for item, text in zip(batch["doc_id"], batch["text"]):
@@ -100,7 +105,7 @@ def _item_prints(longest: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.D
 
 
 def _document_prints(spans: list[int], bitmap: bytes, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes, known = WordHashes(), np.frombuffer(zlib.decompress(bitmap), np.uint8)
+    hashes, known = word_hashes(), np.frombuffer(zlib.decompress(bitmap), np.uint8)
     for batch in batches:
         out = []
         for doc_id, key, text in zip(batch["doc_id"], batch["text_key"], batch["text"]):
