@@ -70,7 +70,7 @@ class Pieces:
             if len(start) == 3 and start[:2] in self.ids:
                 sizes.append(2)
         self.pairs: dict[int, bool] = {}
-        self.units = Units(self, most)
+        self.most, self.units = most, Units(self, most)
 
     def neighbours(self, a: int, b: int) -> bool:
         """Whether merging the joint text of two pieces gives these two. A negative id is a letter without a piece."""
