@@ -81,9 +81,7 @@ def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = N
     """SentencePiece ids of every document, and whether they decode to its text."""
     model = tokenizer_file("piece_bpe_32k.model", tokenizers)
     pieces = sentencepiece_scan.encode_pieces(read_table(spark, folder, "documents"), model)
-    decoded = sentencepiece_scan.decode_pieces(pieces, model)
-    return decoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
-                          (F.xxhash64("decoded") == F.col("text_key")).alias("decodes"))
+    return pieces.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", F.col("exact").alias("decodes"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -271,7 +271,8 @@ def _encode(file: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
     for batch in batches:
         for at in range(0, len(batch), 1000):
             part = batch[at:at + 1000]
-            yield part[["doc_id", "text_key"]].assign(piece_ids=[pieces.encode(t) for t in part["text"]])
+            ids = [pieces.encode(t) for t in part["text"]]
+            yield part[["doc_id", "text_key"]].assign(piece_ids=ids, exact=[pieces.decode(i) == t for i, t in zip(ids, part["text"])])
 
 
 def _cut(file: str, size: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -306,20 +307,23 @@ def _trace(file: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 
 def encode_pieces(docs: DataFrame, model_file: str, chunk_chars: int = 1 << 15, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id, text_key and piece_ids of each document, as the sentencepiece library encodes it.
+    """doc_id, piece_ids (as the sentencepiece library encodes the text) and ``exact`` of each document.
 
-    A null or empty text has no pieces. Repeated rows stay.
+    ``exact`` tells whether the ids decode to the text; only a text that holds
+    the sign for a blank itself does not. A null or empty text has no pieces.
+    Repeated rows stay.
     """
     rows, name = keyed(docs, id_col, text_col).select("doc_id", "text_key", "text"), ["doc_id", "text_key"]
-    short = rows.where(F.length("text") <= chunk_chars).mapInPandas(partial(_encode, model_file), "doc_id long, text_key long, piece_ids array<int>")
+    short = rows.where(F.length("text") <= chunk_chars).mapInPandas(partial(_encode, model_file), "doc_id long, text_key long, piece_ids array<int>, exact boolean")
     long = rows.where(F.length("text") > chunk_chars)
     chunks = materialize(long.dropDuplicates(name).mapInPandas(partial(_cut, model_file, chunk_chars), CHUNKS).repartition(*name, "chunk"))
     matrices = chunks.mapInPandas(partial(_matrices, model_file), "doc_id long, text_key long, chunk int, rows int, weights array<double>")
     states = matrices.groupBy(*name).applyInPandas(_combine, "doc_id long, text_key long, chunk int, first int, last int")
     traced = chunks.join(states, [*name, "chunk"]).mapInPandas(partial(_trace, model_file), "doc_id long, text_key long, chunk int, ids array<int>")
     whole = traced.groupBy(*name).agg(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
-    whole = long.drop("text").join(whole.select(*name, F.flatten(F.col("parts.ids")).alias("piece_ids")), name)
-    return short.union(whole).select(real_id(), "text_key", "piece_ids")
+    whole = decode_pieces(whole.select(*name, F.flatten(F.col("parts.ids")).alias("piece_ids")), model_file)
+    whole = whole.select(*name, "piece_ids", (F.xxhash64("decoded") == F.col("text_key")).alias("exact"))
+    return short.union(long.drop("text").join(whole, name)).select(real_id(), "piece_ids", "exact")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
