@@ -123,7 +123,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> D
 @F.pandas_udf(BinaryType())
 def _bitmap(dropped: pd.Series) -> pd.Series:
     def bits(lines: np.ndarray) -> bytes:
-        keep = np.ones(int(max(lines)) + 1, bool)
+        keep = np.ones((int(max(lines)) // 8 + 1) * 8, bool)  # whole bytes
         keep[np.asarray(lines, np.int64)] = False
         return zlib.compress(np.packbits(keep).tobytes(), 1)
 
