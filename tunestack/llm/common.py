@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +52,13 @@ def bounded_share(docs: DataFrame, rows: int) -> DataFrame:
     if total <= rows:
         return docs
     return docs.where(F.pmod(F.xxhash64(F.lit("share"), F.col("doc_id")), F.lit(1 << 30)) < int((1 << 30) * rows / total))
+
+
+@lru_cache(maxsize=1)
+def in_worker(make: Callable[..., Any], *arguments: Any) -> Any:
+    """What ``make`` returns, kept by a Python worker from task to task.
+
+    A worker keeps one thing at a time, so the tables and word lists of
+    operators that run one after another do not add up.
+    """
+    return make(*arguments)

@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
-from tunestack.llm.common import keyed, real_id, texts
+from tunestack.llm.common import in_worker, keyed, real_id, texts
 from tunestack.session import materialize
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -84,14 +84,8 @@ def winnow(hashes: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     return places, grams[places]
 
 
-@lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    """The words that a Python worker has met, kept from task to task."""
-    return WordHashes()
-
-
 def _item_prints(longest: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes, names = word_hashes(), ["span", "print", "item_id", "before", "gram", "after"]
+    hashes, names = in_worker(WordHashes), ["span", "print", "item_id", "before", "gram", "after"]
     for batch in batches:
         rows = []
         for item, text in zip(batch["doc_id"], batch["text"]):
@@ -105,7 +99,7 @@ def _item_prints(longest: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.D
 
 
 def _document_prints(spans: list[int], bitmap: bytes, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes, known = word_hashes(), np.frombuffer(zlib.decompress(bitmap), np.uint8)
+    hashes, known = in_worker(WordHashes), np.frombuffer(zlib.decompress(bitmap), np.uint8)
     for batch in batches:
         out = []
         for doc_id, key, text in zip(batch["doc_id"], batch["text_key"], batch["text"]):

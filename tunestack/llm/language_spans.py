@@ -14,14 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestack.llm.common import bounded_share, keyed, real_id
+from tunestack.llm.common import bounded_share, in_worker, keyed, real_id
 
 #: First code points of the ranges that tell scripts apart, in order; a range ends where the next one begins.
 SCRIPTS = ((0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530, "Armenian"), (0x0590, "Hebrew"), (0x0600, "Arabic"),
@@ -32,12 +32,11 @@ SCRIPTS = ((0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530,
            (0xFF00, "Latin"), (0xFF66, "Kana"), (0xFFA0, "Hangul"), (0x10000, "Other"), (0x20000, "Han"))
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 BUCKETS = 1 << 16
-PART = 1 << 21  # letters scored at a time
+PART = 1 << 21  # letters labelled at a time
 UNKNOWN = "und"
 SPANS = "array<struct<start:int,stop:int,lang:string>>"
 
 
-@lru_cache(maxsize=1)
 def _letters() -> tuple[np.ndarray, np.ndarray]:
     """For each code point: its lower-case letter, or 0 if it is no letter; its script."""
     lower = np.zeros(0x110000, np.uint32)
@@ -71,7 +70,7 @@ class LanguageModel:
 
     def words(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts, stops and scores by language of the words of a text given as code points."""
-        table, script_of = _letters()
+        table, script_of = in_worker(_letters)
         lower = table[text]
         edge = np.diff(np.concatenate([[0], lower != 0, [0]]).astype(np.int8))
         starts, stops = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
@@ -120,18 +119,21 @@ def viterbi(scores: np.ndarray, sizes: np.ndarray, switch: float) -> np.ndarray:
 
 def label_texts(texts: pd.Series, model: LanguageModel) -> pd.DataFrame:
     """lang, score and spans of each text."""
-    names, spans, shares, at = [], [], [], 0
-    found, part, held = [], [], 0
+    done, part, held = [], [], 0
     for i, text in enumerate(texts):
         part.append(code_points(text))
         held += len(text) + 1
         if held >= PART or i == len(texts) - 1:
-            found.append(_split_words(model, part))
+            done.append(_label_part(part, model))
             part, held = [], 0
-    if found:
-        starts, stops, scores, sizes = (np.concatenate(x) for x in zip(*found))
-        labels = viterbi(scores, sizes, model.switch)
-    for n in sizes.tolist() if found else ():
+    return pd.concat(done) if done else pd.DataFrame({"lang": [], "score": [], "spans": []})
+
+
+def _label_part(texts: list[np.ndarray], model: LanguageModel) -> pd.DataFrame:
+    names, spans, shares, at = [], [], [], 0
+    starts, stops, scores, sizes = _split_words(model, texts)
+    labels = viterbi(scores, sizes, model.switch)
+    for n in sizes.tolist():
         own, a, b = labels[at:at + n], starts[at:at + n], stops[at:at + n]
         at += n
         if not n:
@@ -160,7 +162,7 @@ def _split_words(model: LanguageModel, texts: list[np.ndarray]) -> tuple[np.ndar
 
 
 def _count(languages: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    table, script_of = _letters()
+    table, script_of = in_worker(_letters)
     counts = np.zeros((len(languages), BUCKETS), np.int64)
     scripts = np.zeros((len(languages), len(SCRIPT_NAMES)), np.int64)
     for batch in batches:

@@ -20,14 +20,14 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestack.llm.common import keyed, real_id
+from tunestack.llm.common import in_worker, keyed, real_id
 from tunestack.session import materialize
 
 BLANK = "▁"
@@ -173,9 +173,8 @@ class Units(dict):
         return ids
 
 
-@lru_cache(maxsize=1)
 def load(file: str) -> Pieces:
-    return Pieces(file)
+    return in_worker(Pieces, file)
 
 
 def prepared(text: str) -> str:

@@ -17,7 +17,7 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunestack.llm.common import texts
+from tunestack.llm.common import in_worker, texts
 
 BLOCK = 128
 HEADER = struct.Struct("<4sIII")  # mark, ids, blocks, bytes of payload
@@ -169,15 +169,9 @@ class WordTokenizer(dict):
         return b"".join(map(self.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
-def load(file: str) -> WordTokenizer:
-    """The tokenizer with the words it has met; a Python worker keeps both from task to task."""
-    return WordTokenizer(file)
-
-
 def _segments(tokenizer_file: str, end_id: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = load(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        words, end = in_worker(WordTokenizer, tokenizer_file), np.array([end_id], "<u4").tobytes()
         shard, segment, first = TaskContext.get().partitionId(), 0, 0
         ids, parts, sizes, held = [], [], [], 0
 
