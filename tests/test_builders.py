@@ -158,39 +158,33 @@ def test_dense_sequence_has_no_gaps(spark):
     assert [(r.ts, r.id) for r in seq] == sorted((r.ts, r.id) for r in df.collect())
 
 
-def test_salted_hot_keys_give_the_same_fact(spark):
-    from tunestack import tables
-    from tests.conftest import data_dir
-    folder = data_dir("sf0.01")
-    log, cat = tables.listen_log(spark, folder), tables.song_catalog(spark, folder)
-    plain = star.fact_songplays(log, cat, hot_key_rows=None)
-    salted = star.fact_songplays(log, cat, hot_key_rows=5, sample_fraction=1.0)
-    assert star.hot_match_keys(log, 5, 5, 1.0).count() > 0
-    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
-
-
-def test_salted_inner_match_gives_the_same_pairs(spark):
-    from tunestack import tables
-    from tunestack.operators.matching import catalog_keys, hot_match_keys, match_plays
-    from tests.conftest import data_dir
-    folder = data_dir("sf0.01")
-    log, cat = tables.listen_log(spark, folder), tables.song_catalog(spark, folder)
-    plays = log.where(F.col("page") == "NextSong")
-    plain = match_plays(plays, catalog_keys(cat), "inner")
-    salted = match_plays(plays, catalog_keys(cat), "inner", hot=hot_match_keys(log, 5, fraction=1.0), buckets=7)
-    assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
-
-
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_skew_safe_join_equals_plain_join(spark, how):
-    from tunestack import tables
-    from tunestack.operators.skew import skew_safe_join
-    from tests.conftest import data_dir
-    folder = data_dir("odd")
-    log, cat = tables.listen_log(spark, folder), tables.song_catalog(spark, folder)
-    fact = star.fact_songplays(log, cat).select("songplay_id", "song_id")
-    songs = star.dim_songs(cat).select("song_id", "title").where(F.col("title") < "M")
-    plain = fact.join(songs, ["song_id"], how)
-    salted = skew_safe_join(fact, songs, ["song_id"], how, min_rows=1, fraction=1.0, buckets=5)
-    assert plain.exceptAll(salted.select(*plain.columns)).count() == 0
-    assert salted.select(*plain.columns).exceptAll(plain).count() == 0
+def test_a_hot_song_is_split_over_tasks(spark):
+    """One made-up song has most plays; its partition is read by several tasks."""
+    log = log_df(spark, [event(i, item=i, song="Hot" if i % 10 else f"T{i}", artist="A", length=200.0) for i in range(4000)]).repartition(8)
+    cat = catalog_df(spark, [song("S0", "Hot", "AR1", "A", 200.0)] + [song(f"S{i}", f"T{i}", "AR1", "A", 200.0) for i in range(10, 4000, 10)])
+    conf = {"autoBroadcastJoinThreshold": "-1", "adaptive.autoBroadcastJoinThreshold": "-1", "adaptive.coalescePartitions.enabled": "false",
+            "adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k", "adaptive.advisoryPartitionSizeInBytes": "2k"}
+    before = {k: spark.conf.get(f"spark.sql.{k}", None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(f"spark.sql.{k}", v)
+        fact = star.fact_songplays(log, cat)
+        assert sum(r.song_id == "S0" for r in fact.collect()) == 3600
+        assert "skew=true" in fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(f"spark.sql.{k}") if v is None else spark.conf.set(f"spark.sql.{k}", v)
+
+
+def test_each_parameter_counts_on_its_own(spark):
+    rows = spark.createDataFrame([(1, 5, 10), (1, 6, 11), (2, 3, 10), (2, 4, 12)], "session_id int, item_in_session int, user_id int").selectExpr(
+        "*", "concat('a', session_id, '-', item_in_session) artist", "'t' song_title", "1.0 song_length", "'f' first_name", "'l' last_name")
+    item = lambda **asked: [r.artist for r in history.session_item(rows, **asked).collect()]
+    assert (item(), item(session_id=2), item(item_in_session=4), item(session_id=1, item_in_session=4)) == (["a1-5"], ["a2-3"], ["a2-4"], [])
+    items = lambda **asked: [r.artist for r in history.user_session_items(rows, **asked).collect()]
+    assert (items(), items(session_id=2), items(user_id=12)) == (["a1-5"], ["a2-3"], ["a2-4"])
+    fact = rows.selectExpr("artist songplay_id", "item_in_session start_time", "user_id", "session_id", "'S' song_id", "'A' artist_id")
+    songs, artists = (spark.createDataFrame([x], s) for x, s in ((("S", "t"), "song_id string, title string"), (("A", "n"), "artist_id string, name string")))
+    played = lambda **asked: [r.songplay_id for r in analytics.user_session_playlist(
+        fact, songs, artists, rows.select("user_id", "first_name", "last_name").distinct(), **asked).collect()]
+    assert (played(), played(session_id=2), played(user_id=12)) == (["a1-5"], ["a2-3"], ["a2-4"])

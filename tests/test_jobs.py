@@ -1,15 +1,18 @@
 """Jobs, loads and file round trips, written to fresh temporary folders."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tests.rows import csv_df, csv_row
+from tests.rows import catalog_df, csv_df, csv_row, event, log_df, song
 from tunestack import queries, tables
 from tunestack.operators import loads
-from tunestack.plans import jobs, star
+from tunestack.plans import jobs, quality, star
 from tunestack.schemas import OUTPUT_TABLES
 from tunestack.sources import csv_events
 
@@ -196,3 +199,32 @@ def test_csv_staging_writes_its_quarantine(spark):
     rows = spark.read.parquet(f"{data_dir('odd')}/event_csv.parquet")
     assert staged.count() + quarantine.count() == rows.count()
     assert quarantine.join(staged, ["csv_file", "line_no"], "left_semi").count() == 0
+
+
+def _day(day, user, page="NextSong"):
+    ts = int(dt.datetime(2025, 12, day, 12, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    return event(ts, user=str(user), page=page, day=f"2025-12-{day:02d}")
+
+
+def test_reloading_a_range_clears_dates_whose_files_are_gone(spark):
+    catalog, out = catalog_df(spark, [song("S1", "T", "AR1", "A", 1.0)]), fresh()
+    days = lambda name: sorted(str(r[0]) for r in spark.read.parquet(f"{out}/{name}").select("load_date").distinct().collect())
+    jobs.date_range_load_job(spark, log_df(spark, [_day(9, 1), _day(10, 1), _day(11, 2)]), catalog, out, "2025-12-09", "2025-12-11")
+    jobs.date_range_load_job(spark, log_df(spark, [_day(11, 2)]), catalog, out, "2025-12-10", "2025-12-11")
+    assert days("songplays") == days("staging_events") == ["2025-12-09", "2025-12-11"]
+
+
+def test_an_empty_range_fails_with_one_report(spark):
+    catalog = catalog_df(spark, [song("S1", "T", "AR1", "A", 1.0)])
+    for rows, empty in (([_day(9, 1)], ("songplays", "users", "time")), ([_day(20, 1, page="Home")], ("songplays", "time"))):
+        with pytest.raises(quality.DataQualityError) as error:
+            jobs.date_range_load_job(spark, log_df(spark, rows), catalog, fresh(), "2025-12-20", "2025-12-21")
+        assert all(name in str(error.value) for name in empty) and "songs." not in str(error.value)
+
+
+def test_a_schema_clash_is_raised_and_nothing_is_appended(spark):
+    out = fresh()
+    spark.createDataFrame([(1,)], "other int").write.parquet(f"{out}/songplays")
+    with pytest.raises(AnalysisException):
+        jobs.upsert_star_job(spark, out, log_df(spark, [_day(9, 1)]), catalog_df(spark, [song("S1", "T", "AR1", "A", 1.0)]))
+    assert spark.read.parquet(f"{out}/songplays").columns == ["other"]

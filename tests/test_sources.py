@@ -87,3 +87,17 @@ def test_custom_sql_check(spark):
     r = quality.check_custom_sql(tables, "user_nulls", "SELECT count_if(user_id IS NULL) FROM {table}",
                                  lambda n: n == 0).collect()[0]
     assert (r.table_name, r.observed, r.passed) == ("t", 1, False)
+
+
+def test_only_single_json_objects_are_staged(spark):
+    """Lines made up to be almost, but not quite, one JSON object."""
+    from tunestack.sources.json_events import stage_json_auto, stage_log_lines
+
+    good = ['{"userId": "12", "ts": 5}', '\t{"userId": 12.0} ', '{"userId": "12.7"}']
+    bad = ['{"userId": 1} trailing', '{"userId": 1}{"userId": 2}', '{"userId": 1}, {"userId": 2}', "{'userId': 1}", "[]", "null", "", "1", '{"userId": 1', None]
+    lines = spark.createDataFrame([("f", i, x) for i, x in enumerate(good + bad)], "log_file string, line_no int, line string")
+    rows, quarantine = stage_log_lines(lines)
+    assert [r.user_id for r in rows.orderBy("line_no").collect()] == [12, 12, None]
+    assert sorted(r.line_no for r in quarantine.collect()) == list(range(len(good), len(good + bad)))
+    staged, skipped = stage_json_auto(lines)
+    assert sorted(str(r.userid) for r in staged.collect()) == ["12", "12", "None"] and skipped.first()[0] == len(bad)

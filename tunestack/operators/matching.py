@@ -4,10 +4,12 @@ Plays whose match keys hold a null can never match. Instead of a null key
 (all nulls hash into one shuffle partition), such a play joins with a
 ``matchable = false`` flag and its own hash as the title, which spreads it
 over all partitions and can never equal a catalog key (catalog keys carry
-``matchable = true``). Hot keys (one artist can carry a
-large share of all plays) are left to adaptive execution: a left outer
-sort-merge join splits a skewed left partition into several tasks, and a
-catalog side that proves small at runtime is broadcast instead.
+``matchable = true``). Hot keys (one song can carry a
+large share of all plays) are left to adaptive execution, which splits a
+skewed partition of plays over several tasks. It can do so only where both
+sides reach the join straight from their exchange, so a catalog side that is
+an aggregate has to be stored first (:func:`stored_catalog_match`); one that
+proves small at runtime is broadcast instead.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tunestack.functions.columns import round_half_up
-from tunestack.operators.skew import DEFAULT_BUCKETS, copy_small_side, salt_big_side
+from tunestack.session import materialize
 
 
 def catalog_keys(catalog: DataFrame, scale: int = 5, extra: Sequence[str] = ("song_id", "artist_id")) -> DataFrame:
@@ -47,16 +49,18 @@ def best_catalog_match(catalog: DataFrame, scale: int = 5) -> DataFrame:
                     F.col("_b.song_id").alias("song_id"), F.col("_b.artist_id").alias("artist_id")))
 
 
+def stored_catalog_match(catalog: DataFrame, scale: int = 5) -> DataFrame:
+    """:func:`best_catalog_match`, written to the checkpoint folder once."""
+    return materialize(best_catalog_match(catalog, scale))
+
+
 def match_plays(plays: DataFrame, candidates: DataFrame, how: str = "left", scale: int = 5,
                 song: str = "song", artist: str = "artist", length: str = "length",
-                carry: Sequence[str] = ("song_id", "artist_id"), hot: DataFrame | None = None,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                carry: Sequence[str] = ("song_id", "artist_id")) -> DataFrame:
     """Join plays to match-key candidates (from :func:`catalog_keys` or :func:`best_catalog_match`).
 
     ``how='left'`` keeps unmatched plays with null ``carry`` columns;
     ``how='inner'`` drops them. Each matching candidate gives one row.
-    ``hot`` lists match keys (title, artist, rounded length) to split over
-    ``buckets`` salts, see :func:`hot_match_keys`.
     """
     p = plays.withColumn("_len", round_half_up(length, scale))
     ok = F.col(song).isNotNull() & F.col(artist).isNotNull() & F.col("_len").isNotNull()
@@ -64,12 +68,7 @@ def match_plays(plays: DataFrame, candidates: DataFrame, how: str = "left", scal
         p = p.where(ok)
         c = candidates
         cond = (p[song] == c["m_title"]) & (p[artist] == c["m_artist"]) & (p["_len"] == c["m_duration"])
-        if hot is not None:
-            p = salt_big_side(p, [song, artist, "_len"], hot, buckets)
-            c = copy_small_side(c, ["m_title", "m_artist", "m_duration"], hot, buckets)
-            cond = ((p[song] == c["m_title"]) & (p[artist] == c["m_artist"]) & (p["_len"] == c["m_duration"])
-                    & (p["_salt"] == c["_salt"]))
-        return p.join(c, cond, "inner").drop("m_title", "m_artist", "m_duration", "_len", "_salt")
+        return p.join(c, cond, "inner").drop("m_title", "m_artist", "m_duration", "_len")
     spread = F.xxhash64(*[F.col(c) for c in plays.columns]).cast("string")
     p = (p.withColumn("_ok", ok)
          .withColumn("_k_title", F.when(F.col("_ok"), F.col(song)).otherwise(spread))
@@ -78,18 +77,7 @@ def match_plays(plays: DataFrame, candidates: DataFrame, how: str = "left", scal
     c = candidates.withColumn("_c_ok", F.lit(True))
     cond = ((p["_ok"] == c["_c_ok"]) & (p["_k_title"] == c["m_title"]) & (p["_k_artist"] == c["m_artist"])
             & (p["_k_len"] == c["m_duration"]))
-    if hot is not None:
-        p = salt_big_side(p, ["_k_title", "_k_artist", "_k_len"], hot, buckets)
-        c = copy_small_side(c, ["m_title", "m_artist", "m_duration"], hot, buckets)
-        cond = ((p["_ok"] == c["_c_ok"]) & (p["_k_title"] == c["m_title"]) & (p["_k_artist"] == c["m_artist"])
-                & (p["_k_len"] == c["m_duration"]) & (p["_salt"] == c["_salt"]))
     return (p.join(c, cond, how)
             .drop("m_title", "m_artist", "m_duration", "_c_ok", "_ok", "_k_title", "_k_artist", "_k_len", "_len")
             .select(*plays.columns, *carry))
 
-
-def hot_match_keys(log: DataFrame, min_rows: int, scale: int = 5, fraction: float = 0.01) -> DataFrame:
-    """Match keys of the raw log's plays estimated to hold ``min_rows`` rows or more (sampled scan)."""
-    from tunestack.operators.skew import hot_keys
-    plays = log.where(F.col("page") == "NextSong")
-    return hot_keys(plays, [F.col("song"), F.col("artist"), round_half_up("length", scale)], min_rows, fraction)

@@ -17,11 +17,9 @@ from tunestack.functions.columns import (
 )
 from tunestack.operators.dedup import dedup_by_key, latest_overall
 from tunestack.operators.filters import filter_featured
-from tunestack.operators.matching import catalog_keys, hot_match_keys, match_plays
+from tunestack.operators.matching import catalog_keys, match_plays
 from tunestack.operators.sequence import dense_sequence
-from tunestack.operators.skew import hot_keys, skew_safe_join
 from tunestack.plans.events import normalized_events
-from tunestack.plans.star import HOT_KEY_ROWS
 from tunestack.session import materialize
 
 
@@ -46,8 +44,10 @@ def user_session_playlist(fact: DataFrame, songs: DataFrame, artists: DataFrame,
                           user_id: int | None = None, session_id: int | None = None) -> DataFrame:
     """What one user played in one session, with the user's name, in time order."""
     if session_id is None or user_id is None:
-        pick = _scalar(fact.where(F.col("song_id").isNotNull())
-                       .agg(F.min(F.struct("session_id", F.col("user_id").isNull(), "user_id"))))
+        asked = fact.where(F.col("song_id").isNotNull())
+        for name, value in (("session_id", session_id), ("user_id", user_id)):
+            asked = asked if value is None else asked.where(F.col(name) == F.lit(value))
+        pick = _scalar(asked.agg(F.min(F.struct("session_id", F.col("user_id").isNull(), "user_id"))))
         if pick is not None:
             session_id, user_id = pick[0], pick[2]
     f = fact.where((F.col("session_id") == F.lit(session_id)) & (F.col("user_id") == F.lit(user_id)))
@@ -61,16 +61,15 @@ def user_session_playlist(fact: DataFrame, songs: DataFrame, artists: DataFrame,
 def song_listens(fact: DataFrame, songs: DataFrame, users: DataFrame, title: str | None = None) -> DataFrame:
     """Listeners of a title, one row per matched play (a user who played it twice appears twice).
 
-    The fact is checkpointed and joined to songs with hot song ids salted.
+    Without a title, plays are counted per song id before any join, and the
+    most played title is taken.
     """
-    fs = skew_safe_join(materialize(fact), songs.select("song_id", "title"), ["song_id"])
+    named = songs.select("song_id", "title")
     if title is None:
-        # The matched plays feed both the title lookup and the answer: checkpoint them once.
-        fs = materialize(fs)
-        counts = fs.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
-        row = counts.orderBy(F.col("n").desc(), F.col("title").asc()).select("title").first()
-        title = None if row is None else row[0]
-    return (fs.where(F.col("title") == F.lit(title))
+        plays = fact.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
+        counts = plays.join(named, "song_id").groupBy("title").agg(F.sum("n").alias("n"))
+        title = _scalar(counts.orderBy(F.col("n").desc(), F.col("title").asc()).select("title"))
+    return (fact.join(named.where(F.col("title") == F.lit(title)), "song_id")
             .join(users.select("user_id", "first_name", "last_name"), "user_id")
             .select("songplay_id", "user_id", "first_name", "last_name"))
 
@@ -78,15 +77,12 @@ def song_listens(fact: DataFrame, songs: DataFrame, users: DataFrame, title: str
 def star_join(fact: DataFrame, songs: DataFrame, artists: DataFrame, users: DataFrame) -> DataFrame:
     """Readable play rows: fact rows whose song, artist and user all resolve.
 
-    The fact is checkpointed once; each dimension join salts the fact's hot
-    ids (a user, song or artist with a large share of plays).
+    The dimensions are stored first, so that adaptive execution can split a
+    user, song or artist with a large share of plays.
     """
-    f = materialize(fact)
-    j = skew_safe_join(f, users.select("user_id", "first_name", "last_name"), ["user_id"])
-    j = skew_safe_join(j, songs.select("song_id", "title", "duration"), ["song_id"],
-                       hot=hot_keys(f, [F.col("song_id")], 2_000_000))
-    j = skew_safe_join(j, artists.select("artist_id", F.col("name").alias("artist_name")), ["artist_id"],
-                       hot=hot_keys(f, [F.col("artist_id")], 2_000_000))
+    j = (fact.join(materialize(users.select("user_id", "first_name", "last_name")), "user_id")
+         .join(materialize(songs.select("song_id", "title", "duration")), "song_id")
+         .join(materialize(artists.select("artist_id", F.col("name").alias("artist_name"))), "artist_id"))
     return (j
             .select("songplay_id", "start_time", "user_id", "first_name", "last_name", "title",
                     "duration", "artist_name"))
@@ -164,14 +160,12 @@ def _play_rows(log: DataFrame) -> DataFrame:
 
 def match_left(log: DataFrame, catalog: DataFrame, scale: int = 5) -> DataFrame:
     """Every play row joined to every matching catalog record; unmatched plays kept with nulls."""
-    hot = hot_match_keys(log, HOT_KEY_ROWS, scale)
-    return match_plays(_play_rows(log), catalog_keys(catalog, scale), "left", scale, hot=hot).select(*_MATCH_COLUMNS)
+    return match_plays(_play_rows(log), catalog_keys(catalog, scale), "left", scale).select(*_MATCH_COLUMNS)
 
 
 def match_inner(log: DataFrame, catalog: DataFrame, scale: int = 5) -> DataFrame:
     """Every (play row, matching record) pair; unmatched plays dropped."""
-    hot = hot_match_keys(log, HOT_KEY_ROWS, scale)
-    return match_plays(_play_rows(log), catalog_keys(catalog, scale), "inner", scale, hot=hot).select(*_MATCH_COLUMNS)
+    return match_plays(_play_rows(log), catalog_keys(catalog, scale), "inner", scale).select(*_MATCH_COLUMNS)
 
 
 def match_first(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -179,10 +173,11 @@ def match_first(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFra
     cands = (songs.join(artists.select("artist_id", "name"), "artist_id")
              .select(F.col("title").alias("m_title"), F.col("name").alias("m_artist"),
                      F.col("duration").alias("m_duration"), "song_id", "artist_id"))
-    best = (cands.groupBy("m_title", "m_artist", "m_duration")
+    # Stored, so that adaptive execution can split a song with very many plays.
+    best = materialize(cands.groupBy("m_title", "m_artist", "m_duration")
             .agg(F.min(F.struct("song_id", "artist_id")).alias("_b"))
             .select("m_title", "m_artist", "m_duration", "_b.song_id", "_b.artist_id"))
-    return match_plays(_play_rows(log), best, "left", 5, hot=hot_match_keys(log, HOT_KEY_ROWS)).select(*_MATCH_COLUMNS)
+    return match_plays(_play_rows(log), best, "left", 5).select(*_MATCH_COLUMNS)
 
 
 def featured_records(catalog: DataFrame, strict: bool = False) -> DataFrame:

@@ -77,11 +77,18 @@ def _first(df: DataFrame):
     return None if row is None else row[0]
 
 
+def _smallest(rows: DataFrame, **asked: int | None):
+    """The smallest key, compared in the order given, among rows that have the values asked for."""
+    for name, value in asked.items():
+        rows = rows if value is None else rows.where(F.col(name) == F.lit(value))
+    return _first(rows.agg(F.min(F.struct(*asked))))
+
+
 def session_item(session_hist: DataFrame, session_id: int | None = None,
                  item_in_session: int | None = None) -> DataFrame:
-    """What was played at one session item (default: the smallest key present)."""
+    """What was played at one session item (what is not given: the smallest key that fits)."""
     if session_id is None or item_in_session is None:
-        pick = _first(session_hist.agg(F.min(F.struct(*SESSION_KEY))))
+        pick = _smallest(session_hist, session_id=session_id, item_in_session=item_in_session)
         if pick is not None:
             session_id, item_in_session = pick[0], pick[1]
     return (session_hist.where((F.col("session_id") == F.lit(session_id))
@@ -91,9 +98,9 @@ def session_item(session_hist: DataFrame, session_id: int | None = None,
 
 def user_session_items(user_hist: DataFrame, user_id: int | None = None,
                        session_id: int | None = None) -> DataFrame:
-    """A user's items in one session, in item order (default: smallest session, then user)."""
+    """A user's items in one session, in item order (what is not given: smallest session, then user, that fits)."""
     if user_id is None or session_id is None:
-        pick = _first(user_hist.agg(F.min(F.struct("session_id", "user_id"))))
+        pick = _smallest(user_hist, session_id=session_id, user_id=user_id)
         if pick is not None:
             session_id, user_id = pick[0], pick[1]
     return (user_hist.where((F.col("user_id") == F.lit(user_id)) & (F.col("session_id") == F.lit(session_id)))

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +16,10 @@ from tunestack.functions.columns import epoch_to_millis, epoch_to_seconds
 from tunestack.operators.loads import (
     load_insert_missing, load_upsert, write_clustered, write_parquet, write_partitioned, write_tasks,
 )
-from tunestack.operators.matching import catalog_keys, hot_match_keys, match_plays
+from tunestack.operators.matching import catalog_keys, match_plays
 from tunestack.plans import history, quality, star
 from tunestack.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
-from tunestack.session import materialize
+from tunestack.session import materialize, read_stored
 from tunestack.sources.json_events import stage_catalog, stage_date_range, stage_events_typed
 
 
@@ -57,9 +56,8 @@ def empty_star(spark: SparkSession, users: DataFrame | None = None) -> dict[str,
 
 
 def _latest_version(spark: SparkSession, path: str) -> tuple[DataFrame, int] | None:
-    try:
-        versions = spark.read.parquet(path)
-    except AnalysisException:
+    versions = read_stored(spark, path)
+    if versions is None:
         return None
     latest = versions.agg(F.max("v")).first()[0]
     return versions.where(F.col("v") == latest).drop("v"), latest
@@ -69,12 +67,8 @@ def _append_unseen(spark: SparkSession, path: str, new: DataFrame, key: str, dat
     """Append rows whose key the stored table lacks, reading only the new rows' date folders."""
     new = materialize(new)
     dates = [r[0] for r in new.select(date_col).distinct().collect()]
-    try:
-        stored = spark.read.parquet(path).where(F.col(date_col).isin(dates)).select(key)
-        fresh = new.join(stored, key, "left_anti")
-    except AnalysisException:
-        fresh = new
-    fresh = materialize(fresh)
+    stored = read_stored(spark, path)
+    fresh = new if stored is None else materialize(new.join(stored.where(F.col(date_col).isin(dates)).select(key), key, "left_anti"))
     n = fresh.count()
     if n:
         fresh.hint("rebalance", date_col).write.mode("append").partitionBy(date_col).parquet(path)
@@ -109,7 +103,8 @@ def upsert_star_job(spark: SparkSession, star_dir: str, log: DataFrame, catalog:
             version = 0
         else:
             current, version = found
-        fresh = new[name].withColumn(keys[name], F.col(keys[name]).cast(current.schema[keys[name]].dataType))
+        # Stored once: the merge reads the new rows twice.
+        fresh = materialize(new[name]).withColumn(keys[name], F.col(keys[name]).cast(current.schema[keys[name]].dataType))
         merged = load_upsert(current, fresh, [keys[name]])
         write_parquet(merged, f"{paths[name]}/v={version + 1}")
     return paths
@@ -143,7 +138,7 @@ def staged_star_tables(log: DataFrame, catalog: DataFrame) -> dict[str, DataFram
     cut title would no longer equal the title a play carries.
     """
     plays = log.where(F.col("page") == "NextSong")
-    matched = match_plays(plays, catalog_keys(catalog), "inner", hot=hot_match_keys(log, star.HOT_KEY_ROWS))
+    matched = match_plays(plays, catalog_keys(catalog), "inner")
     fact = matched.select(
         F.monotonically_increasing_id().alias("songplay_id"),
         epoch_to_seconds("ts").alias("start_time"),
@@ -176,7 +171,7 @@ def staged_star_job(spark: SparkSession, log: DataFrame, catalog: DataFrame, out
 def lake_fact(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every (play row, matching record) pair with ms start time, year and month."""
     plays = log.where(F.col("page") == "NextSong")
-    m = match_plays(plays, catalog_keys(catalog), "inner", hot=hot_match_keys(log, star.HOT_KEY_ROWS))
+    m = match_plays(plays, catalog_keys(catalog), "inner")
     t = epoch_to_millis("ts")
     return m.select(
         t.alias("start_time"),
@@ -202,10 +197,29 @@ def lake_star_job(spark: SparkSession, log: DataFrame, catalog: DataFrame, out_d
 
 # ---------------------------------------------------------------- date range
 
+def write_range(rows: DataFrame, dates: DataFrame, from_date: str, to_date: str, path: str) -> None:
+    """Replace the load dates from ``from_date`` to ``to_date`` of the table at ``path`` with ``rows``.
+
+    ``dates`` holds the load dates that ``rows`` can have. A stored date of
+    the range that is not among them is overwritten with an empty folder:
+    dynamic overwrite leaves dates without new rows as they were.
+    """
+    spark, before = rows.sparkSession, read_stored(rows.sparkSession, path)
+    stale: set = set()
+    if before is not None:
+        old = before.where(F.col("load_date").between(F.to_date(F.lit(from_date)), F.to_date(F.lit(to_date))))
+        stale = {r[0] for r in old.select("load_date").distinct().collect()} - {r[0] for r in dates.select("load_date").distinct().collect()}
+    write_partitioned(rows, path, ["load_date"], replace="touched")
+    nothing = spark.createDataFrame([], rows.drop("load_date").schema)
+    for date in sorted(stale):
+        write_parquet(nothing, f"{path}/load_date={date}")
+
+
 def stage_range(log: DataFrame, from_date: str, to_date: str, staging_path: str) -> DataFrame:
-    """Stage the log files of a date range, replacing only those load dates."""
-    write_partitioned(stage_date_range(log, from_date, to_date), staging_path, ["load_date"], replace="touched")
-    return log.sparkSession.read.parquet(staging_path)
+    """Stage the log files of a date range, replacing that range's load dates and no others."""
+    rows = stage_date_range(log, from_date, to_date)
+    write_range(rows, rows, from_date, to_date, staging_path)
+    return log.sparkSession.read.schema(rows.schema).parquet(staging_path)
 
 
 def fact_per_file_date(staged: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -217,7 +231,8 @@ def load_fact_range(staged: DataFrame, catalog: DataFrame, from_date: str, to_da
     """Load the fact rows of a date range, replacing only that range's load dates."""
     rng = staged.where((F.col("load_date") >= F.to_date(F.lit(from_date)))
                        & (F.col("load_date") <= F.to_date(F.lit(to_date))))
-    return write_partitioned(fact_per_file_date(rng, catalog), fact_path, ["load_date"], replace="touched")
+    write_range(fact_per_file_date(rng, catalog), rng.where(F.col("page") == "NextSong"), from_date, to_date, fact_path)
+    return fact_path
 
 
 def load_dimensions(staged: DataFrame, catalog: DataFrame, paths: Mapping[str, str]) -> None:
@@ -231,7 +246,9 @@ def load_dimensions(staged: DataFrame, catalog: DataFrame, paths: Mapping[str, s
 
 def quality_gate(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Every table must have rows; fail once with a report of all failing tables."""
-    tables = {name: spark.read.parquet(p) for name, p in paths.items()}
+    # Declared schemas: a table without any file counts as empty instead of failing the read.
+    schemas = {"songplays": SONGPLAYS, "users": USERS, "songs": SONGS, "artists": ARTISTS, "time": TIME}
+    tables = {name: (spark.read.schema(schemas[name]) if name in schemas else spark.read).parquet(p) for name, p in paths.items()}
     return quality.enforce(quality.check_not_empty(tables))
 
 

@@ -12,7 +12,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunestack.operators.skew import skew_safe_join
 
 # The key column of each star table.
 STAR_KEYS = {"songplays": "songplay_id", "users": "user_id", "songs": "song_id",
@@ -130,10 +129,9 @@ def check_constraints(star: Mapping[str, DataFrame]) -> DataFrame:
     sp, users, songs, artists, time = (star[t] for t in ("songplays", "users", "songs", "artists", "time"))
 
     def orphans(df: DataFrame, col: str, parent: DataFrame, pcol: str) -> DataFrame:
-        # Hot referencing ids (one song with many plays) are salted across tasks.
-        refs = df.select(F.col(col).alias("_k")).where(F.col("_k").isNotNull())
-        return skew_safe_join(refs, parent.select(F.col(pcol).alias("_k")), ["_k"], "left_anti").agg(
-            F.count(F.lit(1)))
+        # Counted per id before the join, so an id with many rows is one row there.
+        refs = df.select(F.col(col).alias("_k")).where(F.col("_k").isNotNull()).groupBy("_k").agg(F.count(F.lit(1)).alias("n"))
+        return refs.join(parent.select(F.col(pcol).alias("_k")), "_k", "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)))
 
     pk = sp.agg(F.count(F.lit(1)) - F.count_distinct("songplay_id"))
     parts = [

@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from tunestack.functions.columns import (
     PLAY_PAGE, epoch_date, file_date, null_last, parse_user_id,
 )
-from tunestack.operators.matching import best_catalog_match, match_plays
+from tunestack.operators.matching import stored_catalog_match, match_plays
 from tunestack.operators.ordered import gap_sessions, with_previous
-from tunestack.operators.skew import hot_keys, skew_safe_join
 from tunestack.plans.events import PLAY_KEY_RAW, distinct_plays
-from tunestack.plans.star import HOT_KEY_ROWS
 from tunestack.session import materialize
 
 
@@ -87,13 +85,10 @@ def cancellations(log: DataFrame) -> DataFrame:
             .where(F.col("user_id").isNotNull())
             .groupBy("user_id").agg(F.min(F.struct("ts", F.col("level").isNull(), "level")).alias("_c"))
             .select("user_id", F.col("_c.ts").alias("cancelled_at"), F.col("_c.level").alias("level")))
-    p = log.where(F.col("page") == PLAY_PAGE).select(*PLAY_KEY_RAW).distinct()
-    p = p.select(parse_user_id("userId").alias("user_id"), "ts").where(F.col("user_id").isNotNull())
-    # A user with a large share of plays is salted; hot users come from a sampled scan of the log.
-    hot = hot_keys(log.where(F.col("page") == PLAY_PAGE), [parse_user_id("userId")], HOT_KEY_ROWS)
-    before = (skew_safe_join(p, conf.select("user_id", "cancelled_at"), ["user_id"], hot=hot)
-              .where(F.col("ts") < F.col("cancelled_at"))
-              .groupBy("user_id").agg(F.count(F.lit(1)).alias("plays_before")))
+    # Few users cancel: only their plays are kept before repeats are removed.
+    plays = log.where(F.col("page") == PLAY_PAGE).select(*PLAY_KEY_RAW, parse_user_id("userId").alias("user_id"))
+    before = (plays.join(materialize(conf.select("user_id", "cancelled_at")), "user_id").where(F.col("ts") < F.col("cancelled_at"))
+              .select(*PLAY_KEY_RAW, "user_id").distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("plays_before")))
     return (conf.join(before, "user_id", "left")
             .select("user_id", "cancelled_at",
                     F.coalesce("plays_before", F.lit(0).cast("long")).alias("plays_before"), "level"))
@@ -143,7 +138,7 @@ def match_rate_by_file(log: DataFrame, catalog: DataFrame) -> DataFrame:
          .agg(F.min(F.struct(*[x for c in ("song", "artist", "length") for x in null_last(c)])).alias("_p"))
          .select("log_file", "_p.song", "_p.artist", "_p.length"))
     # A match exists for a play when any record shares its key; one row per key suffices.
-    keys = best_catalog_match(catalog).select("m_title", "m_artist", "m_duration",
+    keys = stored_catalog_match(catalog).select("m_title", "m_artist", "m_duration",
                                               F.lit(True).alias("_hit"))
     m = match_plays(p, keys, "left", carry=("_hit",))
     return (m.groupBy("log_file").agg(F.count(F.lit(1)).alias("plays"),

@@ -17,7 +17,7 @@ from tunestack.functions.columns import (
 )
 from tunestack.operators.dedup import first_per_key, last_per_key
 from tunestack.operators.filters import featured_name_kept
-from tunestack.operators.matching import best_catalog_match, hot_match_keys, match_plays
+from tunestack.operators.matching import match_plays, stored_catalog_match
 from tunestack.plans.events import normalized_events
 
 SONGPLAY_COLUMNS = ("songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
@@ -39,21 +39,10 @@ def deduplicated_plays(log: DataFrame, extra_keys=()) -> DataFrame:
     return first_per_key(ev, [*PLAY_KEY, *extra_keys], order, _PLAY_PAYLOAD)
 
 
-# A match key with an estimated two million plays or more is split over salts.
-HOT_KEY_ROWS = 2_000_000
-
-
-def fact_songplays(log: DataFrame, catalog: DataFrame, scale: int = 5, extra_keys=(),
-                   hot_key_rows: int | None = HOT_KEY_ROWS, sample_fraction: float = 0.01) -> DataFrame:
-    """One row per distinct play, matched to at most one catalog record.
-
-    Match keys estimated (from a sample of the log) to hold ``hot_key_rows``
-    plays or more are salted so their plays spread over several tasks;
-    ``None`` leaves skew to adaptive execution alone.
-    """
+def fact_songplays(log: DataFrame, catalog: DataFrame, scale: int = 5, extra_keys=()) -> DataFrame:
+    """One row per distinct play, matched to at most one catalog record."""
     p = deduplicated_plays(log, extra_keys)
-    hot = None if hot_key_rows is None else hot_match_keys(log, hot_key_rows, scale, sample_fraction)
-    matched = match_plays(p, best_catalog_match(catalog, scale), how="left", scale=scale, hot=hot)
+    matched = match_plays(p, stored_catalog_match(catalog, scale), how="left", scale=scale)
     return matched.select(
         play_key_hash(*PLAY_KEY).alias("songplay_id"),
         epoch_to_millis("ts").alias("start_time"),

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every tunestack job relies on: UTC calendar parts, adaptive
 # execution for runtime-checked broadcasts and skewed-partition splitting.
@@ -62,6 +63,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_tunestack_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
@@ -83,3 +86,13 @@ def materialize(df):
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet. Any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

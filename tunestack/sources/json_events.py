@@ -22,26 +22,32 @@ _SNAKE = {"firstName": "first_name", "itemInSession": "item_in_session", "lastNa
           "sessionId": "session_id", "userAgent": "user_agent", "userId": "user_id"}
 
 
-def _int_from_text(c: Column) -> Column:
-    t = F.trim(c)
-    return F.when(t != "", t.try_cast(DecimalType(38, 10))).try_cast(IntegerType())
+def _whole_number(text: Column, dtype) -> Column:
+    """Number text with a whole value (``12``, `` 12``, ``12.0``) as ``dtype``; anything else is null."""
+    number = F.trim(text).try_cast(DecimalType(38, 10))
+    return F.when(number == F.floor(number), number.try_cast(dtype))
 
 
 def _typed_field(name: str, text: Column, dtype) -> Column:
     if name in ("userId", "sessionId", "userid", "sessionid"):
-        return _int_from_text(text)
+        return _whole_number(text, IntegerType())
     if name.lower() == "length":
         return text.try_cast(DURATION_TYPE)
     if name.lower() == "registration":
         return text.try_cast(WHOLE_TYPE)
     if isinstance(dtype, (IntegerType, LongType)):
-        return F.trim(text).try_cast(DecimalType(38, 10)).try_cast(dtype)
+        return _whole_number(text, dtype)
     return text
 
 
-def is_json_object(line: Column) -> Column:
-    """True when the text is one complete JSON object."""
-    return F.from_json(line, _ANY_OBJECT).isNotNull() & F.trim(line).startswith("{")
+def json_object(line: Column) -> Column:
+    """The fields of a line that is exactly one JSON object, as text by name; null for any other line.
+
+    The line is parsed as the content of an array, so text behind the object
+    or a second object shows.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<{_ANY_OBJECT}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 
 def stage_log_lines(lines: DataFrame, line: str = "line") -> tuple[DataFrame, DataFrame]:
@@ -52,9 +58,7 @@ def stage_log_lines(lines: DataFrame, line: str = "line") -> tuple[DataFrame, Da
     ignored, missing ones null). ``userId`` and ``sessionId`` may be JSON
     numbers or text.
     """
-    parsed = lines.withColumn("_m", F.from_json(F.col(line), _ANY_OBJECT))
-    ok = F.coalesce(F.col("_m").isNotNull() & F.trim(F.col(line)).startswith("{"), F.lit(False))
-    parsed = parsed.withColumn("_ok", ok)
+    parsed = lines.withColumn("_m", json_object(F.col(line))).withColumn("_ok", F.col("_m").isNotNull())
     typed = [_typed_field(f.name, F.col("_m")[f.name], f.dataType).alias(_SNAKE.get(f.name, f.name))
              for f in RAW_EVENT.fields]
     good = parsed.where(F.col("_ok")).select("log_file", "line_no", *typed)
@@ -70,9 +74,7 @@ def stage_json_auto(lines: DataFrame, line: str = "line", width: int = 256) -> t
     Returns the staging rows and a one-row count of skipped lines. Text is
     cut to ``width`` UTF-8 bytes at a character boundary.
     """
-    ok = F.coalesce(is_json_object(F.col(line)), F.lit(False))
-    parsed = lines.withColumn("_ok", ok).where(F.col("_ok")).withColumn(
-        "_kv", F.map_entries(F.from_json(F.col(line), _ANY_OBJECT)))
+    parsed = lines.select(F.map_entries(json_object(F.col(line))).alias("_kv")).where(F.col("_kv").isNotNull())
 
     def field(name: str) -> Column:
         hits = F.filter(F.col("_kv"), lambda e: F.lower(e["key"]) == name)
@@ -86,7 +88,7 @@ def stage_json_auto(lines: DataFrame, line: str = "line", width: int = 256) -> t
         else:
             cols.append(_typed_field(f.name, text, f.dataType).cast(f.dataType).alias(f.name))
     staged = parsed.select(*cols)
-    skipped = lines.agg(F.count_if(~ok).alias("skipped_lines"))
+    skipped = lines.agg(F.count_if(json_object(F.col(line)).isNull()).alias("skipped_lines"))
     return staged, skipped
 
 

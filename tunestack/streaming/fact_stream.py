@@ -17,7 +17,6 @@ without loss, and a rerun without new files adds nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +25,7 @@ from pyspark.sql.types import StructType
 from tunestack.functions.columns import epoch_to_millis, play_key_hash
 from tunestack.operators.matching import best_catalog_match, match_plays
 from tunestack.plans.star import PLAY_KEY, SONGPLAY_COLUMNS, deduplicated_plays
-from tunestack.session import materialize
+from tunestack.session import materialize, read_stored
 
 
 def fact_rows(plays: DataFrame, best: DataFrame, scale: int = 5) -> DataFrame:
@@ -38,9 +37,8 @@ def fact_rows(plays: DataFrame, best: DataFrame, scale: int = 5) -> DataFrame:
 
 
 def _existing_ids(spark: SparkSession, out_path: str, dates: list, batch_id: int) -> DataFrame | None:
-    try:
-        fact = spark.read.parquet(out_path)
-    except AnalysisException:
+    fact = read_stored(spark, out_path)
+    if fact is None:
         return None
     return fact.where(F.col("play_date").isin(dates) & (F.col("batch_id") < batch_id)).select("songplay_id")
 

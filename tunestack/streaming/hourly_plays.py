@@ -10,7 +10,6 @@ users per hour. A replayed batch rewrites exactly its own folders.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +18,7 @@ from pyspark.sql.types import StructType
 from tunestack.functions.columns import PLAY_PAGE, epoch_hour_start
 from tunestack.plans.events import PLAY_KEY_RAW
 from tunestack.streaming.deltas import DeltaTable
+from tunestack.session import read_stored
 
 
 def plays_table(out_dir: str, snapshot_every: int = 50) -> DeltaTable:
@@ -31,9 +31,8 @@ def listeners_table(out_dir: str, snapshot_every: int = 50) -> DeltaTable:
 
 
 def _seen_keys(spark: SparkSession, keys_path: str, days: list, batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(keys_path)
-    except AnalysisException:
+    stored = read_stored(spark, keys_path)
+    if stored is None:
         return None
     return stored.where(F.col("day_id").isin(days) & (F.col("batch_id") < batch_id)).select(*PLAY_KEY_RAW)
 
