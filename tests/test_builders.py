@@ -188,3 +188,15 @@ def test_each_parameter_counts_on_its_own(spark):
     played = lambda **asked: [r.songplay_id for r in analytics.user_session_playlist(
         fact, songs, artists, rows.select("user_id", "first_name", "last_name").distinct(), **asked).collect()]
     assert (played(), played(session_id=2), played(user_id=12)) == (["a1-5"], ["a2-3"], ["a2-4"])
+
+
+def test_peak_of_plays_around_midnight(spark):
+    """Plays made up to touch: one ends as the next starts, two run past midnight, one never runs."""
+    from tunestack.plans.reports import peak_concurrent_plays
+
+    day = 86_400_000
+    plays = [(day - 20_000, 10.0), (day - 10_000, 5.0), (day - 4_000, 30.0), (day - 3_000, 4.5), (day + 50_000, 1.0), (3 * day, 0.0), (3 * day, None)]
+    log = spark.createDataFrame([("1", 1, i, ts, length, "NextSong") for i, (ts, length) in enumerate(plays)],
+                                "userId string, sessionId int, itemInSession int, ts long, length double, page string")
+    found = peak_concurrent_plays(log).selectExpr("string(play_date)", "peak_plays", "unix_millis(peak_at)").collect()
+    assert sorted(map(tuple, found)) == [("1970-01-01", 2, day - 3_000), ("1970-01-02", 2, day)]

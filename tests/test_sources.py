@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tunestack.plans import quality
@@ -63,8 +64,9 @@ def test_date_slice_paths_do_not_pad_months(spark):
 def test_json_paths_and_case_insensitive_keys(spark):
     lines = spark.createDataFrame([('{"UserId": " 12 ", "ts": 5, "Extra": 1}',), ("",), ('{"userid": 7',)],
                                   "line string")
-    staged = json_events.stage_json_paths(lines, {"user": "$.UserId", "ts": "$.ts"}, {"ts": "bigint"})
-    assert staged.first().user == " 12 " and staged.first().ts == 5
+    staged, skipped = json_events.stage_json_paths(lines, [*json_events.EVENT_PATHS[:-1], "$.UserId"])
+    assert [(r.user_id, r.ts) for r in staged.collect()] == [(12, 5)] and skipped.first().skipped_lines == 2
+    assert json_events.stage_json_paths(lines)[0].first().user_id is None  # names are case-sensitive
     auto, skipped = json_events.stage_json_auto(lines.withColumn("log_file", F.lit("f")))
     assert [r.userid for r in auto.collect()] == [12]
     assert skipped.first().skipped_lines == 2
@@ -101,3 +103,11 @@ def test_only_single_json_objects_are_staged(spark):
     assert sorted(r.line_no for r in quarantine.collect()) == list(range(len(good), len(good + bad)))
     staged, skipped = stage_json_auto(lines)
     assert sorted(str(r.userid) for r in staged.collect()) == ["12", "12", "None"] and skipped.first()[0] == len(bad)
+
+
+def test_json_paths_lead_into_nested_values(spark):
+    lines = spark.createDataFrame([('{"a": {"b": ["x", "y"]}, "length": "1.234565", "userId": null}',)], "line string")
+    row = json_events.stage_json_paths(lines, ["$.a.b[1]", *json_events.EVENT_PATHS[1:]])[0].first()
+    assert (row.artist, str(row.length), row.user_id, row.song) == ("y", "1.23457", None, None)
+    with pytest.raises(ValueError, match="18 paths"):
+        json_events.stage_json_paths(lines, ["$.a"])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestack.functions.columns import (
-    PLAY_PAGE, epoch_date, file_date, null_last, parse_user_id,
+    PLAY_PAGE, epoch_date, file_date, null_last, parse_user_id, round_half_up, weekday_name,
 )
 from tunestack.operators.matching import stored_catalog_match, match_plays
 from tunestack.operators.ordered import gap_sessions, with_previous
@@ -248,3 +248,61 @@ def session_length_distribution(log: DataFrame, gap_minutes: int = 30, accuracy:
         F.percentile_approx(F.col("plays").cast("double"), q, accuracy).alias("_p"))
         .select("level", "sessions", F.col("_m")[0].alias("minutes_p50"), F.col("_m")[1].alias("minutes_p90"),
                 F.col("_p")[0].alias("plays_p50"), F.col("_p")[1].alias("plays_p90")))
+
+
+CUBE_DIMENSIONS = ("month", "weekday", "level", "gender")
+
+
+def listening_cube(log: DataFrame, users: DataFrame) -> DataFrame:
+    """Distinct plays and listeners for every subset of month, weekday, level and gender.
+
+    ``dims`` names the subset; columns outside it are null. Plays are counted
+    per listener, month, weekday and level first, so the sixteen subsets
+    multiply those counts and not the plays.
+    """
+    day = epoch_date("ts")
+    plays = distinct_plays(log, payload=("level",)).select(
+        F.date_format(day, "yyyy-MM").alias("month"), weekday_name(day).alias("weekday"), "level",
+        _trimmed_user().alias("listener"), parse_user_id("userId").alias("user_id"))
+    counts = plays.groupBy(*plays.columns).agg(F.count(F.lit(1)).alias("n"))
+    known = counts.join(users.select("user_id", "gender"), "user_id", "left")
+    dims = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in CUBE_DIMENSIONS])
+    return known.cube(*CUBE_DIMENSIONS).agg(
+        dims.alias("dims"), F.sum("n").alias("plays"), F.count_distinct("listener").alias("listeners"),
+    ).select("dims", *CUBE_DIMENSIONS, "plays", "listeners")
+
+
+#: Song lengths have five decimal places, so moments are counted in hundred-thousandths of a second.
+SECOND = 100_000
+DAY = 86_400 * SECOND
+
+
+def peak_concurrent_plays(log: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Per UTC date on which a song plays: the most at one moment, and the earliest such moment.
+
+    A play adds one when it starts and takes one away when it ends; the
+    running total of these steps is the number playing. Totals run within
+    short time buckets and start from the sum of the buckets before, so no
+    task sorts a whole day. A midnight that a play crosses is a moment too.
+    """
+    runs = (log.where(F.col("page") == PLAY_PAGE).groupBy(*PLAY_KEY_RAW).agg(F.max(round_half_up("length")).alias("length"))
+            .where(F.col("length") > 0)
+            .select((F.col("ts") * (SECOND // 1000)).alias("start"), (F.col("length") * SECOND).cast("long").alias("lasts"))
+            .select("start", (F.col("start") + F.col("lasts")).alias("stop")))
+    first, last = F.floor(F.col("start") / DAY), F.floor((F.col("stop") - 1) / DAY)
+
+    def step(at, change: int):
+        return F.struct(at.cast("long").alias("at"), F.lit(change).alias("change"))
+
+    midnights = F.when(last > first, F.transform(F.sequence(first + 1, F.greatest(last, first + 1)), lambda d: step(d * DAY, 0)))
+    ends = F.array(step(F.col("start"), 1), step(F.col("stop"), -1))
+    steps = (runs.select(F.inline(F.concat(ends, F.coalesce(midnights, F.array().cast("array<struct<at:bigint,change:int>>")))))
+             .groupBy("at").agg(F.sum("change").alias("change"))
+             .withColumn("bucket", F.floor(F.col("at") / (bucket_seconds * SECOND))))
+    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row a bucket
+    before = steps.groupBy("bucket").agg(F.sum("change").alias("sum")).select("bucket", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("before"))
+    playing = steps.join(before, "bucket").select(
+        "at", (F.col("before") + F.sum("change").over(Window.partitionBy("bucket").orderBy("at"))).alias("n"))
+    peaks = playing.where(F.col("n") > 0).groupBy(F.floor(F.col("at") / DAY).alias("day")).agg(F.max(F.struct("n", -F.col("at"))).alias("peak"))
+    return peaks.select(F.date_from_unix_date(F.col("day").cast("int")).alias("play_date"), F.col("peak.n").alias("peak_plays"),
+                        F.timestamp_micros(-F.col("peak.col2") * (1_000_000 // SECOND)).alias("peak_at"))

@@ -51,6 +51,12 @@ def fact_songplays(log: DataFrame, catalog: DataFrame, scale: int = 5, extra_key
     )
 
 
+def play_ids(log: DataFrame) -> DataFrame:
+    """songplay_id and start_time of each fact row. The catalog does not change which rows there are, so it is not read."""
+    keys = normalized_events(log).where(F.col("page") == "NextSong").select(*PLAY_KEY).distinct()
+    return keys.select(play_key_hash(*PLAY_KEY).alias("songplay_id"), epoch_to_millis("ts").alias("start_time"))
+
+
 def dim_users(log: DataFrame, plays_only: bool = False) -> DataFrame:
     """Each user's name, gender and level from their newest event (all pages by default)."""
     ev = normalized_events(log).where(F.col("user_id").isNotNull())

@@ -8,6 +8,8 @@ have documented defaults; pass others to ask a different question.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +95,7 @@ def preview_table(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 def sequence_key(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
     """Dense play numbers in time order."""
-    return analytics.sequence_key(fact_songplays(spark, folder), start)
+    return analytics.sequence_key(star.play_ids(tables.listen_log(spark, folder)), start)
 
 
 def approx_listeners_per_artist(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,6 +332,16 @@ def stage_json_auto(spark: SparkSession, folder: str, out_dir: str | None = None
     return spark.read.parquet(f"{out}/staging_events")
 
 
+def stage_json_paths(spark: SparkSession, folder: str, paths: Sequence[str] = json_events.EVENT_PATHS,
+                     out_dir: str | None = None) -> DataFrame:
+    """Bulk-load JSON lines through one JSON path per column; write staging and the skip count."""
+    out = out_dir or new_run_dir(spark, "stage_json_paths")
+    staged, skipped = json_events.stage_json_paths(tables.log_lines(spark, folder), paths)
+    loads.write_parquet(staged, f"{out}/staging_events")
+    loads.write_parquet(skipped, f"{out}/skipped")
+    return spark.read.parquet(f"{out}/staging_events")
+
+
 def stage_catalog(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Typed catalog staging with text cut to 256 UTF-8 bytes; written, then read back."""
     out = out_dir or new_run_dir(spark, "staging_songs")
@@ -451,3 +463,13 @@ def artist_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
 def session_length_distribution(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
     """Derived-session counts and length/plays quantiles per level."""
     return reports.session_length_distribution(tables.listen_log(spark, folder), gap_minutes)
+
+
+def listening_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and listeners by month, weekday, level and gender, with every subtotal."""
+    return reports.listening_cube(tables.listen_log(spark, folder), dim_users(spark, folder))
+
+
+def peak_concurrent_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """The most songs playing at one moment of each day, and when."""
+    return reports.peak_concurrent_plays(tables.listen_log(spark, folder))

@@ -8,6 +8,9 @@ that is not one JSON object is quarantined with its file and line number.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
@@ -20,6 +23,9 @@ from tunestack.schemas import RAW_EVENT, RAW_SONG, STAGING_EVENTS
 _ANY_OBJECT = "map<string,string>"
 _SNAKE = {"firstName": "first_name", "itemInSession": "item_in_session", "lastName": "last_name",
           "sessionId": "session_id", "userAgent": "user_agent", "userId": "user_id"}
+#: Where an event line has the value of each staging column, in column order.
+EVENT_PATHS = ("$.artist", "$.auth", "$.firstName", "$.gender", "$.itemInSession", "$.lastName", "$.length", "$.level", "$.location",
+               "$.method", "$.page", "$.registration", "$.sessionId", "$.song", "$.status", "$.ts", "$.userAgent", "$.userId")
 
 
 def _whole_number(text: Column, dtype) -> Column:
@@ -92,19 +98,32 @@ def stage_json_auto(lines: DataFrame, line: str = "line", width: int = 256) -> t
     return staged, skipped
 
 
-def stage_json_paths(lines: DataFrame, paths: dict[str, str], types: dict[str, object] | None = None,
-                     line: str = "line") -> DataFrame:
-    """Stage JSON lines through a list of JSON paths, one per output column (``{"user_id": "$.userId"}``).
+def stage_json_paths(lines: DataFrame, paths: Sequence[str] = EVENT_PATHS, line: str = "line",
+                     width: int = 256) -> tuple[DataFrame, DataFrame]:
+    """Bulk-load JSON lines into the staging columns through one JSON path per column.
 
-    Each value is extracted as text with ``get_json_object`` and cast to the
-    column's type when one is given; a missing path gives null.
+    Paths are case-sensitive and may lead into nested values (``$.a.b[0]``);
+    one that finds nothing gives null. Returns the staging rows and a one-row
+    count of skipped lines. Text is cut to ``width`` UTF-8 bytes at a
+    character boundary.
     """
-    types = types or {}
+    names = [_SNAKE.get(path[2:], path[2:]) for path in EVENT_PATHS]
+    if len(paths) != len(names):
+        raise ValueError(f"{len(names)} paths are needed, one for each of {', '.join(names)}; {len(paths)} were given")
+    parsed = lines.select(F.col(line).alias("_line"), json_object(F.col(line)).alias("_fields")).where(F.col("_fields").isNotNull())
+
+    def found(path: str) -> Column:
+        # Plain names come from the one parse of the line; only deeper paths read it again.
+        top = re.fullmatch(r"\$\.(\w+)", path)
+        return F.col("_fields")[top[1]] if top else F.get_json_object("_line", path)
+
     cols = []
-    for name, path in paths.items():
-        text = F.get_json_object(F.col(line), path)
-        cols.append((text.try_cast(types[name]) if name in types else text).alias(name))
-    return lines.select(*cols)
+    for name, path, field in zip(names, paths, STAGING_EVENTS.fields):
+        text = found(path)
+        typed = truncate_utf8(text, width) if isinstance(field.dataType, StringType) else _typed_field(name, text, field.dataType)
+        cols.append(typed.alias(name))
+    skipped = lines.agg(F.count_if(json_object(F.col(line)).isNull()).alias("skipped_lines"))
+    return parsed.select(*cols), skipped
 
 
 def stage_catalog(catalog: DataFrame, width: int = 256) -> DataFrame:
