@@ -94,6 +94,16 @@ def test_lake_job_writes_partitioned_tables(spark):
     assert sorted(p for p in os.listdir(paths["songplays"]) if p.startswith("year=")) == ["year=2025", "year=2026"]
 
 
+def test_lake_job_writes_what_the_builders_give(spark):
+    log, catalog = tables.listen_log(spark, data_dir("sf0.001")), tables.song_catalog(spark, data_dir("sf0.001"))
+    paths = jobs.lake_star_job(spark, log, catalog, fresh())
+    want = {"songs": star.dim_songs(catalog), "artists": star.dim_artists(catalog),
+            "users": star.dim_users(log, plays_only=True), "time": star.dim_time(log)}
+    for name, table in want.items():
+        got = spark.read.parquet(paths[name]).select(*[F.col(c).cast(kind) for c, kind in table.dtypes])
+        assert got.count() > 0 and got.exceptAll(table).count() == 0 and table.exceptAll(got).count() == 0, name
+
+
 def test_write_partitioned_replaces_earlier_output(spark):
     out = fresh()
     stale = spark.createDataFrame([(1999, 1, "stale")], "year int, month int, v string")

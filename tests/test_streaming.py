@@ -1,11 +1,13 @@
 """Streams fed by small test-built files equal the batch builders after a stop and restart."""
 
 import tempfile
+from pathlib import Path
 
 import pytest
 
 from tests.rows import catalog_df, csv_df, csv_row, event, log_df, song
 from tunestack.plans import history, star
+from tunestack.schemas import RAW_EVENT
 from tunestack.streaming import fact_stream, history_stream, hourly_plays, user_levels
 
 
@@ -56,6 +58,19 @@ def test_fact_stream_equals_batch_and_rerun_adds_nothing(spark):
     assert same(fact_stream.read_fact(spark, f"{run}/fact"), star.fact_songplays(whole, cat))
 
 
+def test_fact_stream_reads_json_log_files(spark):
+    parts = sample_log(spark)
+    cat = catalog_df(spark, [song("S1", "T", "AR1", "A", 200.0)])
+    run = tempfile.mkdtemp(prefix="tunestack-stream-")
+    for i, p in enumerate(parts):
+        p.drop("log_file").coalesce(1).write.json(f"{run}/in/2025/{i}")
+        Path(f"{run}/in/2025/{i}/cut-off.json").write_text('{"page": "NextSong", "ts": 17')  # made up: a write that broke off
+        fact_stream.start_fact_stream(spark, f"{run}/in", RAW_EVENT, cat, f"{run}/fact", f"{run}/ckpt",
+                                      file_format="json").awaitTermination()
+    whole = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    assert same(fact_stream.read_fact(spark, f"{run}/fact"), star.fact_songplays(whole, cat))
+
+
 def test_hourly_stream_counts_late_rows_in_their_hour(spark):
     parts = sample_log(spark)
     run = tempfile.mkdtemp(prefix="tunestack-stream-")

@@ -61,10 +61,21 @@ def fact_batch_writer(best: DataFrame, out_path: str, scale: int = 5):
 
 def start_fact_stream(spark: SparkSession, source_dir: str, schema: StructType, catalog: DataFrame,
                       out_path: str, checkpoint_dir: str, max_files_per_trigger: int = 8, scale: int = 5,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, file_format: str = "parquet") -> StreamingQuery:
+    """Consume event files arriving in ``source_dir``, oldest first.
+
+    With ``file_format="json"`` these are the log files themselves, in folders
+    of any depth; pass :data:`tunestack.schemas.RAW_EVENT` as ``schema``. Lines
+    that cannot be read are no plays and add nothing.
+    """
     best = materialize(best_catalog_match(catalog, scale))
-    events = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("latestFirst", False).parquet(source_dir))
+    reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+              .option("latestFirst", False).format(file_format))
+    if file_format == "json":
+        reader = reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
+    events = reader.load(source_dir)
+    if "log_file" not in schema.names:
+        events = events.withColumn("log_file", F.col("_metadata.file_path"))
     writer = (events.writeStream.foreachBatch(fact_batch_writer(best, out_path, scale))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
