@@ -7,9 +7,10 @@ plain functions, so each runs alone as well as inside its job.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestack.functions.columns import epoch_to_millis, epoch_to_seconds
@@ -244,25 +245,48 @@ def load_dimensions(staged: DataFrame, catalog: DataFrame, paths: Mapping[str, s
     write_parquet(star.dim_time(log), paths["time"])
 
 
+def stored_star(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """The tables of a load, but for staging. The star's schemas are declared, so a table without any file counts as empty."""
+    schemas = {"songplays": SONGPLAYS, "users": USERS, "songs": SONGS, "artists": ARTISTS, "time": TIME}
+    return {name: (spark.read.schema(schemas[name]) if name in schemas else spark.read).parquet(path)
+            for name, path in paths.items() if name != "staging_events"}
+
+
 def quality_gate(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Every table must have rows; fail once with a report of all failing tables."""
-    # Declared schemas: a table without any file counts as empty instead of failing the read.
-    schemas = {"songplays": SONGPLAYS, "users": USERS, "songs": SONGS, "artists": ARTISTS, "time": TIME}
-    tables = {name: (spark.read.schema(schemas[name]) if name in schemas else spark.read).parquet(p) for name, p in paths.items()}
-    return quality.enforce(quality.check_not_empty(tables))
+    return quality.enforce(quality.check_not_empty(stored_star(spark, paths)))
 
 
-def date_range_load_job(spark: SparkSession, log: DataFrame, catalog: DataFrame, out_dir: str,
-                        from_date: str = "2025-12-30", to_date: str = "2026-01-02") -> dict[str, str]:
-    """Stage, load the fact, reload dimensions, then gate on quality. Reruns are safe."""
+def load_range(spark: SparkSession, log: DataFrame, catalog: DataFrame, out_dir: str, from_date: str, to_date: str) -> dict[str, str]:
+    """Stage a date range, load its fact rows and reload the dimensions. Reruns are safe."""
     paths = _paths(out_dir, "staging_events", "songplays", "users", "songs", "artists", "time")
     staged = stage_range(log, from_date, to_date, paths["staging_events"])
     load_fact_range(staged, catalog, from_date, to_date, paths["songplays"])
     load_dimensions(staged, catalog, paths)
-    quality_gate(spark, {k: v for k, v in paths.items() if k != "staging_events"})
     return paths
 
 
+def date_range_load_job(spark: SparkSession, log: DataFrame, catalog: DataFrame, out_dir: str,
+                        from_date: str = "2025-12-30", to_date: str = "2026-01-02") -> dict[str, str]:
+    """Load a date range, then fail if any star table is empty."""
+    paths = load_range(spark, log, catalog, out_dir, from_date, to_date)
+    quality_gate(spark, paths)
+    return paths
+
+
+def custom_checks_job(spark: SparkSession, log: DataFrame, catalog: DataFrame, out_dir: str,
+                      from_date: str = "2025-12-30", to_date: str = "2026-01-02",
+                      checks: Mapping[str, tuple[str, Callable[[Column], Column]]] = quality.LOAD_CHECKS) -> DataFrame:
+    """Load a date range and run every named check on every star table, whatever failed before.
+
+    Returns table_name, check_name, observed and passed. Pass the result to
+    :func:`quality.enforce` to fail the load once, naming all failed checks.
+    """
+    star_tables = stored_star(spark, load_range(spark, log, catalog, out_dir, from_date, to_date))
+    reports = [quality.check_custom_sql(star_tables, name, sql, condition) for name, (sql, condition) in checks.items()]
+    return materialize(reduce(DataFrame.unionByName, reports))
+
+
 # ---------------------------------------------------------------- history tables
 
 def history_tables_job(spark: SparkSession, rows: DataFrame, out_dir: str) -> dict[str, str]:

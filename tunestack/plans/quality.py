@@ -22,6 +22,13 @@ STAR_NOT_NULL = [("songplays", "songplay_id"), ("songplays", "start_time"), ("so
                  ("time", "start_time")]
 
 
+# Named checks of a load: a query giving one number for a table, and the condition on it.
+LOAD_CHECKS: dict[str, tuple[str, Callable[[Column], Column]]] = {
+    "rows": ("SELECT count(*) FROM {table}", lambda n: n > 22),
+    "null_keys": ("SELECT count_if({key} IS NULL) FROM {table}", lambda n: n == 0),
+}
+
+
 class DataQualityError(Exception):
     """Raised once after all checks ran, listing every failed check."""
 
@@ -72,8 +79,10 @@ def check_custom(tables: Mapping[str, DataFrame], check_name: str,
 
 
 def check_custom_sql(tables: Mapping[str, DataFrame], check_name: str, sql: str,
-                     condition: Callable[[Column], Column]) -> DataFrame:
-    """Run a one-value SQL check against each table; ``{table}`` in ``sql`` names the table.
+                     condition: Callable[[Column], Column], keys: Mapping[str, str] = STAR_KEYS) -> DataFrame:
+    """Run a one-value SQL check against each table; ``{table}`` in ``sql`` names the table, ``{key}`` its key column.
+
+    A null value fails the check.
 
     Example: ``"SELECT count_if(user_id IS NULL) FROM {table}"`` with
     ``lambda n: n == 0``. Each table is exposed as a temporary view.
@@ -82,10 +91,10 @@ def check_custom_sql(tables: Mapping[str, DataFrame], check_name: str, sql: str,
     for name, df in tables.items():
         view = f"_tunestack_check_{name}"
         df.createOrReplaceTempView(view)
-        value = df.sparkSession.sql(sql.format(table=view))
+        value = df.sparkSession.sql(sql.format(table=view, key=keys.get(name, "")))
         parts.append(value.select(F.lit(name).alias("table_name"), F.lit(check_name).alias("check_name"),
                                   F.col(value.columns[0]).cast("long").alias("observed"))
-                     .withColumn("passed", condition(F.col("observed"))))
+                     .withColumn("passed", F.coalesce(condition(F.col("observed")), F.lit(False))))
     return _union(parts)
 
 

@@ -306,3 +306,23 @@ def peak_concurrent_plays(log: DataFrame, bucket_seconds: int = 60) -> DataFrame
     peaks = playing.where(F.col("n") > 0).groupBy(F.floor(F.col("at") / DAY).alias("day")).agg(F.max(F.struct("n", -F.col("at"))).alias("peak"))
     return peaks.select(F.date_from_unix_date(F.col("day").cast("int")).alias("play_date"), F.col("peak.n").alias("peak_plays"),
                         F.timestamp_micros(-F.col("peak.col2") * (1_000_000 // SECOND)).alias("peak_at"))
+
+
+def upgrade_funnel(log: DataFrame) -> DataFrame:
+    """Free users who saw the upgrade page, then submitted an upgrade, then played a song as paying users.
+
+    Each user counts in the UTC month of the first view, whenever the later
+    steps happen. A paid play follows the submission exactly if the user's
+    last one does, so all plays reduce to one row a user in each task.
+    """
+    ev = log.select(parse_user_id("userId").alias("user_id"), "ts", "page", "level").where(F.col("user_id").isNotNull())
+    viewed = (F.col("page") == "Upgrade") & (F.col("level") == "free")
+    paid = (F.col("page") == PLAY_PAGE) & (F.col("level") == "paid")
+    users = (ev.where(viewed | paid).groupBy("user_id")
+             .agg(F.min(F.when(viewed, F.col("ts"))).alias("viewed_at"), F.max(F.when(paid, F.col("ts"))).alias("last_paid"))
+             .where(F.col("viewed_at").isNotNull()))
+    submitted = (ev.where(F.col("page") == "Submit Upgrade").join(users.select("user_id", "viewed_at"), "user_id")
+                 .where(F.col("ts") > F.col("viewed_at")).groupBy("user_id").agg(F.min("ts").alias("submitted_at")))
+    return (users.join(submitted, "user_id", "left").groupBy(F.date_format(epoch_date("viewed_at"), "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("viewed"), F.count("submitted_at").alias("submitted"),
+                 F.count_if(F.col("last_paid") > F.col("submitted_at")).alias("paid")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tunestack import tables
 from tunestack.operators import filters, loads
-from tunestack.plans import analytics, history, jobs, quality, reports, star
+from tunestack.plans import analytics, churn, erasure, history, jobs, quality, rematch, reports, star, user_versions
 from tunestack.session import materialize, new_run_dir
 from tunestack.sources import csv_events, json_events
 
@@ -473,3 +473,52 @@ def listening_cube(spark: SparkSession, folder: str) -> DataFrame:
 def peak_concurrent_plays(spark: SparkSession, folder: str) -> DataFrame:
     """The most songs playing at one moment of each day, and when."""
     return reports.peak_concurrent_plays(tables.listen_log(spark, folder))
+
+
+def upgrade_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Free users by month of their first upgrade page, and how many submitted an upgrade and played as paying users."""
+    return reports.upgrade_funnel(tables.listen_log(spark, folder))
+
+
+def rematch_plays(spark: SparkSession, folder: str, max_gap: float = 1) -> DataFrame:
+    """Catalog songs of plays that exact matching missed, forgiving case, spacing, guests and small length differences."""
+    return rematch.rematch_plays(tables.listen_log(spark, folder), tables.song_catalog(spark, folder), max_gap)
+
+
+def custom_checks_job(spark: SparkSession, folder: str, from_date: str = "2025-12-30", to_date: str = "2026-01-02",
+                      checks=quality.LOAD_CHECKS, gate: bool = False, out_dir: str | None = None) -> DataFrame:
+    """Load a date range and report the caller's checks on every star table; ``gate`` raises once if any fails."""
+    out = out_dir or new_run_dir(spark, "custom_checks")
+    report = jobs.custom_checks_job(spark, tables.listen_log(spark, folder), tables.song_catalog(spark, folder), out, from_date, to_date, checks)
+    return quality.enforce(report) if gate else report
+
+
+def user_versions_job(spark: SparkSession, folder: str, out_dir: str | None = None, split_date: str = "2025-12-31") -> DataFrame:
+    """Users' values over time: the log's early files are loaded first, then the later ones are merged in."""
+    from tunestack.functions.columns import file_date
+    out, log = out_dir or new_run_dir(spark, "user_versions"), tables.listen_log(spark, folder)
+    early = F.coalesce(file_date("log_file") <= F.to_date(F.lit(split_date)), F.lit(True))
+    user_versions.add_states(log.where(early), f"{out}/states")
+    return spark.read.parquet(user_versions.merge_user_versions(log.where(~early), tables.user_roster(spark, folder), out))
+
+
+def erase_users_job(spark: SparkSession, folder: str, user_ids: Sequence[int] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Store the fact, the users and the lookup tables, then erase users from them (default: all who cancelled)."""
+    out, log = out_dir or new_run_dir(spark, "erase_users"), tables.listen_log(spark, folder)
+    lines = materialize(history.history_lines(tables.event_csv(spark, folder))[0])
+    stored = {"songplays": fact_songplays(spark, folder), "users": star.dim_users(log), "session_history": history.session_history(lines),
+              "user_history": history.user_history(lines), "song_history": history.song_history(lines)}
+    paths = {name: loads.write_parquet(table, f"{out}/{name}") for name, table in stored.items()}
+    gone = (reports.cancellations(log).select("user_id") if user_ids is None
+            else spark.createDataFrame([(i,) for i in user_ids], "user_id long"))
+    return erasure.erase_users(spark, paths, gone, lines)
+
+
+def churn_risk_job(spark: SparkSession, folder: str, cutoff: str = "2026-01-01 00:00:00", out_dir: str | None = None) -> DataFrame:
+    """Chance of each current user to cancel after ``cutoff``; writes the users' features, risks and the ranking's quality."""
+    out = out_dir or new_run_dir(spark, "churn_risk")
+    loads.write_parquet(churn.user_features(tables.listen_log(spark, folder), cutoff), f"{out}/features")
+    loads.write_parquet(churn.churn_risk(spark.read.parquet(f"{out}/features")), f"{out}/risk")
+    scored = spark.read.parquet(f"{out}/risk")
+    loads.write_parquet(churn.ranking_quality(scored), f"{out}/quality")
+    return scored
