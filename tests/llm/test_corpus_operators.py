@@ -32,7 +32,8 @@ def made_texts():
     base = [" ".join(pick.choices(WORDS, k=pick.randint(3, 120))) for _ in range(30)]
     shared = [f"{t}\n  {SHARED if i % 2 else SHARED.upper()} \nend {i}" for i, t in enumerate(base[:9])]
     near = [base[20] + " " + " ".join(pick.choices(WORDS, k=1)) for _ in range(6)]
-    odd = [None, "", " ", "\n\n", "日本語のテキスト", "Ünï cödé don't <|endoftext|> 🙂", "\x1c a\x00b", "a" * 3000, " ".join(pick.choices(WORDS, k=4000))]
+    odd = [None, "", " ", "\n\n", "日本語のテキスト", "Ünï cödé don't <|endoftext|> 🙂", "\x1c a\x00b", "a" * 3000, "Straße ÇA'T Ÿ1ſ ı İ ƗȾ ẞ. né\u0302 ΑΣ",
+           " ".join(pick.choices(WORDS, k=4000))]
     return base + shared + near + base[:4] + odd
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -131,36 +132,49 @@ class WordTokenizer(dict):
     """Little-endian 32-bit ids of words, for tokenizers whose tokens never cross white space.
 
     Each distinct word is encoded once and kept, up to ``most`` words, since
-    most words of a corpus repeat. Words of printable ASCII go straight to the
-    model in the pieces that the tokenizer's split pattern makes of them;
-    all others take the tokenizer's whole path.
+    most words of a corpus repeat. Words of printable ASCII and Latin letters
+    go straight to the model, byte by byte, in the pieces that the
+    tokenizer's split pattern makes of them; all others take the tokenizer's
+    whole path.
     """
 
-    PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+    #: Latin letters beyond ASCII; the capital I with a dot has no single small letter.
+    LATIN = "À-ÖØ-öø-įı-ſ"
+    PLAIN = re.compile(f"[!-~{LATIN}]+")
+    PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LATIN}]+|[0-9]|[^a-z0-9{LATIN}]+")
     SPACES = re.compile(r"[ \t-\r\x85\xa0  -     　]+")
     ODD = re.compile(r"[\x1c-\x1f]")
 
     def __init__(self, file: str, most: int = 400_000):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
         self.whole, self.most, self.parts = Tokenizer.from_file(file), most, {}
-        self.model = self.whole.model
+        self.tokens = self.whole.model.tokenize
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        #: How the model spells the bytes of each Latin letter.
+        self.bytes = {i: spelled(chr(i))[0][0] for i in range(0xC0, 0x180)}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most:
             self.clear()
-        if word.isascii() and word.isprintable() and "<|" not in word:
-            ids = b"".join([self.parts.get(p) or self._part(p) for p in self.PARTS.findall(word.lower())])
+        if not self.PLAIN.fullmatch(word) or "<|" in word:
+            ids = array("I", self.whole.encode(word, add_special_tokens=False).ids).tobytes()
+        elif word.isalpha():
+            ids = self._part(word.lower())
         else:
-            ids = np.array(self.whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = b"".join(map(self._part, self.PARTS.findall(word.lower())))
         self[word] = ids
         return ids
 
     def _part(self, part: str) -> bytes:
-        if len(self.parts) >= self.most:
-            self.parts.clear()
-        ids = self.parts[part] = np.array([t.id for t in self.model.tokenize(part)], "<u4").tobytes()
+        ids = self.parts.get(part)
+        if ids is None:
+            if len(self.parts) >= self.most:
+                self.parts.clear()
+            spelled = part if part.isascii() else part.translate(self.bytes)
+            ids = self.parts[part] = array("I", [t.id for t in self.tokens(spelled)]).tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:
