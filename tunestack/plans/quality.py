@@ -125,7 +125,7 @@ def quality_report(tables: Mapping[str, DataFrame], keys: Mapping[str, str] = ST
 
 def enforce(report: DataFrame) -> DataFrame:
     """Raise one :class:`DataQualityError` naming every failed check; return the report otherwise."""
-    failed = [r.asDict() for r in report.where(~F.col("passed")).collect()]
+    failed = [r.asDict() for r in report.where(~F.coalesce("passed", F.lit(False))).collect()]
     if failed:
         names = [f"{r['table_name']}.{r.get('check_name') or r.get('column_name') or 'row_count'}"
                  f" (observed {r.get('observed', r.get('row_count', r.get('null_count')))})" for r in failed]
