@@ -52,9 +52,10 @@ def user_versions(states: DataFrame, roster: DataFrame) -> DataFrame:
     at = F.unix_micros(F.col("updated_at").cast("timestamp"))
     known = last_per_key(roster.where(F.col("user_id").isNotNull()).withColumn("at", at), ["user_id"], [F.col("at")], ("at", *VALUES))
     known = known.withColumn("user_id", F.col("user_id").cast("long"))
-    # Files loaded apart can each hold a row of the same moment.
-    later = last_state(states).join(known.select("user_id", F.col("at").alias("from")), "user_id", "left")
-    later = later.where(F.col("from").isNull() | (F.col("at") > F.col("from")))
+    # Files loaded apart can each hold a row of the same moment. Joined by day, so that a busy user is many keys.
+    later = last_state(states).withColumn("day", F.floor(F.col("at") / (24 * HOUR)))
+    days = later.select("user_id", "day").distinct().join(known.select("user_id", F.col("at").alias("from")), "user_id")
+    later = later.join(days, ["user_id", "day"], "left").where(F.col("from").isNull() | (F.col("at") > F.col("from")))
     rows = known.select("user_id", "at", *VALUES).union(later.select("user_id", "at", *VALUES))
     rows = with_previous(rows.select("user_id", "at", F.struct(*VALUES).alias("values")), ["user_id"], ["at"], "values", "at", HOUR)
     starts = rows.where(~F.col("_has_prev") | ~F.col("values").eqNullSafe(F.col("_prev"))).select("user_id", "at", "values", (-F.col("at")).alias("back"))
