@@ -265,6 +265,77 @@ def test_licenses(spark, docs):
     assert license_scan.scan_licenses(docs).count() == docs.count()
 
 
+def licenses_of(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["licenses"] for r in sorted(license_scan.scan_licenses(rows).collect(), key=lambda r: r["doc_id"])]
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+BSD_3 = BSD_2 + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+GPL = """This program is free software%s you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation%s
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+HEADERS = {
+    MIT: "MIT", BSD_2: "BSD-2-Clause", BSD_3: "BSD-3-Clause", APACHE: "Apache-2.0",
+    GPL % (":", ", either version 3 of the License, or\n(at your option) any later version."): "GPL-3.0-or-later",
+    GPL % (";", "; either version 2 of the License, or\n(at your option) any later version."): "GPL-2.0-or-later",
+    GPL % (":", ", version 3."): "GPL-3.0-only", GPL % (";", "; version 2."): "GPL-2.0-only",
+    "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\n"
+    "file, You can obtain one at https://mozilla.org/MPL/2.0/.": "MPL-2.0",
+    "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+    "All rights reserved.": "all-rights-reserved",
+}
+
+
+def test_every_license_is_found_by_header_and_tag(spark):
+    names = list(HEADERS.values())
+    assert set(names) == {name for _, name in license_scan.RULES}
+    assert licenses_of(spark, HEADERS) == [[name] for name in names]
+    tags = [name for name in names if name != "all-rights-reserved"]
+    assert licenses_of(spark, [f"// SPDX-License-Identifier: {name}\nint x;" for name in tags]) == [[name] for name in tags]
+    assert licenses_of(spark, ["/* SPDX-License-Identifier: GPL-2.0+ OR MIT */", "SPDX-License-Identifier: (Zlib OR Apache-2.0)", "SPDX-License-Identifier: MIT-0"]) == [
+        ["MIT", "GPL-2.0-or-later"], ["Apache-2.0"], []]
+
+
 def test_pipeline_stages_keep_columns(spark, docs, nothing, tmp_path):
     import corpus_pipeline
 

@@ -1,10 +1,11 @@
 """Licence statements in texts, recognised by their sentences.
 
-Each line is cut into sentences, which are normalised and looked up among
-known licence sentences. The identifiers found, in order, are then matched
-against an ordered list of rules: the first rule that fits takes its
-identifiers out of the sequence, so a long licence is reported once and not
-again for its parts.
+A text is cut at line ends and sentence marks and normalised. A known licence
+sentence is found where it begins and ends at such cuts; it may run across
+others, since licences are wrapped, set in comments and hold marks like "v. 2.0"
+themselves. The identifiers found, in order, are then matched against an
+ordered list of rules: the first rule that fits takes its identifiers out of
+the sequence, so a long licence is reported once and not again for its parts.
 
 All of it is one projection of built-in functions: no shuffle, and memory
 for one text at a time.
@@ -35,6 +36,8 @@ SENTENCES = {
     "licensed under the gnu general public license version 2": "Gpl2Name",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "Gpl3OrLater",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "Gpl2OrLater",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 3": "Gpl3Name",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version 2": "Gpl2Name",
     "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose": "GplNoWarranty",
     "see the gnu general public license for more details": "GplSee",
     "licensed under cc by nc 4 0": "CcByNc4Name",
@@ -48,14 +51,25 @@ SENTENCES = {
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "BsdBinary",
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "BsdEndorse",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "Mpl2Name",
-    "spdx license identifier mit": "MitName",
-    "spdx license identifier apache 2 0": "Apache2Name",
-    "spdx license identifier bsd 3 clause": "Bsd3Name",
-    "spdx license identifier gpl 3 0 only": "Gpl3Name",
-    "spdx license identifier gpl 2 0 only": "Gpl2Name",
-    "spdx license identifier mpl 2 0": "Mpl2Name",
     "all rights reserved": "AllRights",
 }
+#: Normalised names that stand in an SPDX-License-Identifier tag; a plus sign reads "or later".
+TAGS = {
+    "mit": "MitName",
+    "apache 2 0": "Apache2Name",
+    "bsd 3 clause": "Bsd3Name",
+    "bsd 2 clause": "Bsd2Name",
+    "gpl 3 0 or later": "Gpl3OrLater",
+    "gpl 2 0 or later": "Gpl2OrLater",
+    "gpl 3 0 only": "Gpl3Name",
+    "gpl 2 0 only": "Gpl2Name",
+    "gpl 3 0": "Gpl3Name",
+    "gpl 2 0": "Gpl2Name",
+    "mpl 2 0": "Mpl2Name",
+    "cc by nc 4 0": "CcByNc4Name",
+    "cc by sa 4 0": "CcBySa4Name",
+    "cc by 4 0": "CcBy4Name",
+}
 #: Licences by the identifiers that state them, the most telling rules first.
 RULES = (
     ("MitGrant MitNotice AsIs", "MIT"),
@@ -73,32 +87,37 @@ RULES = (
     ("BsdGrant BsdSource BsdBinary BsdEndorse", "BSD-3-Clause"),
     ("BsdGrant BsdSource BsdBinary", "BSD-2-Clause"),
     ("Bsd3Name", "BSD-3-Clause"),
+    ("Bsd2Name", "BSD-2-Clause"),
     ("Mpl2Name", "MPL-2.0"),
     ("CcByNc4Name", "CC-BY-NC-4.0"),
     ("CcBySa4Name", "CC-BY-SA-4.0"),
     ("CcBy4Name", "CC-BY-4.0"),
     ("AllRights", "all-rights-reserved"),
 )
-STOP = r"[.:;!?]+(?=\s|$)"
+STOP = r"[.:;!?](?=\s|$)"
+TAG = "spdx license identifier"
 
 
-def sentence_ids(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
-    """Identifiers of the known sentences of a text: those within one line in order, then those that run over lines.
+def sentence_ids(text: Column, sentences: dict[str, str] = SENTENCES, tags: dict[str, str] = TAGS) -> Column:
+    """Identifiers of the known sentences and tags of a text, in order."""
+    known = F.create_map(*[F.lit(x) for pair in (sentences | tags).items() for x in pair])
+    found = F.regexp_extract_all(_cut(text), F.lit(_pattern(sentences, tags)), F.lit(0))
+    plain = F.transform(found, lambda s: F.regexp_replace(F.translate(s, "\n", " "), rf"^(?:{TAG}| or| and| with|[a-z0-9]) ", ""))
+    return F.filter(F.transform(plain, lambda s: F.try_element_at(known, s)), lambda i: i.isNotNull())
 
-    Sentences that do not begin like a known one are left out before they are
-    normalised and looked up.
-    """
-    known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
-    in_lines = F.split(text, r"\n|" + STOP, -1)
-    over_lines = F.filter(F.split(text, r"\n\s*\n|" + STOP, -1), lambda s: F.contains(F.btrim(s, F.lit(" \n\r\t")), F.lit("\n")))
-    cut = F.filter(F.concat(in_lines, over_lines), lambda s: F.lower(s).rlike(_hint(sentences)))
-    normal = F.transform(cut, lambda s: F.btrim(F.regexp_replace(F.lower(s), r"[^a-z0-9]+", " ")))
-    return F.filter(F.transform(normal, lambda s: F.try_element_at(known, s)), lambda i: i.isNotNull())
+
+def _cut(text: Column) -> Column:
+    """Lower-case words with one blank between them, and one line end for any number of line ends and sentence marks."""
+    lines = F.regexp_replace(F.concat(F.lit("\n"), F.replace(F.lower(text), F.lit("0+"), F.lit("0 or later")), F.lit("\n")), STOP, "\n")
+    return F.regexp_replace(F.regexp_replace(lines, r"[^a-z0-9\n]+", " "), r" ?\n[ \n]*", "\n")
 
 
-def _hint(sentences: dict[str, str]) -> str:
-    """First words of the known sentences, which rule out nearly all others cheaply."""
-    return r"^[^a-z0-9]*(?:" + "|".join(sorted({" ".join(s.split()[:2]).replace(" ", "[^a-z0-9]+") for s in sentences})) + ")"
+def _pattern(sentences: dict[str, str], tags: dict[str, str]) -> str:
+    """Matches a known sentence between two cuts, with or without a list mark, or one name after another in a tag."""
+    longest_first = [sorted(names, key=len, reverse=True) for names in (sentences, tags)]
+    sentence, tag = ("|".join(s.replace(" ", r"[ \n]") for s in names) for names in longest_first)
+    start = TAG.replace(" ", r"[ \n]")
+    return rf"(?dm)^(?:[a-z0-9] )?(?:{sentence})$|(?:^{start}[ \n]|\G (?:or|and|with) )(?:{tag}|[a-z0-9 ]+?)(?=$| (?:or|and|with) )"
 
 
 def match_rules(ids: Column, rules: tuple[tuple[str, str], ...] = RULES) -> Column:
