@@ -336,6 +336,19 @@ def test_every_license_is_found_by_header_and_tag(spark):
         ["MIT", "GPL-2.0-or-later"], ["Apache-2.0"], []]
 
 
+@pytest.mark.parametrize("mark", ["", " * ", "# ", "// "])
+def test_licenses_in_comments_behind_a_copyright_line(spark, mark):
+    notice = "Copyright (c) 2015 Jane Roe\n"  # a made-up holder
+    texts = [notice + MIT, notice + "\n" + BSD_2, notice + BSD_3, "Released under the MIT License\n\n" + BSD_2]
+    rows = spark.createDataFrame([(i, "\n".join(mark + line for line in t.split("\n"))) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = sorted(license_scan.scan_licenses(rows).collect(), key=lambda r: r["doc_id"])
+    assert [r["licenses"] for r in found] == [["MIT"], ["BSD-2-Clause"], ["BSD-3-Clause"], ["MIT", "BSD-2-Clause"]]
+    assert found[3]["sentence_ids"] == ["MitName", "BsdGrant", "BsdSource", "BsdBinary"]
+    mixed = mark + (BSD_2 + "\nAll rights reserved.\n" + MIT).replace("\n", "\n" + mark)
+    ids = license_scan.scan_licenses(spark.createDataFrame([(1, mixed)], "doc_id long, text string")).first()["sentence_ids"]
+    assert ids == ["BsdGrant", "BsdSource", "BsdBinary", "AllRights", "MitGrant", "MitNotice"]
+
+
 def test_pipeline_stages_keep_columns(spark, docs, nothing, tmp_path):
     import corpus_pipeline
 
