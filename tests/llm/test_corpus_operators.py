@@ -312,8 +312,13 @@ This program is distributed in the hope that it will be useful,
 but WITHOUT ANY WARRANTY; without even the implied warranty of
 MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
 GNU General Public License for more details."""
+BSD_4 = BSD_3.replace("3. Neither", """3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement: This product includes software
+   developed by the copyright holder.
+
+4. Neither""")
 HEADERS = {
-    MIT: "MIT", BSD_2: "BSD-2-Clause", BSD_3: "BSD-3-Clause", APACHE: "Apache-2.0",
+    MIT: "MIT", BSD_2: "BSD-2-Clause", BSD_3: "BSD-3-Clause", BSD_4: "BSD-4-Clause", APACHE: "Apache-2.0",
     GPL % (":", ", either version 3 of the License, or\n(at your option) any later version."): "GPL-3.0-or-later",
     GPL % (";", "; either version 2 of the License, or\n(at your option) any later version."): "GPL-2.0-or-later",
     GPL % (":", ", version 3."): "GPL-3.0-only", GPL % (";", "; version 2."): "GPL-2.0-only",
@@ -349,6 +354,13 @@ def test_licenses_in_comments_behind_a_copyright_line(spark, mark):
     assert ids == ["BsdGrant", "BsdSource", "BsdBinary", "AllRights", "MitGrant", "MitNotice"]
 
 
+def test_bsd_licenses_that_name_their_holder(spark):
+    names = ["Example Foundation", "University of\n   Exampleton, Inc.", "<organization>"]  # made-up holders
+    texts = [BSD_3.replace("copyright holder", name) for name in names]
+    author = BSD_2 + "\n3. The name of the author may not be used to endorse or promote products\n   derived from this software without specific prior written permission."
+    assert licenses_of(spark, [*texts, author, "\n\n".join(texts), BSD_3 + "\n\n" + BSD_2]) == [["BSD-3-Clause"]] * 5 + [["BSD-3-Clause", "BSD-2-Clause"]]
+
+
 def test_pipeline_stages_keep_columns(spark, docs, nothing, tmp_path):
     import corpus_pipeline
 

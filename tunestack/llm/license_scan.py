@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Normalised sentences (lower case, anything but letters and digits as one blank) and their identifiers.
+#: Normalised sentences (lower case, anything but letters and digits as one blank) and their identifiers. A star stands for up to 60 words.
 SENTENCES = {
     "released under the mit license": "MitName",
     "licensed under the mit license": "MitName",
@@ -49,7 +49,12 @@ SENTENCES = {
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "BsdGrant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "BsdSource",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "BsdBinary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "BsdEndorse",
+    "neither the name of * may be used to endorse or promote products derived from this software without specific prior written permission": "BsdEndorse",
+    "neither the names of * may be used to endorse or promote products derived from this software without specific prior written permission": "BsdEndorse",
+    "the name of * may not be used to endorse or promote products derived from this software without specific prior written permission": "BsdEndorse",
+    "the names of * may not be used to endorse or promote products derived from this software without specific prior written permission": "BsdEndorse",
+    "all advertising materials mentioning features or use of this software must display the following acknowledgement": "BsdAdvert",
+    "all advertising materials mentioning features or use of this software must display the following acknowledgment": "BsdAdvert",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "Mpl2Name",
     "all rights reserved": "AllRights",
 }
@@ -57,6 +62,7 @@ SENTENCES = {
 TAGS = {
     "mit": "MitName",
     "apache 2 0": "Apache2Name",
+    "bsd 4 clause": "Bsd4Name",
     "bsd 3 clause": "Bsd3Name",
     "bsd 2 clause": "Bsd2Name",
     "gpl 3 0 or later": "Gpl3OrLater",
@@ -84,8 +90,10 @@ RULES = (
     ("Gpl2OrLater", "GPL-2.0-or-later"),
     ("Gpl3Name", "GPL-3.0-only"),
     ("Gpl2Name", "GPL-2.0-only"),
+    ("BsdGrant BsdSource BsdBinary BsdAdvert BsdEndorse", "BSD-4-Clause"),
     ("BsdGrant BsdSource BsdBinary BsdEndorse", "BSD-3-Clause"),
     ("BsdGrant BsdSource BsdBinary", "BSD-2-Clause"),
+    ("Bsd4Name", "BSD-4-Clause"),
     ("Bsd3Name", "BSD-3-Clause"),
     ("Bsd2Name", "BSD-2-Clause"),
     ("Mpl2Name", "MPL-2.0"),
@@ -96,6 +104,7 @@ RULES = (
 )
 STOP = r"[.:;!?](?=\s|$)"
 TAG = "spdx license identifier"
+WORDS = r"[a-z0-9]+(?:[ \n][a-z0-9]+){0,59}?"
 
 
 def sentence_ids(text: Column, sentences: dict[str, str] = SENTENCES, tags: dict[str, str] = TAGS) -> Column:
@@ -103,7 +112,9 @@ def sentence_ids(text: Column, sentences: dict[str, str] = SENTENCES, tags: dict
     known = F.create_map(*[F.lit(x) for pair in (sentences | tags).items() for x in pair])
     found = F.regexp_extract_all(_cut(text), F.lit(_pattern(sentences, tags)), F.lit(0))
     plain = F.transform(found, lambda s: F.regexp_replace(F.translate(s, "\n", " "), rf"^(?:{TAG}| or| and| with|[a-z0-9]) ", ""))
-    return F.filter(F.transform(plain, lambda s: F.try_element_at(known, s)), lambda i: i.isNotNull())
+    open_ones = [(f"^{s.replace('*', WORDS)}$", i) for s, i in sentences.items() if "*" in s]
+    named = lambda s: F.coalesce(F.try_element_at(known, s), *[F.when(s.rlike(pattern), F.lit(i)) for pattern, i in open_ones])
+    return F.filter(F.transform(plain, named), lambda i: i.isNotNull())
 
 
 def _cut(text: Column) -> Column:
@@ -115,15 +126,19 @@ def _cut(text: Column) -> Column:
 def _pattern(sentences: dict[str, str], tags: dict[str, str]) -> str:
     """Matches a known sentence between two cuts, with or without a list mark, or one name after another in a tag."""
     longest_first = [sorted(names, key=len, reverse=True) for names in (sentences, tags)]
-    sentence, tag = ("|".join(s.replace(" ", r"[ \n]") for s in names) for names in longest_first)
+    sentence, tag = ("|".join(s.replace(" ", r"[ \n]").replace("*", WORDS) for s in names) for names in longest_first)
     start = TAG.replace(" ", r"[ \n]")
     return rf"(?dm)^(?:[a-z0-9] )?(?:{sentence})$|(?:^{start}[ \n]|\G (?:or|and|with) )(?:{tag}|[a-z0-9 ]+?)(?=$| (?:or|and|with) )"
 
 
 def match_rules(ids: Column, rules: tuple[tuple[str, str], ...] = RULES) -> Column:
-    """Licences stated by a sequence of identifiers: each rule in turn takes what it matches out of the sequence."""
-    ordered = F.array(*[F.struct(F.lit(f" {r} ").alias("ids"), F.lit(name).alias("licence")) for r, name in rules])
-    start = F.struct(F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" ")).alias("left"), F.array().cast("array<string>").alias("found"))
+    """Licences stated by a sequence of identifiers: each rule in turn takes what it matches out of the sequence.
+
+    Each identifier has a blank of its own on both sides, so that a licence
+    stated twice in a row is taken out twice.
+    """
+    ordered = F.array(*[F.struct(F.lit(f" {r.replace(' ', '  ')} ").alias("ids"), F.lit(name).alias("licence")) for r, name in rules])
+    start = F.struct(F.concat(F.lit(" "), F.array_join(ids, "  "), F.lit(" ")).alias("left"), F.array().cast("array<string>").alias("found"))
     taken = F.aggregate(ordered, start, lambda acc, rule: F.when(
         F.contains(acc["left"], rule["ids"]),
         F.struct(F.replace(acc["left"], rule["ids"], F.lit(" | ")).alias("left"), F.array_union(acc["found"], F.array(rule["licence"])).alias("found"))
