@@ -128,6 +128,18 @@ def test_main_text(html, text):
     assert html_extract.main_text(html) == text
 
 
+PROSE = "<p>The river rose, slowly at first, and the market closed before noon.</p>"
+PROSE_TEXT = "The river rose, slowly at first, and the market closed before noon."
+
+
+def test_main_text_is_not_a_longer_list_of_links():
+    links = "".join(f"<li><a href='/{i}'>Another story, number {i}, from elsewhere</a></li>" for i in range(40))
+    paragraphs = "".join(f"<p><a href='/{i}'>Another story, number {i}, from elsewhere</a></p>" for i in range(40))
+    for others in (f"<ul>{links}</ul>", paragraphs):
+        assert html_extract.main_text(f"<div>{others}</div><div>{PROSE * 3}</div>") == "\n".join([PROSE_TEXT] * 3)
+    assert html_extract.main_text(f"<div><a name='top'>{PROSE * 3}</a></div><div>{paragraphs}</div>") == "\n".join([PROSE_TEXT] * 3)
+
+
 def test_pages_keep_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>x</p>"), (1, "u", "<p>x</p>"), (None, None, None)], "page_id long, url string, html string")
     assert sorted(map(str, html_extract.extract_pages(pages).collect())) == sorted(

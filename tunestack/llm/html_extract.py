@@ -24,6 +24,7 @@ TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z!?][^>]*+(?:>|\Z)", re.I | re.S)
 ATTRIBUTE = re.compile(r"(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
+HREF = re.compile(r"\shref\s*=", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -48,7 +49,7 @@ class Node:
     def __init__(self, tag: str, parent: Node | None, out: bool):
         self.tag, self.parent, self.out = tag, parent, out
         self.score = self.chars = self.linked = 0.0
-        self.link = tag == "a" or parent is not None and parent.link
+        self.link = parent is not None and parent.link
         self.article = tag in ARTICLE or parent is not None and parent.article
 
 
@@ -74,23 +75,31 @@ def _left_out(tag: str, attributes: str, parent: Node) -> bool:
     return False
 
 
-def parse(html: str) -> list[tuple[Node, str]]:
-    """The page's blocks of text in order, each with the element that holds it. Unclosed and stray tags are tolerated."""
+def _plain(parts: list[str]) -> str:
+    return " ".join(unescape("".join(parts)).split())
+
+
+def parse(html: str) -> list[tuple[Node, str, int]]:
+    """The page's blocks of text in order, each with the element that holds it and its linked characters.
+
+    Unclosed and stray tags are tolerated.
+    """
     root = Node("html", None, False)
-    stack, blocks, parts, at = [root], [], [], 0
+    stack, blocks, parts, links, at = [root], [], [], [], 0
 
     def say(text: str) -> None:
         if not stack[-1].out:
             parts.append(text)
             if stack[-1].link:
-                stack[-1].linked += len(text)
+                links.append(text)
 
     def end_block() -> None:
         if parts:
-            if text := " ".join(unescape("".join(parts)).split()):
+            if text := _plain(parts):
                 holder = next(n for n in reversed(stack) if n.tag in BLOCKS)
-                blocks.append((holder, text))
+                blocks.append((holder, text, len(_plain(links))))
             parts.clear()
+            links.clear()
 
     for token in TOKEN.finditer(html):
         if token.start() > at:
@@ -122,6 +131,8 @@ def parse(html: str) -> list[tuple[Node, str]]:
             elif open_tag in SCOPES.get(tag, ()) or open_tag in BLOCKS and tag not in SCOPES and open_tag != "head":
                 break
         stack.append(Node(tag, stack[-1], _left_out(tag, token[4], stack[-1])))
+        if tag == "a" and HREF.search(token[4]):  # others only name a place
+            stack[-1].link = True
     say(html[at:])
     end_block()
     return blocks
@@ -133,25 +144,20 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     nodes: dict[int, Node] = {}
-    for holder, text in blocks:
+    for holder, text, linked in blocks:
         points, node, level = 1 + text.count(",") + min(len(text) / 100, 3), holder, 0
         while node is not None:
             nodes[id(node)] = node
             node.chars += len(text)
+            node.linked += linked
             if level:
                 node.score += points / (1, 2, 3 * (level - 1))[min(level - 1, 2)]
             node, level = node.parent, level + 1
-    for node in list(nodes.values()):
-        if node.link and node.linked:
-            up, node.linked, linked = node.parent, 0, node.linked
-            while up is not None:
-                up.linked += linked
-                up = up.parent
 
     def worth(node: Node) -> float:
         return node.score * (1 - min(1, node.linked / max(node.chars, 1)))
 
-    best = max(nodes.values(), key=worth)
+    best = max(nodes.values(), key=lambda n: (worth(n), n.score))
     outer = best
     while outer is not None:  # an article element around the best one holds its other parts
         best, outer = (outer if outer.tag in ARTICLE else best), outer.parent
@@ -165,7 +171,7 @@ def main_text(html: str | None) -> str:
             node = node.parent
         return False
 
-    return "\n".join(text for holder, text in blocks if shown(holder))
+    return "\n".join(text for holder, text, _ in blocks if shown(holder))
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
