@@ -140,6 +140,17 @@ def test_main_text_is_not_a_longer_list_of_links():
     assert html_extract.main_text(f"<div><a name='top'>{PROSE * 3}</a></div><div>{paragraphs}</div>") == "\n".join([PROSE_TEXT] * 3)
 
 
+@pytest.mark.parametrize("attributes", [
+    'href="/hidden-valley"', 'href="/p?id=7&share=1"', "href=/p?id=7&share=1", 'title="Hidden gems"', "data-id='share'", 'data-class="ad"', 'title="a class=ad b"'])
+def test_main_text_keeps_elements_whose_values_look_like_attributes(attributes):
+    assert html_extract.main_text(f"<article><p>One <a {attributes}>two</a> three.</p><p {attributes}>Four.</p></article>") == "One two three.\nFour."
+
+
+@pytest.mark.parametrize("attributes", ["hidden", 'title="x" CLASS="ad"', "id = share", "data-x=1 aria-hidden='true'", "style='color:red; display: none'", "role=search"])
+def test_main_text_leaves_out_marked_elements(attributes):
+    assert html_extract.main_text(f"<article><p>One.</p><p {attributes}>Four.</p></article>") == "One."
+
+
 def test_pages_keep_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>x</p>"), (1, "u", "<p>x</p>"), (None, None, None)], "page_id long, url string, html string")
     assert sorted(map(str, html_extract.extract_pages(pages).collect())) == sorted(

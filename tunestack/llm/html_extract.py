@@ -23,8 +23,8 @@ TOKEN = re.compile(
     r"|<(script|style|noscript|template|textarea|iframe|svg|object|select|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z!?][^>]*+(?:>|\Z)", re.I | re.S)
-ATTRIBUTE = re.compile(r"(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
-HREF = re.compile(r"\shref\s*=", re.I)
+#: A whole attribute, so that its value is not read as further ones.
+ATTRIBUTE = re.compile(r"([^\s=/\"'>]++)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|[^\s>]++))?")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -68,8 +68,10 @@ def _left_out(tag: str, attributes: str, parent: Node) -> bool:
             out = True
         elif name == "aria-hidden":
             out = value.lower() == "true"
-        else:
+        elif name in ("class", "id"):
             out = any(part.lower() in LEFT_OUT_NAMES for part in NAME_PART.findall(value))
+        else:
+            continue
         if out:
             return True
     return False
@@ -131,7 +133,7 @@ def parse(html: str) -> list[tuple[Node, str, int]]:
             elif open_tag in SCOPES.get(tag, ()) or open_tag in BLOCKS and tag not in SCOPES and open_tag != "head":
                 break
         stack.append(Node(tag, stack[-1], _left_out(tag, token[4], stack[-1])))
-        if tag == "a" and HREF.search(token[4]):  # others only name a place
+        if tag == "a" and any(name.lower() == "href" for name, _ in ATTRIBUTE.findall(token[4])):  # others only name a place
             stack[-1].link = True
     say(html[at:])
     end_block()
