@@ -151,6 +151,14 @@ def test_main_text_leaves_out_marked_elements(attributes):
     assert html_extract.main_text(f"<article><p>One.</p><p {attributes}>Four.</p></article>") == "One."
 
 
+@pytest.mark.parametrize("wrapper", ["<form action='/'>", "<div class='layout with-sidebar'>", "<div id=page class='has-comments'>", "<main><div class='with-sidebar'>"])
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_main_text_of_wrapped_pages(wrapper, article):
+    comments = "<div id=comments><article><p>So true, thanks, all of it.</p></article></div>" * 9
+    page = f"{wrapper}<nav>Menu</nav><{article}>{PROSE * 3}</{article}><div class=sidebar><p>Buy this.</p></div>{comments}"
+    assert html_extract.main_text(page) == "\n".join([PROSE_TEXT] * 3)
+
+
 def test_pages_keep_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>x</p>"), (1, "u", "<p>x</p>"), (None, None, None)], "page_id long, url string, html string")
     assert sorted(map(str, html_extract.extract_pages(pages).collect())) == sorted(

@@ -5,7 +5,7 @@ around it, fewer to those further out. An element's score is cut by the share
 of its text that is links. The best element is the article, together with
 neighbours that score well. Menus, headers, footers, sidebars, notices,
 adverts, forms and comments are known by element, role or class name and
-neither score nor show.
+neither score nor show, unless they wrap the article itself.
 """
 
 from __future__ import annotations
@@ -40,41 +40,82 @@ LEFT_OUT_ROLES = frozenset("navigation banner complementary contentinfo search d
 LEFT_OUT_NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion cookie cookies consent gdpr
     notice sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments disqus reply replies respond share sharing social
     newsletter subscribe popup modal overlay widget pagination pager related recommended banner masthead toolbar login signup""".split())
+COMMENT_NAMES = frozenset("comment comments disqus reply replies respond".split())
+#: Elements that wrap an article only if it is marked as one.
+NO_WRAPPERS = frozenset("nav footer button dialog menu".split())
 ARTICLE = frozenset("article main".split())
+HIDDEN, COMMENTS, ASIDE = "hidden", "comments", "aside"
 
 
 class Node:
-    __slots__ = ("tag", "parent", "out", "score", "chars", "linked", "link", "article")
+    """An element. ``doubt``: the nearest element from this one outwards that is marked as no part of the article."""
 
-    def __init__(self, tag: str, parent: Node | None, out: bool):
-        self.tag, self.parent, self.out = tag, parent, out
+    __slots__ = ("tag", "parent", "mark", "doubt", "wraps", "hidden", "score", "chars", "linked", "link", "article")
+
+    def __init__(self, tag: str, parent: Node | None, mark: str = ""):
+        self.tag, self.parent, self.mark = tag, parent, mark
+        self.doubt = self if mark else parent and parent.doubt
+        self.wraps = False  # for marked elements: whether an article element is inside
+        self.hidden = mark == HIDDEN or parent is not None and parent.hidden
         self.score = self.chars = self.linked = 0.0
         self.link = parent is not None and parent.link
         self.article = tag in ARTICLE or parent is not None and parent.article
+        outer = parent and parent.doubt
+        while tag in ARTICLE and outer is not None:
+            outer.wraps, outer = True, outer.parent and outer.parent.doubt
+
+    def left_out_by(self) -> Node | None:
+        """The outermost marked element around this one."""
+        outer, node = None, self.doubt
+        while node is not None:
+            outer = node if node.mark else outer
+            node = node.parent and node.parent.doubt
+        return outer
 
 
-def _left_out(tag: str, attributes: str, parent: Node) -> bool:
-    if parent.out or tag in LEFT_OUT or tag == "header" and not parent.article:
-        return True
+def _mark(tag: str, attributes: str, parent: Node) -> str:
+    """What marks an element as no part of the article; empty if nothing does."""
+    mark = ASIDE if tag in LEFT_OUT or tag == "header" and not parent.article else ""
     if not attributes or tag in ARTICLE or tag in ("html", "body"):
-        return False
+        return mark
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
-        if name == "role":
-            out = value.lower() in LEFT_OUT_ROLES
-        elif name == "style":
-            out = "display:none" in value.replace(" ", "").lower()
-        elif name == "hidden":
-            out = True
-        elif name == "aria-hidden":
-            out = value.lower() == "true"
+        if (name == "hidden" or name == "aria-hidden" and value.lower() == "true"
+                or name == "style" and "display:none" in value.replace(" ", "").lower()):
+            return HIDDEN
+        if name == "role" and value.lower() in LEFT_OUT_ROLES:
+            mark = mark or ASIDE
         elif name in ("class", "id"):
-            out = any(part.lower() in LEFT_OUT_NAMES for part in NAME_PART.findall(value))
-        else:
-            continue
-        if out:
-            return True
-    return False
+            parts = {part.lower() for part in NAME_PART.findall(value)}
+            if parts & COMMENT_NAMES:
+                mark = COMMENTS
+            elif parts & LEFT_OUT_NAMES:
+                mark = mark or ASIDE
+    return mark
+
+
+def _keep_wrappers(said: list[tuple[Node, str]]) -> None:
+    """Take the mark from elements that hold most of the article text or, on pages without any, most of the text.
+
+    Links do not count. Comments are often longer than what they are about, and
+    so is an advert in a short article: an element named after comments, or one
+    inside an article and without another in it, must hold nearly everything.
+    """
+    sizes = [(node, len(text.strip())) for node, text in said if not node.link]
+    in_article = [(node, n) for node, n in sizes if node.article and n]
+    while True:
+        shown, held = 0, {}
+        for node, n in in_article or sizes:
+            if outer := node.left_out_by():
+                held[outer] = held.get(outer, 0) + n
+            else:
+                shown += n
+        wrappers = [e for e, n in held.items() if (in_article or e.tag not in NO_WRAPPERS)
+                    and n > shown * (19 if e.mark == COMMENTS or in_article and not e.wraps else 1)]
+        if not wrappers:
+            return
+        for element in wrappers:
+            element.mark = ""
 
 
 def _plain(parts: list[str]) -> str:
@@ -86,22 +127,15 @@ def parse(html: str) -> list[tuple[Node, str, int]]:
 
     Unclosed and stray tags are tolerated.
     """
-    root = Node("html", None, False)
-    stack, blocks, parts, links, at = [root], [], [], [], 0
+    stack, said, ends, at = [Node("html", None)], [], [], 0
 
     def say(text: str) -> None:
-        if not stack[-1].out:
-            parts.append(text)
-            if stack[-1].link:
-                links.append(text)
+        if not stack[-1].hidden:
+            said.append((stack[-1], text))
 
     def end_block() -> None:
-        if parts:
-            if text := _plain(parts):
-                holder = next(n for n in reversed(stack) if n.tag in BLOCKS)
-                blocks.append((holder, text, len(_plain(links))))
-            parts.clear()
-            links.clear()
+        if len(said) > (ends[-1][0] if ends else 0):
+            ends.append((len(said), next(n for n in reversed(stack) if n.tag in BLOCKS)))
 
     for token in TOKEN.finditer(html):
         if token.start() > at:
@@ -132,11 +166,18 @@ def parse(html: str) -> list[tuple[Node, str, int]]:
                     break
             elif open_tag in SCOPES.get(tag, ()) or open_tag in BLOCKS and tag not in SCOPES and open_tag != "head":
                 break
-        stack.append(Node(tag, stack[-1], _left_out(tag, token[4], stack[-1])))
+        stack.append(Node(tag, stack[-1], _mark(tag, token[4], stack[-1])))
         if tag == "a" and any(name.lower() == "href" for name, _ in ATTRIBUTE.findall(token[4])):  # others only name a place
             stack[-1].link = True
     say(html[at:])
     end_block()
+    _keep_wrappers(said)
+    blocks, start = [], 0
+    for end, holder in ends:
+        parts = [(node, text) for node, text in said[start:end] if not node.left_out_by()]
+        if text := _plain([text for _, text in parts]):
+            blocks.append((holder, text, len(_plain([text for node, text in parts if node.link]))))
+        start = end
     return blocks
 
 
