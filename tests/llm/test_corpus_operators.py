@@ -151,7 +151,8 @@ def test_main_text_leaves_out_marked_elements(attributes):
     assert html_extract.main_text(f"<article><p>One.</p><p {attributes}>Four.</p></article>") == "One."
 
 
-@pytest.mark.parametrize("wrapper", ["<form action='/'>", "<div class='layout with-sidebar'>", "<div id=page class='has-comments'>", "<main><div class='with-sidebar'>"])
+@pytest.mark.parametrize("wrapper", ["<form action='/'>", "<div class='layout with-sidebar'>", "<div id=page class='has-comments'>", "<main><div class='with-sidebar'>",
+                                     "<form><div class='menu-open'><div class='has-comments'>"])
 @pytest.mark.parametrize("article", ["article", "div"])
 def test_main_text_of_wrapped_pages(wrapper, article):
     comments = "<div id=comments><article><p>So true, thanks, all of it.</p></article></div>" * 9
@@ -159,6 +160,14 @@ def test_main_text_of_wrapped_pages(wrapper, article):
     assert html_extract.main_text(page) == "\n".join([PROSE_TEXT] * 3)
 
 
+@pytest.mark.parametrize("start, end", [("", ""), ("<div><div>", "</div></div>")])
+def test_main_text_keeps_what_is_beside_the_longest_section(start, end):
+    links = "<ul><li><a href='/1'>One story</a><li><a href='/2'>Another</a></ul><p><a href='/3'>More stories</a></p>"
+    page = f"""<div><h1>High water</h1><p>It began at night.</p>{start}<section>{PROSE * 9}</section>{end}
+        <section><h2>After</h2><p>It was dry.</p></section>{links}Loose words. <p>The end.</p></div>"""
+    assert html_extract.main_text(page).split("\n") == ["High water", "It began at night.", *[PROSE_TEXT] * 9, "After", "It was dry.", "Loose words.", "The end."]
+
+
 def test_pages_keep_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>x</p>"), (1, "u", "<p>x</p>"), (None, None, None)], "page_id long, url string, html string")
     assert sorted(map(str, html_extract.extract_pages(pages).collect())) == sorted(

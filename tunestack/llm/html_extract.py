@@ -3,7 +3,7 @@
 Each paragraph gives points for its length and its commas to the elements
 around it, fewer to those further out. An element's score is cut by the share
 of its text that is links. The best element is the article, together with
-neighbours that score well. Menus, headers, footers, sidebars, notices,
+the text beside it that is not mostly links. Menus, headers, footers, sidebars, notices,
 adverts, forms and comments are known by element, role or class name and
 neither score nor show, unless they wrap the article itself.
 """
@@ -11,6 +11,7 @@ neither score nor show, unless they wrap the article itself.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -44,6 +45,9 @@ COMMENT_NAMES = frozenset("comment comments disqus reply replies respond".split(
 #: Elements that wrap an article only if it is marked as one.
 NO_WRAPPERS = frozenset("nav footer button dialog menu".split())
 ARTICLE = frozenset("article main".split())
+PARAGRAPHS = frozenset("p pre blockquote".split())
+#: Elements that are text by themselves, without a paragraph inside.
+TEXTS = PARAGRAPHS | frozenset("h1 h2 h3 h4 h5 h6 ul ol dl table figure".split())
 HIDDEN, COMMENTS, ASIDE = "hidden", "comments", "aside"
 
 
@@ -61,16 +65,12 @@ class Node:
         self.link = parent is not None and parent.link
         self.article = tag in ARTICLE or parent is not None and parent.article
         outer = parent and parent.doubt
-        while tag in ARTICLE and outer is not None:
+        while tag in ARTICLE and outer is not None and not outer.wraps:
             outer.wraps, outer = True, outer.parent and outer.parent.doubt
 
-    def left_out_by(self) -> Node | None:
-        """The outermost marked element around this one."""
-        outer, node = None, self.doubt
-        while node is not None:
-            outer = node if node.mark else outer
-            node = node.parent and node.parent.doubt
-        return outer
+    def left_out(self) -> bool:
+        """Whether this element shows nothing; known once wrappers have lost their mark."""
+        return self.doubt is not None and self.doubt.mark != ""
 
 
 def _mark(tag: str, attributes: str, parent: Node) -> str:
@@ -94,28 +94,43 @@ def _mark(tag: str, attributes: str, parent: Node) -> str:
     return mark
 
 
-def _keep_wrappers(said: list[tuple[Node, str]]) -> None:
-    """Take the mark from elements that hold most of the article text or, on pages without any, most of the text.
+def _keep_wrappers(marked: list[Node], said: list[tuple[Node, str]]) -> None:
+    """Take the mark from elements that hold more article text than is shown without them; on pages without articles, more text.
 
-    Links do not count. Comments are often longer than what they are about, and
-    so is an advert in a short article: an element named after comments, or one
-    inside an article and without another in it, must hold nearly everything.
+    Links do not count, nor do articles that are comments. Comments are often
+    longer than what they are about, and so is an advert in a short article: an
+    element named after comments, or one inside an article and without another
+    in it, must hold nearly everything. An element keeps its mark if one around
+    it does. ``marked``: the marked elements, outer ones first.
     """
-    sizes = [(node, len(text.strip())) for node, text in said if not node.link]
-    in_article = [(node, n) for node, n in sizes if node.article and n]
-    while True:
-        shown, held = 0, {}
-        for node, n in in_article or sizes:
-            if outer := node.left_out_by():
-                held[outer] = held.get(outer, 0) + n
-            else:
-                shown += n
-        wrappers = [e for e, n in held.items() if (in_article or e.tag not in NO_WRAPPERS)
-                    and n > shown * (19 if e.mark == COMMENTS or in_article and not e.wraps else 1)]
-        if not wrappers:
-            return
-        for element in wrappers:
+    text, article, inside = Counter(), Counter(), defaultdict(list)
+    for node, part in said:
+        if not node.link:
+            text[node.doubt] += len(part.strip())
+            article[node.doubt] += len(part.strip()) * node.article
+    own_text, own_article = text.copy(), article.copy()
+    for element in reversed(marked):
+        outer = element.parent.doubt
+        inside[outer].append(element)
+        text[outer] += text[element]
+        article[outer] += article[element] * (element.mark != COMMENTS)
+    shown_text, shown_article, has_article, level = own_text[None], own_article[None], article[None] > 0, inside[None]
+
+    def wraps(element: Node) -> bool:
+        if element.mark == COMMENTS:
+            return text[element] > 19 * (text[None] - text[element])
+        if has_article:
+            return article[element] > shown_article * (1 if element.wraps else 19)
+        return text[element] > shown_text and element.tag not in NO_WRAPPERS
+
+    while level:
+        kept = [element for element in level if wraps(element)]
+        for element in kept:
             element.mark = ""
+            shown_text += own_text[element]
+            shown_article += own_article[element]
+            has_article = has_article or article[element] > 0
+        level = [e for element in kept for e in inside[element]]
 
 
 def _plain(parts: list[str]) -> str:
@@ -127,7 +142,7 @@ def parse(html: str) -> list[tuple[Node, str, int]]:
 
     Unclosed and stray tags are tolerated.
     """
-    stack, said, ends, at = [Node("html", None)], [], [], 0
+    stack, marked, said, ends, at = [Node("html", None)], [], [], [], 0
 
     def say(text: str) -> None:
         if not stack[-1].hidden:
@@ -167,20 +182,29 @@ def parse(html: str) -> list[tuple[Node, str, int]]:
             elif open_tag in SCOPES.get(tag, ()) or open_tag in BLOCKS and tag not in SCOPES and open_tag != "head":
                 break
         stack.append(Node(tag, stack[-1], _mark(tag, token[4], stack[-1])))
+        if stack[-1].mark:
+            marked.append(stack[-1])
         if tag == "a" and any(name.lower() == "href" for name, _ in ATTRIBUTE.findall(token[4])):  # others only name a place
             stack[-1].link = True
     say(html[at:])
     end_block()
-    _keep_wrappers(said)
+    _keep_wrappers(marked, said)
     blocks, start = [], 0
     for end, holder in ends:
-        parts = [(node, text) for node, text in said[start:end] if not node.left_out_by()]
+        parts = [(node, text) for node, text in said[start:end] if not node.left_out()]
         if text := _plain([text for _, text in parts]):
             blocks.append((holder, text, len(_plain([text for node, text in parts if node.link]))))
         start = end
     return blocks
 
 
+def _around(node: Node | None) -> Iterator[Node]:
+    """An element and those around it, from the inside out."""
+    while node is not None:
+        yield node
+        node = node.parent
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty if the page has none."""
     blocks = parse(html or "")
@@ -204,17 +228,19 @@ def main_text(html: str | None) -> str:
     outer = best
     while outer is not None:  # an article element around the best one holds its other parts
         best, outer = (outer if outer.tag in ARTICLE else best), outer.parent
+    while best.tag not in ARTICLE and best.parent is not None and best.parent.chars == best.chars:
+        best = best.parent  # elements around the same text: what is beside it is beside the outermost
     least = max(3, worth(best) / 5)
     kept = {id(best)} | {key for key, n in nodes.items() if n.parent is best.parent and worth(n) >= least}
+    if best.tag not in ARTICLE:
+        with_paragraphs = {id(n) for holder, _, _ in blocks if holder.tag in PARAGRAPHS for n in _around(holder)}
+        kept |= {key for key, n in nodes.items() if n.parent is best.parent and n.linked * 2 < n.chars and (n.tag in TEXTS or key in with_paragraphs)}
 
-    def shown(node: Node | None) -> bool:
-        while node is not None:
-            if id(node) in kept:
-                return True
-            node = node.parent
-        return False
+    def shown(holder: Node, text: str, linked: int) -> bool:
+        beside = holder is best.parent and best.tag not in ARTICLE and linked * 2 < len(text)
+        return beside or any(id(node) in kept for node in _around(holder))
 
-    return "\n".join(text for holder, text, _ in blocks if shown(holder))
+    return "\n".join(block[1] for block in blocks if shown(*block))
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
