@@ -19,8 +19,10 @@ from tunestack.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language; those without any letter go."""
+    """Documents in a language; those without any letter go, and only those if no document tells its language."""
     model = language_spans.learn_languages(docs.where(id_bucket(F.col("doc_id"), 4) != 2))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return language_spans.label_languages(docs, model).where(F.col("lang_pred") != language_spans.UNKNOWN).select("row.*")
 
 

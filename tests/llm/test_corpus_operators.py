@@ -412,3 +412,11 @@ def test_pipeline_stages_keep_columns(spark, docs, nothing, tmp_path):
             rows = spark.read.parquet(path)
             assert rows.count() <= before and (rows.columns == columns or step == len(corpus_pipeline.STAGES) - 1)
         assert (rows.count() > 0) == (number == 0)
+
+
+def test_documents_stay_when_no_language_is_known(spark, docs):
+    import corpus_pipeline
+
+    kept = corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert kept.columns == docs.columns
+    assert sorted(texts_of(kept), key=str) == sorted(((i, t) for i, t in texts_of(docs) if any(c.isalpha() for c in t)), key=str)
