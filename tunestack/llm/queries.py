@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack.llm import (decontaminate, html_extract, language_spans, license_scan, line_dedup, quality_model, sentencepiece_scan, simhash,
-                           token_blocks, topk_search)
+from tunestack.llm import (decontaminate, hashed_neighbours, html_extract, language_spans, lexical_search, license_scan, line_dedup, quality_model,
+                           sentencepiece_scan, simhash, token_alignment, token_blocks, topk_search)
 from tunestack.llm.common import id_bucket
 from tunestack.session import new_run_dir
 from tunestack.tables import read_table
@@ -87,3 +87,19 @@ def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = N
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document states."""
     return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that rank highest for each benchmark item."""
+    return lexical_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for each one whose id is divisible by 20."""
+    return hashed_neighbours.near_vectors(read_table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of each document line up."""
+    files = (tokenizer_file(name, tokenizers) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_documents(read_table(spark, folder, "documents"), *files)[0]
