@@ -265,7 +265,7 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def align_documents(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "doc_id", text_col: str = "text",
-                    pack_links: int = 3_000_000, letters: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+                    pack_links: int = 1_000_000, letters: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
     """What each document's alignment adds up to, and the pairs of the corpus.
 
     ``byte_level`` and ``pieces`` are the files of a byte-level BPE vocabulary
