@@ -111,3 +111,13 @@ def test_json_paths_lead_into_nested_values(spark):
     assert (row.artist, str(row.length), row.user_id, row.song) == ("y", "1.23457", None, None)
     with pytest.raises(ValueError, match="18 paths"):
         json_events.stage_json_paths(lines, ["$.a"])
+
+
+def test_lines_with_numbers_that_json_lacks_are_no_objects(spark):
+    lines = [("f", 1, '{"length": NaN}'), ("f", 2, '{"length": Infinity}'), ("f", 3, '{"length": -Infinity}'), ("f", 4, '{"length": 1.5}')]
+    table = spark.createDataFrame(lines, "log_file string, line_no int, line string")
+    staged, bad = json_events.stage_log_lines(table)
+    assert [r["line_no"] for r in staged.collect()] == [4] and sorted(r["line_no"] for r in bad.collect()) == [1, 2, 3]
+    for stage in (json_events.stage_json_auto, json_events.stage_json_paths):
+        rows, skipped = stage(table)
+        assert rows.count() == 1 and skipped.first()[0] == 3

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tunestack import tables
 from tunestack.operators import filters, loads
-from tunestack.plans import analytics, churn, erasure, history, jobs, quality, rematch, reports, star, user_versions
+from tunestack.plans import analytics, churn, erasure, history, jobs, quality, recommend, rematch, reports, star, user_versions
 from tunestack.session import materialize, new_run_dir
 from tunestack.sources import csv_events, json_events
 
@@ -522,3 +522,12 @@ def churn_risk_job(spark: SparkSession, folder: str, cutoff: str = "2026-01-01 0
     scored = spark.read.parquet(f"{out}/risk")
     loads.write_parquet(churn.ranking_quality(scored), f"{out}/quality")
     return scored
+
+
+def recommend_songs_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Ten songs for each listener; writes them and how often held-out plays are among them, beside the most played songs."""
+    out = out_dir or new_run_dir(spark, "recommend_songs")
+    fact = materialize(fact_songplays(spark, folder).select("user_id", "song_id"))
+    loads.write_parquet(recommend.recommend_songs(fact), f"{out}/recommendations")
+    loads.write_parquet(recommend.held_out_hits(fact), f"{out}/quality")
+    return spark.read.parquet(f"{out}/recommendations")

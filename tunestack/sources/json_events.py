@@ -52,7 +52,7 @@ def json_object(line: Column) -> Column:
     The line is parsed as the content of an array, so text behind the object
     or a second object shows.
     """
-    parsed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<{_ANY_OBJECT}>", {"allowSingleQuotes": "false"})
+    parsed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<{_ANY_OBJECT}>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 
