@@ -28,7 +28,7 @@ EVENT_PATHS = ("$.artist", "$.auth", "$.firstName", "$.gender", "$.itemInSession
                "$.method", "$.page", "$.registration", "$.sessionId", "$.song", "$.status", "$.ts", "$.userAgent", "$.userId")
 
 
-def _whole_number(text: Column, dtype) -> Column:
+def whole_number(text: Column, dtype) -> Column:
     """Number text with a whole value (``12``, `` 12``, ``12.0``) as ``dtype``; anything else is null."""
     number = F.trim(text).try_cast(DecimalType(38, 10))
     return F.when(number == F.floor(number), number.try_cast(dtype))
@@ -36,13 +36,13 @@ def _whole_number(text: Column, dtype) -> Column:
 
 def _typed_field(name: str, text: Column, dtype) -> Column:
     if name in ("userId", "sessionId", "userid", "sessionid"):
-        return _whole_number(text, IntegerType())
+        return whole_number(text, IntegerType())
     if name.lower() == "length":
         return text.try_cast(DURATION_TYPE)
     if name.lower() == "registration":
         return text.try_cast(WHOLE_TYPE)
     if isinstance(dtype, (IntegerType, LongType)):
-        return _whole_number(text, dtype)
+        return whole_number(text, dtype)
     return text
 
 
