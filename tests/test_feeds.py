@@ -12,7 +12,7 @@ from tests.rows import catalog_df, event, log_df, song
 from tests.test_jobs import fresh, same
 from tunestack.plans import star
 from tunestack.schemas import CSV_EVENT_COLUMNS, RAW_EVENT
-from tunestack.streaming import feeds
+from tunestack.streaming import feeds, history_stream
 
 DAY = 86_400_000
 NAMES = [f.name for f in RAW_EVENT.fields]
@@ -72,6 +72,19 @@ def test_every_order_of_arrival_gives_the_batch_result(spark, catalog, order):
     assert bad == {("a.json", n) for n in range(4, 9)} | {("c.csv", 4), ("c.csv", 5)}
 
 
+def test_history_tables_follow_csv_files(spark):
+    run = fresh()
+    Path(run).mkdir(parents=True, exist_ok=True)
+    rows = [as_record(event(1, item=i % 3, song=f"song {i}", user=str(i % 2))) for i in range(8)]
+    for start in (4, 0):  # the later file arrives first, and still wins
+        Path(f"{run}/export-{start}.csv").write_text(csv_text(rows[start:start + 4]) + csv_text([rows[0] | {"userId": "x"}]).split("\n", 1)[1])
+        history_stream.start_history_stream(spark, run, None, f"{run}-out", f"{run}-checkpoint", file_format="csv").awaitTermination()
+    found = history_stream.current_table(spark, f"{run}-out", "session_history").select("item_in_session", "song_title").collect()
+    assert sorted(map(tuple, found)) == [(0, "song 6"), (1, "song 7"), (2, "song 5")]
+    bad = spark.read.parquet(f"{run}-out/quarantine").select("line_no").collect()
+    assert [r[0] for r in bad] == [6, 6]
+
+
 def test_a_replayed_batch_changes_nothing(spark, catalog):
     run = fresh()
     for part in ("json", "csv"):

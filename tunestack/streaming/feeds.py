@@ -59,6 +59,12 @@ def _csv_fields(line: Column) -> Column:
     return F.from_csv(line, schema, {"escape": '"', "columnNameOfCorruptRecord": _CUT})
 
 
+def export_rows(lines: DataFrame) -> DataFrame:
+    """csv_file, line_no and the text fields of numbered lines of CSV exports, headers left out; a missing field is empty text."""
+    fields = lines.where("line_no > 1").select(F.col("file").alias("csv_file"), "line_no", _csv_fields(F.col("value")).alias("csv"))
+    return fields.select("csv_file", "line_no", *[F.coalesce(F.col("csv")[c], F.lit("")).alias(c) for c in CSV_EVENT_COLUMNS])
+
+
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Events of numbered lines, and the quarantine: file, line_no and reason.
 
