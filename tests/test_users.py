@@ -1,10 +1,12 @@
 """Jobs about users: versions, erasure, churn, and the load with the caller's own checks."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tests.rows import catalog_df, event, log_df, song
+from tests.rows import catalog_df, csv_df, csv_row, event, log_df, song
 from tests.test_jobs import fresh, same
 from tunestack import queries, tables
 from tunestack.operators import loads
@@ -48,6 +50,44 @@ def test_erasing_again_erases_nothing(spark):
     assert all(r["rows_erased"] == 0 and r["rows_after"] == first[r["table_name"]]["rows_after"] for r in again)
 
 
+def files_with(word, *folders):
+    return [path for folder in folders for path in Path(folder.removeprefix("file:")).rglob("*") if path.is_file() and word in path.read_bytes()]
+
+
+def test_no_file_of_the_job_names_an_erased_user(spark):
+    """Made-up users; the erased one has a last name that no other file holds."""
+    name, folder, out = "Qzwyxovitch", fresh(), fresh()
+    log = [event(1, user="7", last=name), event(2, user="8", last="Stays"), event(3, user="7", last=name, page="Cancellation Confirmation")]
+    log_df(spark, log).write.parquet(f"{folder}/listen_log.parquet")
+    csv_df(spark, [csv_row("a.csv", 2, user="7", last=name), csv_row("a.csv", 3, user="8", last="Stays", item="1")]).write.parquet(f"{folder}/event_csv.parquet")
+    catalog_df(spark, [song("S1", "S", "A1", "A", 200.0)]).write.parquet(f"{folder}/song_catalog.parquet")
+    report = {r["table_name"]: r["rows_erased"] for r in queries.erase_users_job(spark, folder, out_dir=out).collect()}
+    assert report == dict.fromkeys(("songplays", "users", "session_history", "user_history", "song_history"), 1)
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert files_with(name.encode(), folder) and files_with(b"Stays", out)
+    assert not files_with(name.encode(), shared, out)
+
+
+def test_erasing_goes_on_after_a_run_that_broke_off(spark, monkeypatch):
+    path = f"{fresh()}/users"
+    spark.createDataFrame([(i, f"made up {i}") for i in range(6)], "user_id int, last_name string").write.parquet(path)
+    gone, write = spark.createDataFrame([(2,)], "user_id int"), loads.write_parquet
+
+    def breaks_off(table, to):
+        if to == path:
+            spark.createDataFrame([], table.schema).write.mode("overwrite").parquet(path)
+            raise OSError("made-up failure while the folder is replaced")
+        return write(table, to)
+
+    monkeypatch.setattr(erasure, "write_parquet", breaks_off)
+    with pytest.raises(OSError):
+        erasure.erase_rows(spark, path, gone)
+    monkeypatch.setattr(erasure, "write_parquet", write)
+    assert erasure.erase_rows(spark, path, gone) == (5, 5)
+    assert sorted(r["user_id"] for r in spark.read.parquet(path).collect()) == [0, 1, 3, 4, 5]
+    assert not Path(f"{path}.kept").exists()
+
+
 def test_own_outcome_does_not_change_the_risk(spark):
     """Made-up users: those who see many adverts cancel in January."""
     cutoff, rows = 1_767_225_600_000, []

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tunestack.operators.dedup import last_per_key
 from tunestack.operators.loads import write_parquet
 from tunestack.plans import history
-from tunestack.session import materialize
+from tunestack.session import is_complete, materialize, remove_own
 
 REPORT = "table_name string, rows_before bigint, rows_erased bigint, rows_after bigint"
 
@@ -18,16 +18,22 @@ REPORT = "table_name string, rows_before bigint, rows_erased bigint, rows_after
 def erase_rows(spark: SparkSession, path: str, gone: DataFrame) -> tuple[int, int]:
     """Replace the stored table by its rows that have no key in ``gone``; the numbers of rows before and after.
 
-    Rows with a null key stay. What stays is checkpointed first, since a
-    folder cannot be read while it is replaced. A table without such rows is
-    not touched.
+    Rows with a null key stay. What stays is written to ``<path>.kept`` first,
+    since a folder cannot be read while it is replaced. If a run breaks off in
+    between, that copy is whole, and the next run puts it in place before
+    anything else. A table without such rows is not touched.
     """
+    kept_path = f"{path}.kept"
+    if is_complete(spark, kept_path):
+        write_parquet(spark.read.parquet(kept_path), path)
     stored = spark.read.parquet(path)
-    kept = materialize(stored.join(gone.distinct(), gone.columns, "left_anti").select(*stored.columns))
-    before, after = stored.count(), kept.count()
-    if after < before:
-        write_parquet(kept, path)
-    return before, after
+    before, gone = stored.count(), gone.distinct()
+    erased = stored.join(gone, gone.columns, "left_semi").count()
+    if erased or is_complete(spark, kept_path):
+        write_parquet(stored.join(gone, gone.columns, "left_anti").select(*stored.columns), kept_path)
+        write_parquet(spark.read.parquet(kept_path), path)
+        remove_own(spark, kept_path)
+    return before, before - erased
 
 
 def erase_users(spark: SparkSession, paths: Mapping[str, str], user_ids: DataFrame, lines: DataFrame) -> DataFrame:

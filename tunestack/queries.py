@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tunestack import tables
 from tunestack.operators import filters, loads
 from tunestack.plans import analytics, churn, erasure, history, jobs, quality, recommend, rematch, reports, star, user_versions
-from tunestack.session import materialize, new_run_dir
+from tunestack.session import materialize, new_run_dir, removed_after_use
 from tunestack.sources import csv_events, json_events
 
 
@@ -504,14 +504,15 @@ def user_versions_job(spark: SparkSession, folder: str, out_dir: str | None = No
 
 def erase_users_job(spark: SparkSession, folder: str, user_ids: Sequence[int] | None = None, out_dir: str | None = None) -> DataFrame:
     """Store the fact, the users and the lookup tables, then erase users from them (default: all who cancelled)."""
-    out, log = out_dir or new_run_dir(spark, "erase_users"), tables.listen_log(spark, folder)
-    lines = materialize(history.history_lines(tables.event_csv(spark, folder))[0])
-    stored = {"songplays": fact_songplays(spark, folder), "users": star.dim_users(log), "session_history": history.session_history(lines),
-              "user_history": history.user_history(lines), "song_history": history.song_history(lines)}
-    paths = {name: loads.write_parquet(table, f"{out}/{name}") for name, table in stored.items()}
-    gone = (reports.cancellations(log).select("user_id") if user_ids is None
-            else spark.createDataFrame([(i,) for i in user_ids], "user_id long"))
-    return erasure.erase_users(spark, paths, gone, lines)
+    with removed_after_use(spark):
+        out, log = out_dir or new_run_dir(spark, "erase_users"), tables.listen_log(spark, folder)
+        lines = materialize(history.history_lines(tables.event_csv(spark, folder))[0])
+        stored = {"songplays": fact_songplays(spark, folder), "users": star.dim_users(log), "session_history": history.session_history(lines),
+                  "user_history": history.user_history(lines), "song_history": history.song_history(lines)}
+        paths = {name: loads.write_parquet(table, f"{out}/{name}") for name, table in stored.items()}
+        gone = (reports.cancellations(log).select("user_id") if user_ids is None
+                else spark.createDataFrame([(i,) for i in user_ids], "user_id long"))
+        return erasure.erase_users(spark, paths, gone, lines)
 
 
 def churn_risk_job(spark: SparkSession, folder: str, cutoff: str = "2026-01-01 00:00:00", out_dir: str | None = None) -> DataFrame:
@@ -527,7 +528,8 @@ def churn_risk_job(spark: SparkSession, folder: str, cutoff: str = "2026-01-01 0
 def recommend_songs_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Ten songs for each listener; writes them and how often held-out plays are among them, beside the most played songs."""
     out = out_dir or new_run_dir(spark, "recommend_songs")
-    fact = materialize(fact_songplays(spark, folder).select("user_id", "song_id"))
-    loads.write_parquet(recommend.recommend_songs(fact), f"{out}/recommendations")
-    loads.write_parquet(recommend.held_out_hits(fact), f"{out}/quality")
+    with removed_after_use(spark):
+        fact = materialize(fact_songplays(spark, folder).select("user_id", "song_id"))
+        loads.write_parquet(recommend.recommend_songs(fact), f"{out}/recommendations")
+        loads.write_parquet(recommend.held_out_hits(fact), f"{out}/quality")
     return spark.read.parquet(f"{out}/recommendations")

@@ -9,6 +9,9 @@ or a test) does :func:`work_root` fall back to the session's warehouse folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -78,14 +81,56 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/tunestack/{name}-{uuid.uuid4().hex[:12]}"
 
 
+#: The folder of the innermost :func:`removed_after_use`, if any.
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
+
+
 def materialize(df):
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
 
     Used where a result feeds several later steps, so that a lost executor
-    recomputes from the checkpoint instead of from the raw inputs.
+    recomputes from the checkpoint instead of from the raw inputs. Within
+    :func:`removed_after_use` it is a table that goes when the job is over.
     """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    if (scratch := _SCRATCH.get()) is None:
+        return df.checkpoint(eager=True)
+    path = f"{scratch}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder has come to its end."""
+    files, target = _file_system(spark, f"{path}/_SUCCESS")
+    return files.exists(target)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has made itself."""
+    files, target = _file_system(spark, path)
+    files.delete(target, True)
+
+
+@contextmanager
+def removed_after_use(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end what :func:`materialize` stores in between.
+
+    For jobs whose results are written or collected inside the block: a
+    DataFrame that still reads a removed table cannot be used afterwards.
+    """
+    folder = new_run_dir(spark, "scratch")
+    token = _SCRATCH.set(folder)
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(token)
+        remove_own(spark, folder)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
