@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir
 from tests.rows import catalog_df, csv_df, csv_row, event, log_df, song
 from tunestack import queries, tables
@@ -15,6 +16,7 @@ from tunestack.operators import loads
 from tunestack.plans import jobs, quality, star
 from tunestack.schemas import OUTPUT_TABLES
 from tunestack.sources import csv_events
+from tunestack.sqlref import reference_sql
 
 
 def fresh():
@@ -238,3 +240,29 @@ def test_a_schema_clash_is_raised_and_nothing_is_appended(spark):
     with pytest.raises(AnalysisException):
         jobs.upsert_star_job(spark, out, log_df(spark, [_day(9, 1)]), catalog_df(spark, [song("S1", "T", "AR1", "A", 1.0)]))
     assert spark.read.parquet(f"{out}/songplays").columns == ["other"]
+
+
+STAGED_EVENTS = """
+SELECT artist, auth, firstName, gender, itemInSession, lastName, TRY_CAST(CAST(length AS VARCHAR) AS DECIMAL(18,5)), level, location, method, page,
+       TRY_CAST(registration AS DECIMAL(18,0)), sessionId, song, status, ts, userAgent,
+       CASE WHEN regexp_full_match(trim(userId), '[+-]?[0-9]+') THEN TRY_CAST(trim(userId) AS INTEGER) END, log_file
+FROM listen_log
+"""
+SECONDS = """
+SELECT t, hour(t), day(t), week(t), month(t), year(t), dayname(t) FROM (SELECT DISTINCT make_timestamp((ts // 1000) * 1000000) AS t FROM listen_log)
+WHERE t IS NOT NULL
+"""
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_staged_job_writes_seven_tables_as_sql_states_them(spark, data):
+    folder, out = data_dir(data), fresh()
+    fact = queries.staged_star_job(spark, folder, out)
+    ids = [r[0] for r in fact.select("songplay_id").collect()]
+    assert fact.dtypes[0] == ("songplay_id", "bigint") and len(set(ids)) == len(ids) and min(ids, default=0) >= 0
+    wanted = {"songplays": reference_sql("_staged_songplays"), "staging_events": STAGED_EVENTS, "staging_songs": reference_sql("stage_catalog"),
+              "time": SECONDS, **{name: reference_sql(f"dim_{name}") for name in ("users", "songs", "artists")}}
+    con = duck(folder)
+    for name, sql in wanted.items():
+        found = spark.read.parquet(f"{out}/{name}")
+        assert_same_rows(rows_of_spark(found.drop("songplay_id")), rows_of_duck(con, sql))

@@ -1,6 +1,7 @@
 """Queries whose answer is open or approximate, checked against exact answers and their laws."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import duck
 from tests.conftest import data_dir, data_sets
 from tunestack import queries
+from tunestack.operators.ordered import latest_at
 
 
 @pytest.mark.parametrize("data", data_sets())
@@ -112,3 +114,17 @@ def test_session_length_distribution_against_exact_quantiles(spark, data):
             assert abs(est - exact(minutes, q)) <= 0.01 * abs(exact(minutes, q)) + 1e-9
         for q, est in ((0.5, r.plays_p50), (0.9, r.plays_p90)):
             assert abs(est - exact(plays, q)) <= 0.01 * abs(exact(plays, q)) + 1e-9
+
+
+def test_latest_state_equals_looking_at_every_state(spark):
+    """Made-up states and rows, many at the same moment or at the border of a bucket."""
+    pick = random.Random(9)
+    states = [(k, pick.randrange(0, 60, 5), f"{n % 7}") for k in (1, 2, None) for n in range(12)]
+    rows = [(k, pick.randrange(-5, 65), n) for k in (1, 1, 1, 2, 3, None) for n in range(40)]
+    found = latest_at(spark.createDataFrame(rows + rows[:3], "k int, at long, n int"), spark.createDataFrame(states, "k int, at long, v string"),
+                      ["k"], "at", "state", 10)
+    want = []
+    for k, at, n in rows + rows[:3]:
+        before = [(t, v) for key, t, v in states if key == k is not None and t <= at]
+        want.append((k, at, n, max(before, default=None)))
+    assert sorted(((r["k"], r["at"], r["n"], r["state"] and tuple(r["state"])) for r in found.collect()), key=str) == sorted(want, key=str)

@@ -7,7 +7,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tunestack.operators import filters
 from tunestack.plans import quality
+from tunestack.schemas import CSV_EVENT_COLUMNS, CSV_KEPT_COLUMNS
 from tunestack.sources import csv_events, json_events
 
 
@@ -121,3 +123,9 @@ def test_lines_with_numbers_that_json_lacks_are_no_objects(spark):
     for stage in (json_events.stage_json_auto, json_events.stage_json_paths):
         rows, skipped = stage(table)
         assert rows.count() == 1 and skipped.first()[0] == 3
+
+
+def test_positions_pick_the_kept_fields_of_an_export(spark):
+    rows = spark.createDataFrame([tuple(f"value {i}" for i in range(len(CSV_EVENT_COLUMNS)))], list(CSV_EVENT_COLUMNS))
+    kept = filters.project_positions(rows, (0, 2, 3, 4, 5, 6, 7, 8, 12, 13, 16))
+    assert tuple(kept.columns) == CSV_KEPT_COLUMNS and kept.first()["userId"] == "value 16"

@@ -8,7 +8,7 @@ import pytest
 from tests.rows import catalog_df, csv_df, csv_row, event, log_df, song
 from tunestack.plans import history, star
 from tunestack.schemas import RAW_EVENT
-from tunestack.streaming import fact_stream, history_stream, hourly_plays, user_levels
+from tunestack.streaming import fact_stream, history_stream, hourly_plays, live_reports, user_levels
 
 
 def same(a, b):
@@ -96,3 +96,30 @@ def test_history_stream_equals_batch_in_any_batching(spark):
     batch = history.history_tables(whole)
     for name in ("session_history", "user_history", "song_history"):
         assert same(history_stream.current_table(spark, f"{run}/out", name), batch[name]), name
+
+
+def test_live_reports_wait_for_late_rows_and_state_each_outcome_once(spark):
+    minute, day, t0 = 60_000, 86_400_000, 1_764_547_200_000
+    # Made-up events: the upgrade of user 10 and the middle of its session come two days late.
+    parts = [[event(t0, page="Upgrade"), event(t0, page="Upgrade"), event(t0 + 50 * minute), event(t0 + 50 * minute), event(t0, user="11", page="Upgrade")],
+             [event(t0 + 2 * day, user="12", page="Upgrade"), event(t0 + 25 * minute, page="Submit Upgrade"), event(t0 + 55 * minute, page="Submit Upgrade")],
+             [event(t0 + 9 * day, user="12", page="Upgrade"), event(t0 + 9 * day, user="")]]
+    run = tempfile.mkdtemp(prefix="tunestack-stream-")
+    reports = {"upgrades": (live_reports.start_upgrade_stream, live_reports.read_upgrade_responses),
+               "sessions": (live_reports.start_sessions_stream, live_reports.read_sessions)}
+    seen = {name: [] for name in reports}
+    for part in [*parts, None]:
+        if part:
+            schema = log_df(spark, part).schema
+            log_df(spark, part).coalesce(1).write.mode("append").parquet(f"{run}/in")
+        else:
+            live_reports.end_log(spark, f"{run}/in", schema)
+        for name, (start, read) in reports.items():
+            start(spark, f"{run}/in", schema, f"{run}/{name}", f"{run}/{name}-progress", state_partitions=2).awaitTermination()
+            seen[name].append({tuple(r) for r in read(spark, f"{run}/{name}").collect()} if part != parts[0] else set())
+    ms = {(u, int(v.timestamp() * 1000) - t0, a and int(a.timestamp() * 1000) - t0) for u, v, a in seen["upgrades"][-1]}
+    assert ms == {(10, 0, 25 * minute), (11, 0, None), (12, 2 * day, None), (12, 9 * day, None)}
+    assert {(u, s - t0, e - t0, n, p) for u, s, e, n, p in seen["sessions"][-1]} == {
+        (10, 0, 55 * minute, 4, 1), (11, 0, 0, 1, 0), (12, 2 * day, 2 * day, 1, 0), (12, 9 * day, 9 * day, 1, 0)}
+    for found in seen.values():
+        assert found[1] <= found[2] <= found[3] and len(found[2]) == 3

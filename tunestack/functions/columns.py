@@ -53,10 +53,10 @@ def is_int_text(c, allow_blank: bool = False) -> Column:
     return (ok | (t == "")) if allow_blank else ok
 
 
-def parse_int_text(c) -> Column:
-    """Trimmed integer text (``12``, `` 12``, ``1033.0``) as int; anything else is null."""
+def parse_int_text(c, dtype: str = "int") -> Column:
+    """Trimmed integer text (``12``, `` 12``, ``1033.0``) as ``dtype``; anything else is null."""
     t = F.trim(as_col(c))
-    return F.when(t.rlike(_WHOLE_FLOAT_TEXT), F.regexp_extract(t, _WHOLE_FLOAT_TEXT, 1).try_cast("int"))
+    return F.when(t.rlike(_WHOLE_FLOAT_TEXT), F.regexp_extract(t, _WHOLE_FLOAT_TEXT, 1).try_cast(dtype))
 
 
 def is_number_text(c, allow_blank: bool = False) -> Column:

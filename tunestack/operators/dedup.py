@@ -39,12 +39,6 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return _best_per_key(df, keys, order, payload, F.max)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str,
-                   payload: Sequence[str]) -> DataFrame:
-    """The newest row per key by ``ts``; equal times fall back to the payload values."""
-    return last_per_key(df, keys, [F.col(ts), *[F.col(p) for p in payload]], payload)
-
-
 def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One arbitrary row per key, as a plain drop of duplicate keys gives.
 

@@ -5,26 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunestack.functions.columns import PLAY_PAGE
-
-
-def filter_plays(events: DataFrame, page: str = "page") -> DataFrame:
-    """Song plays only: rows whose page is exactly ``NextSong``."""
-    return events.where(F.col(page) == PLAY_PAGE)
-
 
 def filter_blank_artist(rows: DataFrame, artist: str = "artist") -> DataFrame:
     """Drop export lines whose artist is the empty string (nulls are dropped too)."""
     return rows.where(F.col(artist) != "")
 
 
-def filter_null_keys(df: DataFrame, *keys: str) -> DataFrame:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return df.where(cond)
-
-
 def featured_name_kept(name: Column, strict: bool = False) -> Column:
     """Whether an artist name passes the featured-credit filter.
 

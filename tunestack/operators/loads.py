@@ -97,11 +97,6 @@ def load_insert_missing(target: DataFrame, new: DataFrame, keys: Sequence[str])
     return target.unionByName(fresh.select(*target.columns))
 
 
-def load_append_missing(target: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``new`` whose key is not yet in the target: what an idempotent append adds."""
-    return new.join(target.select(*keys), list(keys), "left_anti")
-
-
 def append_missing(spark: SparkSession, target_path: str, new: DataFrame, keys: Sequence[str]) -> int:
     """Append to a stored table only the rows whose key it lacks; stored files are never rewritten.
 

@@ -40,6 +40,30 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
             .drop("_prev_in", "_prev_b", "_bucket"))
 
 
+def latest_at(rows: DataFrame, states: DataFrame, keys: Sequence[str], ts: str, out: str, bucket: int) -> DataFrame:
+    """Add to each row, as struct ``out``, the state of its key that is newest at the row's ``ts``; null if there is none yet.
+
+    Both tables have ``keys`` and ``ts``; a state with the very ``ts`` of a row
+    counts. Of states with equal key and ``ts``, the greatest is taken. A
+    null key has no states. Each row comes out once. Rows and states meet in time buckets of size
+    ``bucket``, and one row a bucket carries the last state on to later ones.
+    """
+    keys, values = list(keys), [c for c in states.columns if c not in keys]
+    state = F.struct(*[F.col(c) for c in [ts, *[v for v in values if v != ts]]])
+    states = states.dropna(subset=keys)
+    known = states.select(*keys, F.col(ts).alias("_at"), state.alias("_state"), F.lit(None).cast(rows.schema).alias("_row"))
+    asked = rows.select(*keys, F.col(ts).alias("_at"), F.lit(None).cast(known.schema["_state"].dataType).alias("_state"),
+                        F.struct(*rows.columns).alias("_row"))
+    both = known.unionByName(asked).withColumn("_bucket", F.floor(F.col("_at") / bucket))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy("_at", F.col("_row").isNotNull(), "_state")
+    both = both.withColumn("_inside", F.last("_state", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.groupBy(*keys, "_bucket").agg(F.max("_state").alias("_last"))
+               .select(*keys, "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carried")))
+    return (both.where(F.col("_row").isNotNull()).join(carried, [*keys, "_bucket"], "left")
+            .select("_row.*", F.coalesce("_inside", "_carried").alias(out)))
+
+
 def gap_sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_ms: int,
                  bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Number the rows' sessions per key: a new session starts after a gap above ``gap_ms``.

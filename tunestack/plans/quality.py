@@ -68,16 +68,6 @@ def check_null_count(tables: Mapping[str, DataFrame],
     return _union(parts)
 
 
-def check_custom(tables: Mapping[str, DataFrame], check_name: str,
-                 measure: Callable[[DataFrame], Column], condition: Callable[[Column], Column]) -> DataFrame:
-    """Any per-table measure (an aggregate column) with its own pass condition."""
-    parts = [df.agg(measure(df).cast("long").alias("observed"))
-             .select(F.lit(name).alias("table_name"), F.lit(check_name).alias("check_name"), "observed",
-                     condition(F.col("observed")).alias("passed"))
-             for name, df in tables.items()]
-    return _union(parts)
-
-
 def check_custom_sql(tables: Mapping[str, DataFrame], check_name: str, sql: str,
                      condition: Callable[[Column], Column], keys: Mapping[str, str] = STAR_KEYS) -> DataFrame:
     """Run a one-value SQL check against each table; ``{table}`` in ``sql`` names the table, ``{key}`` its key column.

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestack.functions.columns import parse_user_id
+from tunestack.functions.columns import PLAY_PAGE, parse_int_text, parse_user_id
 from tunestack.operators.dedup import last_per_key
 from tunestack.operators.loads import append_missing, write_parquet
-from tunestack.operators.ordered import with_previous
+from tunestack.operators.ordered import latest_at, with_previous
 from tunestack.session import read_stored
 
 VALUES = ("first_name", "last_name", "gender", "level")
@@ -68,3 +68,19 @@ def merge_user_versions(log: DataFrame, roster: DataFrame, out_dir: str) -> str:
     """Add log files to the states below ``out_dir`` and replace the versions table there; returns its path."""
     add_states(log, f"{out_dir}/states")
     return write_parquet(user_versions(log.sparkSession.read.parquet(f"{out_dir}/states"), roster), f"{out_dir}/user_versions")
+
+
+def profile_at_play(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Plays of the CSV export with the name, gender and level that the user's versions hold for that moment.
+
+    Lines that are no play, or whose user or time is no whole number, are left
+    out; plays before a user's first version stay, with nulls.
+    """
+    at = parse_int_text("ts", "bigint")
+    plays = (lines.where(F.col("page") == PLAY_PAGE)
+             .select("csv_file", "line_no", parse_int_text("userId", "bigint").alias("user_id"), (at * 1000).alias("at"))
+             .where(F.col("user_id").isNotNull() & F.col("at").isNotNull()))
+    states = versions.select("user_id", F.unix_micros("valid_from").alias("at"), *VALUES, "valid_from")
+    found = latest_at(plays, states, ["user_id"], "at", "version", 24 * HOUR)
+    return found.select("csv_file", "line_no", "user_id", F.timestamp_micros("at").alias("played_at"),
+                        *[F.col("version")[c].alias(c) for c in (*VALUES, "valid_from")])

@@ -502,6 +502,11 @@ def user_versions_job(spark: SparkSession, folder: str, out_dir: str | None = No
     return spark.read.parquet(user_versions.merge_user_versions(log.where(~early), tables.user_roster(spark, folder), out))
 
 
+def profile_at_play(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays of the CSV export with what the stored user versions hold for that moment."""
+    return user_versions.profile_at_play(tables.event_csv(spark, folder), user_versions_job(spark, folder))
+
+
 def erase_users_job(spark: SparkSession, folder: str, user_ids: Sequence[int] | None = None, out_dir: str | None = None) -> DataFrame:
     """Store the fact, the users and the lookup tables, then erase users from them (default: all who cancelled)."""
     with removed_after_use(spark):
