@@ -368,6 +368,15 @@ HEADERS = {
     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
     "All rights reserved.": "all-rights-reserved",
+    **{(GPL % (mark, f"{mark} either version {version} of the License, or\n(at your option) any later version.")).replace("GNU General", f"GNU {kind} General")
+       .replace("This program is free", f"This {what} is free"): name
+       for mark, version, kind, what, name in ((":", "3", "Affero", "program", "AGPL-3.0-or-later"), (":", "3", "Lesser", "library", "LGPL-3.0-or-later"),
+                                               (";", "2.1", "Lesser", "library", "LGPL-2.1-or-later"))},
+    **{f"Licensed under the {title}.": name for title, name in (
+        ("GNU Affero General Public License v3", "AGPL-3.0-only"), ("GNU Lesser General Public License, version 3", "LGPL-3.0-only"),
+        ("LGPL 2.1", "LGPL-2.1-only"), ("GNU LGPL version 2 or later", "LGPL-2.0-or-later"), ("LGPL v2.0", "LGPL-2.0-only"),
+        ("Eclipse Public License 2.0", "EPL-2.0"), ("Eclipse Public License, Version 1.0", "EPL-1.0"), ("ISC license", "ISC"), ("zlib license", "Zlib"),
+        ("Unlicense", "Unlicense"), ("CC0 1.0", "CC0-1.0"))},
 }
 
 
@@ -377,8 +386,9 @@ def test_every_license_is_found_by_header_and_tag(spark):
     assert licenses_of(spark, HEADERS) == [[name] for name in names]
     tags = [name for name in names if name != "all-rights-reserved"]
     assert licenses_of(spark, [f"// SPDX-License-Identifier: {name}\nint x;" for name in tags]) == [[name] for name in tags]
-    assert licenses_of(spark, ["/* SPDX-License-Identifier: GPL-2.0+ OR MIT */", "SPDX-License-Identifier: (Zlib OR Apache-2.0)", "SPDX-License-Identifier: MIT-0"]) == [
-        ["MIT", "GPL-2.0-or-later"], ["Apache-2.0"], []]
+    assert licenses_of(spark, ["/* SPDX-License-Identifier: GPL-2.0+ OR MIT */", "SPDX-License-Identifier: (Artistic-2.0 OR Apache-2.0)", "SPDX-License-Identifier: MIT-0",
+                               "SPDX-License-Identifier: (Zlib OR Apache-2.0)"]) == [
+        ["MIT", "GPL-2.0-or-later"], ["Apache-2.0"], [], ["Apache-2.0", "Zlib"]]
 
 
 @pytest.mark.parametrize("mark", ["", " * ", "# ", "// "])
