@@ -62,11 +62,13 @@ def song_listens(fact: DataFrame, songs: DataFrame, users: DataFrame, title: str
     """Listeners of a title, one row per matched play (a user who played it twice appears twice).
 
     Without a title, plays are counted per song id before any join, and the
-    most played title is taken.
+    most played title is taken. The matched plays are stored for that, since
+    they are needed again to list the title's listeners.
     """
     named = songs.select("song_id", "title")
     if title is None:
-        plays = fact.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
+        fact = materialize(fact.where(F.col("song_id").isNotNull()).select("songplay_id", "song_id", "user_id"))
+        plays = fact.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
         counts = plays.join(named, "song_id").groupBy("title").agg(F.sum("n").alias("n"))
         title = _scalar(counts.orderBy(F.col("n").desc(), F.col("title").asc()).select("title"))
     return (fact.join(named.where(F.col("title") == F.lit(title)), "song_id")
@@ -140,11 +142,9 @@ def approx_listeners_per_artist(fact: DataFrame, rsd: float | None = None) -> Da
     if rsd is not None:
         return f.groupBy("artist_id").agg(F.approx_count_distinct("user_id", rsd).cast("double")
                                           .alias("listeners_estimate"))
-    pairs = f.where(F.col("user_id").isNotNull()).select("artist_id", "user_id").distinct()
-    counts = pairs.groupBy("artist_id").agg(F.count(F.lit(1)).cast("double").alias("listeners_estimate"))
-    artists = f.select("artist_id").distinct()
-    return (artists.join(counts, "artist_id", "left")
-            .select("artist_id", F.coalesce("listeners_estimate", F.lit(0.0)).alias("listeners_estimate")))
+    pairs = f.select("artist_id", "user_id").distinct()
+    # A null user is no listener, but its artist has a row.
+    return pairs.groupBy("artist_id").agg(F.count("user_id").cast("double").alias("listeners_estimate"))
 
 
 _MATCH_COLUMNS = ("log_file", "session_id", "item_in_session", "ts", "user_id", "song", "artist",
@@ -224,13 +224,12 @@ def hash_key(log: DataFrame) -> DataFrame:
     """The session-and-second play id per distinct (session_id, ts) among plays, with collisions."""
     pairs = log.where(F.col("page") == "NextSong").select(
         F.col("sessionId").alias("session_id"), "ts").distinct()
-    keyed = pairs.select(
+    # Plays of one session within one second share an id: a window holds a few rows.
+    same = Window.partitionBy("playid")
+    return pairs.select(
         "session_id", "ts",
         F.date_format(epoch_to_seconds("ts"), "yyyy-MM-dd HH:mm:ss").alias("start_time_s"),
-        session_time_key("session_id", "ts").alias("playid"))
-    counts = keyed.groupBy(F.col("playid").alias("_pid")).agg(F.count(F.lit(1)).alias("plays_with_same_id"))
-    return keyed.join(counts, keyed["playid"].eqNullSafe(counts["_pid"])).select(
-        "session_id", "ts", "start_time_s", "playid", "plays_with_same_id")
+        session_time_key("session_id", "ts").alias("playid")).withColumn("plays_with_same_id", F.count(F.lit(1)).over(same))
 
 
 def weekday_forms(log: DataFrame) -> DataFrame:
