@@ -293,6 +293,14 @@ def test_pieces_equal_the_library_and_decode(docs, nothing):
     assert sentencepiece_scan.encode_pieces(nothing, file).count() == 0
 
 
+def test_more_than_256_languages_keep_their_names():
+    pick = np.random.default_rng(3)
+    scores = pick.normal(0, 1, (40, 300)).astype(np.float32)
+    scores[:20, 299] += 50
+    scores[20:, 43] += 50
+    assert language_spans.viterbi(scores, np.array([25, 15]), 12.0).tolist() == [299] * 20 + [43] * 20
+
+
 def test_licenses(spark, docs):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\n"
            "in the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"

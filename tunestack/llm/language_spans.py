@@ -32,7 +32,7 @@ SCRIPTS = ((0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530,
            (0xFF00, "Latin"), (0xFF66, "Kana"), (0xFFA0, "Hangul"), (0x10000, "Other"), (0x20000, "Han"))
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 BUCKETS = 1 << 16
-PART = 1 << 21  # letters labelled at a time
+PART = 1 << 24  # scores of letters by language held at a time
 UNKNOWN = "und"
 SPANS = "array<struct<start:int,stop:int,lang:string>>"
 
@@ -89,8 +89,8 @@ def viterbi(scores: np.ndarray, sizes: np.ndarray, switch: float) -> np.ndarray:
     order = np.argsort(-sizes, kind="stable")
     first, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
     stays = np.ones(scores.shape, bool)
-    before = np.zeros(len(scores), np.uint8)
-    labels = np.zeros(len(scores), np.uint8)
+    before = np.zeros(len(scores), np.min_scalar_type(scores.shape[1]))
+    labels = np.zeros_like(before)
     if not len(scores):
         return labels
     longest = int(sizes[0])
@@ -123,7 +123,7 @@ def label_texts(texts: pd.Series, model: LanguageModel) -> pd.DataFrame:
     for i, text in enumerate(texts):
         part.append(code_points(text))
         held += len(text) + 1
-        if held >= PART or i == len(texts) - 1:
+        if held * max(8, len(model.languages)) >= PART or i == len(texts) - 1:
             done.append(_label_part(part, model))
             part, held = [], 0
     return pd.concat(done) if done else pd.DataFrame({"lang": [], "score": [], "spans": []})
