@@ -225,7 +225,7 @@ def hash_key(log: DataFrame) -> DataFrame:
     pairs = log.where(F.col("page") == "NextSong").select(
         F.col("sessionId").alias("session_id"), "ts").distinct()
     # Plays of one session within one second share an id: a window holds a few rows.
-    same = Window.partitionBy("playid")
+    same = Window.partitionBy("playid").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return pairs.select(
         "session_id", "ts",
         F.date_format(epoch_to_seconds("ts"), "yyyy-MM-dd HH:mm:ss").alias("start_time_s"),
