@@ -9,13 +9,14 @@ have documented defaults; pass others to ask a different question.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestack import tables
 from tunestack.operators import filters, loads
-from tunestack.plans import analytics, churn, erasure, history, jobs, quality, recommend, rematch, reports, star, user_versions
+from tunestack.plans import analytics, churn, daily_summaries, erasure, history, jobs, quality, recommend, rematch, reports, star, user_versions
 from tunestack.session import materialize, new_run_dir, removed_after_use
 from tunestack.sources import csv_events, json_events
 
@@ -538,3 +539,19 @@ def recommend_songs_job(spark: SparkSession, folder: str, out_dir: str | None =
         loads.write_parquet(recommend.recommend_songs(fact), f"{out}/recommendations")
         loads.write_parquet(recommend.held_out_hits(fact), f"{out}/quality")
     return spark.read.parquet(f"{out}/recommendations")
+
+
+def range_listeners_job(spark: SparkSession, folder: str, from_date: str = "2025-12-15", to_date: str = "2026-01-14", out_dir: str | None = None) -> DataFrame:
+    """Store each artist's daily listeners as sketches, then estimate from them the distinct listeners of a range of dates."""
+    out = out_dir or new_run_dir(spark, "range_listeners")
+    with removed_after_use(spark):
+        daily_summaries.store_listeners(fact_songplays(spark, folder), out)
+    return daily_summaries.listeners_between(spark, out, from_date, to_date)
+
+
+def daily_totals_job(spark: SparkSession, folder: str, again: str = "2025-12-31", out_dir: str | None = None) -> DataFrame:
+    """Load all days of the log, then one of them again, and return the stored daily totals."""
+    out, log = out_dir or new_run_dir(spark, "daily_totals"), tables.listen_log(spark, folder)
+    daily_summaries.load_totals(log, out)
+    daily_summaries.load_totals(log, out, [date.fromisoformat(again)])
+    return daily_summaries.read_totals(spark, out)
