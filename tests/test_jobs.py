@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from tests.conftest import data_dir
+from tests.conftest import data_dir, data_sets
 from tests.rows import catalog_df, csv_df, csv_row, event, log_df, song
 from tunestack import queries, tables
 from tunestack.operators import loads
@@ -266,3 +266,25 @@ def test_staged_job_writes_seven_tables_as_sql_states_them(spark, data):
     for name, sql in wanted.items():
         found = spark.read.parquet(f"{out}/{name}")
         assert_same_rows(rows_of_spark(found.drop("songplay_id")), rows_of_duck(con, sql))
+
+
+@pytest.mark.parametrize("data", data_sets())
+def test_lookups_by_user_and_by_song_read_few_files(spark, data):
+    folder, out = data_dir(data), fresh()
+    files = [r.asDict() for r in queries.lookup_layout_job(spark, folder, out).collect()]
+    stored = spark.read.parquet(out)
+    assert same(stored, queries.fact_songplays(spark, folder))
+    assert len(files) >= 16 and min(f["row_count"] for f in files) > 0 and sum(f["row_count"] for f in files) == stored.count()
+    for column in ("user_id", "song_id"):
+        values = [r[0] for r in stored.where(F.col(column).isNotNull()).select(column).distinct().collect()]
+        ranges = [(f[f"min_{column}"], f[f"max_{column}"]) for f in files if f[f"min_{column}"] is not None]
+        read = sum(low <= v <= high for v in values for low, high in ranges) / len(values)
+        assert read <= 0.4 * len(files), (column, read)
+
+
+def test_layout_for_few_rows_gives_each_a_file(spark):
+    rows = spark.createDataFrame([(i % 2, "s", str(i)) for i in range(5)] + [(None, None, "x")], "user_id int, song_id string, songplay_id string")
+    out = loads.write_for_two_keys(rows, fresh(), "user_id", "song_id", "songplay_id")
+    assert [r["row_count"] for r in loads.file_ranges(spark, out, ("user_id",)).collect()] == [1] * 6
+    out = loads.write_for_two_keys(rows.where("false"), fresh(), "user_id", "song_id", "songplay_id")
+    assert loads.file_ranges(spark, out, ("user_id",)).count() == 0

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -125,3 +126,31 @@ def reset_tables(spark: SparkSession, database: str, schemas: dict[str, StructTy
         spark.catalog.createTable(f"{database}.{name}", source="parquet", schema=schema, **kwargs)
         made.append(f"{database}.{name}")
     return made
+
+
+def write_for_two_keys(df: DataFrame, path: str, first: str, second: str, order: str, files: int = 64) -> str:
+    """Store rows once so that looking up a value of either column reads few files.
+
+    Rows are cut into bands by ``first``, about as many as the square root of
+    ``files``, and each band is cut by ``second``. Parquet keeps the least and
+    greatest value of each file, so a lookup by ``first`` opens the files of
+    one band and a lookup by ``second`` one or two files of each. Files have
+    about equally many rows, however unevenly the values are spread; ``order``
+    tells rows of one pair of values apart.
+    """
+    bands = max(1, round(files ** 0.5))
+    shares = [n / bands for n in range(1, bands)]
+    bounds = df.agg(F.percentile_approx(first, F.array(*map(F.lit, shares)), 10_000)).first()[0] if shares else None
+    band = sum(((F.col(first) > F.lit(b)).cast("int") for b in bounds or ()), F.lit(0))
+    parts = max(1, min(files, df.count()))
+    (df.withColumn("_band", F.coalesce(band, F.lit(0))).repartitionByRange(parts, "_band", second, order).drop("_band")
+     .write.mode("overwrite").parquet(path))
+    return path
+
+
+def file_ranges(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """file_no, row_count and the least and greatest value of each column, for each file of a stored table."""
+    limits = [f(c).alias(f"{name}_{c}") for c in columns for name, f in (("min", F.min), ("max", F.max))]
+    files = spark.read.parquet(path).groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("row_count"), *limits)
+    # One row a file: few enough to number in one task.
+    return files.withColumn("file_no", F.row_number().over(Window.orderBy("file"))).select("file_no", "row_count", *files.columns[2:])

@@ -555,3 +555,11 @@ def daily_totals_job(spark: SparkSession, folder: str, again: str = "2025-12-31"
     daily_summaries.load_totals(log, out)
     daily_summaries.load_totals(log, out, [date.fromisoformat(again)])
     return daily_summaries.read_totals(spark, out)
+
+
+def lookup_layout_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store the fact for lookups by user and by song, and return what each of its files may hold."""
+    out = out_dir or new_run_dir(spark, "lookup_layout")
+    with removed_after_use(spark):
+        loads.write_for_two_keys(materialize(fact_songplays(spark, folder)), out, "user_id", "song_id", "songplay_id")
+    return loads.file_ranges(spark, out, ("user_id", "song_id"))
