@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.rows import catalog_df, csv_df, csv_row, event, log_df, song
 from tunestack.operators.loads import load_insert_missing, load_upsert
