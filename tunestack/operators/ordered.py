@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_MS = 3_600_000
@@ -64,6 +64,23 @@ def latest_at(rows: DataFrame, states: DataFrame, keys: Sequence[str], ts: str,
             .select("_row.*", F.coalesce("_inside", "_carried").alias(out)))
 
 
+def with_running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: dict[str, Column], ts: str, bucket: int) -> DataFrame:
+    """Add columns with the sum of each of ``sums`` over the key's rows up to and including this one, in ``order``.
+
+    ``order`` must start with ``ts``. Rows with a null key are dropped. Sums
+    run inside time buckets of size ``bucket`` and start from the totals of
+    earlier ones.
+    """
+    keys = list(keys)
+    b = df.withColumn("_bucket", F.floor(F.col(ts) / bucket))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = (b.groupBy(*keys, "_bucket").agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+              .select(*keys, "_bucket", *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in sums]))
+    return (b.select("*", *[F.sum(value).over(inside).alias(name) for name, value in sums.items()]).join(before, [*keys, "_bucket"])
+            .select(*df.columns, *[(F.col(name) + F.col(f"_{name}")).alias(name) for name in sums]))
+
+
 def gap_sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_ms: int,
                  bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Number the rows' sessions per key: a new session starts after a gap above ``gap_ms``.

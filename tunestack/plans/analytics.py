@@ -18,6 +18,7 @@ from tunestack.functions.columns import (
 from tunestack.operators.dedup import dedup_by_key, latest_overall
 from tunestack.operators.filters import filter_featured
 from tunestack.operators.matching import catalog_keys, match_plays
+from tunestack.operators.ordered import DEFAULT_BUCKET_MS, latest_at
 from tunestack.operators.sequence import dense_sequence
 from tunestack.plans.events import normalized_events
 from tunestack.session import materialize
@@ -265,3 +266,26 @@ def artist_daily_trend(fact: DataFrame) -> DataFrame:
     prev_date, prev_n = F.lag("play_date").over(w), F.lag("listeners").over(w)
     before = F.when(F.datediff(F.col("play_date"), prev_date) == 1, prev_n).otherwise(F.lit(0))
     return daily.select("artist_id", "play_date", "listeners", (F.col("listeners") - before).alias("change"))
+
+
+REACTIONS = {"thumbs_up": "Thumbs Up", "thumbs_down": "Thumbs Down", "playlist_adds": "Add to Playlist"}
+
+
+def song_reactions(log: DataFrame, fact: DataFrame) -> DataFrame:
+    """Plays, thumbs up, thumbs down and playlist adds of each catalog song that was played.
+
+    The log does not say which song a reaction is for: it is the one that
+    the user started last in that session. If the catalog lacks that song,
+    the reaction counts for none. ``fact`` is read twice.
+    """
+    keys = ["user_id", "session_id"]
+    # The time just before a reaction, so that a play of the same millisecond is too late.
+    reactions = (log.where(F.col("page").isin(*REACTIONS.values())).distinct()
+                 .select(parse_user_id("userId").alias("user_id"), F.col("sessionId").alias("session_id"), (F.col("ts") - 1).alias("ts"), "page")
+                 .where(F.col("user_id").isNotNull()))
+    played = (fact.groupBy(*keys, F.unix_millis("start_time").alias("ts")).agg(F.min(F.struct("songplay_id", "song_id")).alias("play"))
+              .select(*keys, "ts", "play.song_id"))
+    found = latest_at(reactions, played, keys, "ts", "play", DEFAULT_BUCKET_MS).select("play.song_id", "page")
+    rows = fact.select("song_id", F.lit(None).cast("string").alias("page")).unionByName(found).where(F.col("song_id").isNotNull())
+    return rows.groupBy("song_id").agg(F.count_if(F.col("page").isNull()).alias("plays"),
+                                       *[F.count_if(F.col("page") == page).alias(name) for name, page in REACTIONS.items()])

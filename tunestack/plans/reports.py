@@ -14,7 +14,7 @@ from tunestack.functions.columns import (
     PLAY_PAGE, epoch_date, file_date, null_last, parse_user_id, round_half_up, weekday_name,
 )
 from tunestack.operators.matching import stored_catalog_match, match_plays
-from tunestack.operators.ordered import gap_sessions, with_previous
+from tunestack.operators.ordered import gap_sessions, with_previous, with_running_sums
 from tunestack.plans.events import PLAY_KEY_RAW, distinct_plays
 from tunestack.session import materialize
 
@@ -277,6 +277,14 @@ SECOND = 100_000
 DAY = 86_400 * SECOND
 
 
+def play_times(log: DataFrame) -> DataFrame:
+    """userId, sessionId, and when each play starts and stops, in hundred-thousandths of a second; plays without a length never run."""
+    return (log.where(F.col("page") == PLAY_PAGE).groupBy(*PLAY_KEY_RAW).agg(F.max(round_half_up("length")).alias("length"))
+            .where(F.col("length") > 0)
+            .select("userId", "sessionId", (F.col("ts") * (SECOND // 1000)).alias("start"), (F.col("length") * SECOND).cast("long").alias("lasts"))
+            .select("userId", "sessionId", "start", (F.col("start") + F.col("lasts")).alias("stop")))
+
+
 def peak_concurrent_plays(log: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Per UTC date on which a song plays: the most at one moment, and the earliest such moment.
 
@@ -285,10 +293,7 @@ def peak_concurrent_plays(log: DataFrame, bucket_seconds: int = 60) -> DataFrame
     short time buckets and start from the sum of the buckets before, so no
     task sorts a whole day. A midnight that a play crosses is a moment too.
     """
-    runs = (log.where(F.col("page") == PLAY_PAGE).groupBy(*PLAY_KEY_RAW).agg(F.max(round_half_up("length")).alias("length"))
-            .where(F.col("length") > 0)
-            .select((F.col("ts") * (SECOND // 1000)).alias("start"), (F.col("length") * SECOND).cast("long").alias("lasts"))
-            .select("start", (F.col("start") + F.col("lasts")).alias("stop")))
+    runs = play_times(log)
     first, last = F.floor(F.col("start") / DAY), F.floor((F.col("stop") - 1) / DAY)
 
     def step(at, change: int):
@@ -308,6 +313,36 @@ def peak_concurrent_plays(log: DataFrame, bucket_seconds: int = 60) -> DataFrame
                         F.timestamp_micros(-F.col("peak.col2") * (1_000_000 // SECOND)).alias("peak_at"))
 
 
+def shared_accounts(log: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Users with plays of two or more sessions at the same moment: since when, for how long in all, and how many of their sessions.
+
+    Running totals of starts and stops tell how many sessions are playing.
+    They run in time buckets, so one account with very many plays is spread
+    over many tasks.
+    """
+    size, change = bucket_seconds * SECOND, F.col("change")
+    runs = play_times(log).select(parse_user_id("userId").alias("user_id"), "sessionId", "start", "stop").where(F.col("user_id").isNotNull())
+    steps = materialize(runs.select("user_id", "sessionId", F.inline(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("change")), F.struct(F.col("stop").alias("at"), F.lit(-1).alias("change"))))))
+    # A session plays from its first running song until none runs. At equal times, stops come first.
+    plays = with_running_sums(steps, ["user_id", "sessionId"], ["at", "change"], {"songs": change}, "at", size)
+    turns = materialize(plays.where(F.col("songs") == F.greatest(change, F.lit(0))).drop("songs"))
+    turns = with_running_sums(turns, ["user_id"], ["at", "change"],
+                              {"starts": (change > 0).cast("long"), "stops": (change < 0).cast("long")}, "at", size)
+    playing = F.col("starts") - F.col("stops")
+    begins, ends = (change > 0) & (playing == 2), (change < 0) & (playing == 1)
+    # Sums of times and of counts can pass the range of a long before they cancel out.
+    at, starts, stops = (F.col(c).cast("decimal(20,0)") for c in ("at", "starts", "stops"))
+    # Starts before a session's end, less stops before its start, are the sessions it meets, itself included.
+    sessions = turns.groupBy("user_id", "sessionId").agg(
+        F.min(F.when(begins, F.col("at"))).alias("first"), F.sum(F.when(ends, at).when(begins, -at)).alias("lasts"),
+        F.sum(F.when(change < 0, starts).otherwise(-stops - 1)).alias("others"))
+    users = sessions.groupBy("user_id").agg(F.min("first").alias("first"), F.sum("lasts").alias("lasts"), F.count_if(F.col("others") > 0).alias("sessions"))
+    return users.where(F.col("first").isNotNull()).select(
+        "user_id", F.timestamp_micros(F.col("first") * (1_000_000 // SECOND)).alias("first_shared_at"),
+        (F.col("lasts").cast("double") / SECOND).alias("shared_seconds"), "sessions")
+
+
 def upgrade_funnel(log: DataFrame) -> DataFrame:
     """Free users who saw the upgrade page, then submitted an upgrade, then played a song as paying users.
 

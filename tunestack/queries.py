@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from tunestack import tables
 from tunestack.operators import filters, loads
-from tunestack.plans import analytics, churn, daily_summaries, erasure, history, jobs, quality, recommend, rematch, reports, star, user_versions
+from tunestack.plans import (
+    analytics, anonymous_export, churn, daily_summaries, erasure, history, jobs, quality, recommend, rematch, reports, royalties,
+    song_sequences, star, user_versions,
+)
 from tunestack.session import materialize, new_run_dir, removed_after_use
 from tunestack.sources import csv_events, json_events
 
@@ -563,3 +566,36 @@ def lookup_layout_job(spark: SparkSession, folder: str, out_dir: str | None = No
     with removed_after_use(spark):
         loads.write_for_two_keys(materialize(fact_songplays(spark, folder)), out, "user_id", "song_id", "songplay_id")
     return loads.file_ranges(spark, out, ("user_id", "song_id"))
+
+
+def shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who play songs in two sessions at the same moment."""
+    return reports.shared_accounts(tables.listen_log(spark, folder))
+
+
+def song_reactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays, thumbs and playlist adds of each catalog song that was played."""
+    fact = materialize(fact_songplays(spark, folder).select("songplay_id", "start_time", "user_id", "session_id", "song_id"))
+    return analytics.song_reactions(tables.listen_log(spark, folder), fact)
+
+
+def frequent_song_sequences(spark: SparkSession, folder: str, min_sessions: int = 10, per_thousand: float = 2) -> DataFrame:
+    """Songs that many sessions play one after another, in order."""
+    return song_sequences.frequent_sequences(fact_songplays(spark, folder), min_sessions, per_thousand)
+
+
+def royalty_job(spark: SparkSession, folder: str, fee: int = 999, out_dir: str | None = None) -> DataFrame:
+    """Split each paying user's monthly fee (cents) among the artists they played; writes the statement once every month adds up."""
+    out = out_dir or new_run_dir(spark, "royalties")
+    with removed_after_use(spark):
+        royalties.write_statement(fact_songplays(spark, folder), out, fee)
+    return spark.read.parquet(out)
+
+
+def anonymous_export_job(spark: SparkSession, folder: str, k: int = 5, secret: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Export plays under pseudonyms, each listener hidden among ``k``; without a ``secret``, the key kept in the shared folder is used."""
+    out = out_dir or new_run_dir(spark, "anonymous_export")
+    with removed_after_use(spark):
+        fact = materialize(fact_songplays(spark, folder).select("songplay_id", "start_time", "user_id", "song_id", "location"))
+        anonymous_export.export_plays(fact, dim_users(spark, folder), out, secret or anonymous_export.kept_secret(spark), k)
+    return spark.read.parquet(out)
