@@ -4,10 +4,12 @@ import os
 import random
 import re
 import struct
+import time
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -279,6 +281,26 @@ def test_viterbi_equals_brute_force():
         at += n
 
 
+@pytest.mark.parametrize("languages", [1, 3, 40])
+def test_long_texts_are_labelled_as_short_ones_are(monkeypatch, languages):
+    pick = np.random.default_rng(languages)
+    sizes = pick.integers(0, 60, 50)
+    sizes[[3, 7]] = 9000, 5000
+    scores, found = pick.normal(size=(sizes.sum(), languages)).astype(np.float32), []
+    for few in (1, language_spans.FEW, 1 << 30):  # all in arrays, the long ones in plain numbers, all in plain numbers
+        monkeypatch.setattr(language_spans, "FEW", few)
+        found.append(language_spans.viterbi(scores, sizes, 1.5).tolist())
+    assert found[0] == found[1] == found[2] and len(set(found[0])) == languages
+
+
+def test_ten_million_characters(spark):
+    known = spark.createDataFrame([(1, "the quick brown fox", "en"), (2, "der schnelle braune fuchs", "de")], "doc_id long, text string, lang string")
+    model, text = language_spans.learn_languages(known), "the quick brown fox der schnelle braune fuchs " * 217_400
+    start = time.process_time()
+    found = language_spans.label_texts(pd.Series([text]), model)
+    assert time.process_time() - start < 20 and found["spans"][0][-1]["stop"] == len(text) - 1
+
+
 def test_pieces_equal_the_library_and_decode(docs, nothing):
     from sentencepiece import SentencePieceProcessor
 

@@ -33,6 +33,7 @@ SCRIPTS = ((0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530,
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 BUCKETS = 1 << 16
 PART = 1 << 24  # scores of letters by language held at a time
+FEW = 400  # below this many scores a step, plain numbers are faster than arrays
 UNKNOWN = "und"
 SPANS = "array<struct<start:int,stop:int,lang:string>>"
 
@@ -95,28 +96,60 @@ def viterbi(scores: np.ndarray, sizes: np.ndarray, switch: float) -> np.ndarray:
         return labels
     longest = int(sizes[0])
     active = len(sizes) - np.searchsorted(sizes[::-1], np.arange(longest), side="right")
-    state = scores[first[:active[0]]]
+    state = scores[first[:active[0]]].astype(float)
     last = np.empty(len(sizes), np.int64)
     for t in range(1, longest + 1):
         n = active[t] if t < longest else 0
         last[n:len(state)] = state[n:].argmax(1)
-        if not n:
-            break
         state = state[:n]
+        if n * (scores.shape[1] + 4) < FEW:
+            break
         at, top = first[:n] + t, state.argmax(1)
         other = state[np.arange(n), top][:, None] - switch
         stays[at], before[at] = state >= other, top
         state = np.maximum(state, other)
         state += scores[at]
         state -= state.max(1, keepdims=True)
-    for t in range(longest - 1, -1, -1):
-        n = active[t]
-        at = first[:n] + t
+    for i in range(n):
+        rest = slice(first[i] + t, first[i] + sizes[i])
+        last[i] = _finish(scores[rest], state[i].tolist(), switch, stays[rest], before[rest], labels[rest])
+    for s in range(t - 1, -1, -1):
+        n = active[s]
+        at = first[:n] + s
         labels[at] = last[:n]
         last[:n] = np.where(stays[at, last[:n]], last[:n], before[at])
     return labels
 
 
+def _finish(scores: np.ndarray, state: list[float], switch: float, stays: np.ndarray, before: np.ndarray, labels: np.ndarray) -> int:
+    """Fill in the labels of the remaining words of one text, and return the label of the word before them.
+
+    Long texts end up alone, and then plain numbers are many times faster than tiny arrays.
+    """
+    for start in range(0, len(scores), 4096):
+        past = []
+        for word in scores[start:start + 4096].tolist():
+            past.append(state)
+            other = max(state) - switch
+            state = [(own if own > other else other) + x for own, x in zip(state, word)]
+        seen, part = np.array(past), slice(start, start + len(past))
+        stays[part], before[part] = seen >= seen.max(1, keepdims=True) - switch, seen.argmax(1)
+        top = max(state)
+        state = [own - top for own in state]
+    label, stop, moves = state.index(max(state)), len(scores), {}
+    while stop:
+        if label not in moves:
+            moves[label] = np.flatnonzero(~stays[:, label])
+        i = np.searchsorted(moves[label], stop) - 1
+        if i < 0:
+            labels[:stop] = label
+            break
+        start = int(moves[label][i])
+        labels[start:stop] = label
+        label, stop = int(before[start]), start
+    return label
+
+
 def label_texts(texts: pd.Series, model: LanguageModel) -> pd.DataFrame:
     """lang, score and spans of each text."""
     done, part, held = [], [], 0
