@@ -80,17 +80,24 @@ def _search_block(k: int):
     return search
 
 
-def exact_top_k(rows: DataFrame, is_query: Column, k: int = 5, query_block: int = 2048, row_block: int = 2048) -> DataFrame:
+def exact_top_k(rows: DataFrame, is_query: Column, k: int = 5, query_block: int | None = None, row_block: int | None = None) -> DataFrame:
     """The ``k`` rows of highest inner product for each query row, over all other rows.
 
     ``rows`` has the columns of :data:`SPARSE`, ids unique, terms distinct
     within a row; ``is_query`` picks the queries by column ``id``. Returns
     query_id, rank (from 1), vec_id, score; ties go to the smaller vec_id, and
     a query with fewer than ``k`` others returns them all.
+
+    Each row is sent once to every block of queries and each query once to
+    every block of rows, so large blocks mean few copies. By default a block
+    holds about two million weights, and at most 32,768 rows.
     """
     rows = rows.withColumn("is_query", is_query)
-    n_rows, n_queries = rows.agg(F.count("*"), F.count_if("is_query")).first()
-    bands, columns = max(1, math.ceil(n_queries / query_block)), max(1, math.ceil(n_rows / row_block))
+    n_rows, n_queries, terms = rows.agg(F.count("*"), F.count_if("is_query"), F.avg(F.size("terms"))).first()
+    size = min(32_768, math.ceil(2_000_000 / max(terms or 0, 1)))
+    # A table of few blocks is cut further, so that all cores have work.
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / 2048))
+    bands, columns = max(1, math.ceil(n_queries / (query_block or size))), max(1, math.ceil(n_rows / (row_block or size)), cores)
 
     def block(n: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
