@@ -202,6 +202,12 @@ def test_alignment_equals_walking_both_token_lists(docs, sizes):
     assert token_alignment.align_documents(docs.where("false"), *files)[0].count() == 0
 
 
+def test_counts_of_pairs_are_not_gathered_by_a_task(docs):
+    """Counts of all packs of a task at once would outgrow its memory."""
+    found = token_alignment.align_documents(docs, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))[0]
+    assert "collect_list" not in found._jdf.queryExecution().toString()
+
+
 def test_queries_return_their_columns(spark, tmp_path):
     """The three whole-table queries over a folder of made-up tables."""
     spark.createDataFrame(list(enumerate(made_texts())), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")

@@ -7,7 +7,7 @@ from tunestack.session import RECOMMENDED_CONF
 
 
 def test_large_files_are_read_in_small_parts(spark):
-    path = fresh()
+    path = f"{fresh()}/rows"
     # One file of about 40 MB that does not compress.
     spark.range(0, 5_000_000, 1, 1).select(F.rand(1).alias("x")).write.option("parquet.block.size", 4 << 20).parquet(path)
     spark.conf.set("spark.sql.files.minPartitionNum", 1)

@@ -246,22 +246,23 @@ def _align_packs(files: tuple[str, str], pack_links: int, letters: int, batches:
         yield _pack(number, documents, held)
 
 
-def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            rows = batch["documents"][i].values
-            sizes, places, times = (batch[c][i].values.to_numpy() for c in ("sizes", "places", "times"))
-            counts, best = ((np.asarray(batch["counts"][i].values.field(c)) if batch["counts"][i].is_valid else np.empty(0, np.int64))
-                            for c in ("count", "best"))
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            # Added up as whole numbers, since a sum can pass what a double holds exactly.
-            sums = np.zeros((2, len(sizes)), np.int64)
-            np.add.at(sums[0], owner, times * best[places].astype(np.int64))
-            np.add.at(sums[1], owner, times * counts[places])
-            fields = {c: rows.field(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")}
-            fields |= {"n_best": pa.array(sums[0]), "count_sum": pa.array(sums[1])}
-            names = [c.split()[0] for c in RESULT.split(", ")]
-            yield pa.RecordBatch.from_arrays([fields[c] for c in names], names)
+def _score(packs: pa.Table, counted: pa.Table) -> pa.Table:
+    """Sums over each document's links of one pack, of whose pairs ``counted`` tells ``place``, ``count`` and ``best``."""
+    pack = packs.to_batches()[0]
+    rows = pack["documents"][0].values
+    sizes, places, times = (pack[c][0].values.to_numpy() for c in ("sizes", "places", "times"))
+    # Row 0 tells whether a pair is the best of its A id, row 1 how many documents hold it.
+    known = np.zeros((2, counted.num_rows), np.int64)
+    known[:, counted["place"].to_numpy()] = counted["best"].to_numpy(), counted["count"].to_numpy()
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    # Added up as whole numbers, since a sum can pass what a double holds exactly.
+    sums = np.zeros((2, len(sizes)), np.int64)
+    for total, value in zip(sums, known):
+        np.add.at(total, owner, times * value[places])
+    fields = {c: rows.field(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")}
+    fields |= {"n_best": pa.array(sums[0]), "count_sum": pa.array(sums[1])}
+    names = [c.split()[0] for c in RESULT.split(", ")]
+    return pa.table([fields[c] for c in names], names)
 
 
 def align_documents(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "doc_id", text_col: str = "text",
@@ -288,7 +289,8 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str, id_col: str =
     counts = held.groupBy("pairs").agg(F.sum("holders").alias("count"))
     a_id = F.floor(F.col("pairs") / SIDE)
     counts = counts.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy(a_id)))
-    of_pack = (held.select("pack", "place", "pairs").join(counts, "pairs").groupBy("pack")
-               .agg(F.array_sort(F.collect_list(F.struct("place", "count", "best"))).alias("counts")))
-    scored = packs.select("pack", "documents", "sizes", "places", "times").join(of_pack, "pack", "left").drop("pack").mapInArrow(_score, RESULT)
+    # Packs and their counts are sorted and come to Python one pack at a time, so memory does not depend on how many packs a task has.
+    of_pack = held.select("pack", "place", "pairs").join(counts, "pairs").select(F.col("pack").alias("held_by"), "place", "count", "best")
+    scored = (packs.select("pack", "documents", "sizes", "places", "times").groupBy("pack").cogroup(of_pack.groupBy("held_by"))
+              .applyInArrow(_score, RESULT))
     return scored, counts.select(a_id.alias("a_id"), F.pmod("pairs", F.lit(SIDE)).alias("b_id"), "count", "best")
