@@ -60,10 +60,13 @@ def fact_batch_writer(best: DataFrame, out_path: str, scale: int = 5):
 
 
 def start_fact_stream(spark: SparkSession, source_dir: str, schema: StructType, catalog: DataFrame,
-                      out_path: str, checkpoint_dir: str, max_files_per_trigger: int = 8, scale: int = 5,
+                      out_path: str, checkpoint_dir: str, max_files_per_trigger: int = 1000, scale: int = 5,
                       available_now: bool = True, file_format: str = "parquet") -> StreamingQuery:
     """Consume event files arriving in ``source_dir``, oldest first.
 
+    Each batch reads the stored ids of its dates, so many files in one batch
+    cost less than many batches.
+
     With ``file_format="json"`` these are the log files themselves, in folders
     of any depth; pass :data:`tunestack.schemas.RAW_EVENT` as ``schema``. Lines
     that cannot be read are no plays and add nothing.
