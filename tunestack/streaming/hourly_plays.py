@@ -66,7 +66,7 @@ def hourly_batch_writer(out_dir: str, snapshot_every: int = 50):
 
 
 def start_hourly_stream(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
-                        checkpoint_dir: str, max_files_per_trigger: int = 8,
+                        checkpoint_dir: str, max_files_per_trigger: int = 1000,
                         available_now: bool = True, snapshot_every: int = 50) -> StreamingQuery:
     events = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .option("latestFirst", False).parquet(source_dir))
