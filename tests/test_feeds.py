@@ -112,3 +112,9 @@ def test_lines_are_numbered_across_blocks(spark):
         assert feeds.number_lines(lines).where("value <> line_no").count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_filters_do_not_parse_lines_again(spark):
+    lines = spark.createDataFrame([("{}", "a.json", 1)], "value string, file string, line_no long")
+    plan = feeds.parse_lines(lines).where("reason IS NULL")._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.splitlines() if "Filter" in step and ("from_csv" in step or "csvtostructs" in step.lower())]

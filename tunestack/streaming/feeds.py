@@ -65,8 +65,8 @@ def export_rows(lines: DataFrame) -> DataFrame:
     return fields.select("csv_file", "line_no", *[F.coalesce(F.col("csv")[c], F.lit("")).alias(c) for c in CSV_EVENT_COLUMNS])
 
 
-def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Events of numbered lines, and the quarantine: file, line_no and reason.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """file, line_no and the event's fields of numbered lines; ``reason`` says why a line is no event, and is null for events.
 
     Files named ``*.csv`` are exports with a header; all others hold one JSON
     object a line. Numbers may be text, with spaces around, and whole floats
@@ -75,8 +75,9 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_csv, header = F.col("file").endswith(".csv"), F.lit(",".join(CSV_EVENT_COLUMNS))
     first = F.col("line_no") == 1
     heads = lines.where(is_csv & first).select("file", (F.replace("value", F.lit('"'), F.lit("")) == header).alias("known"))
-    rows = (lines.where(~(is_csv & first)).join(heads, "file", "left")
-            .withColumn("csv", F.when(is_csv, _csv_fields(F.col("value")))).withColumn("json", F.when(~is_csv, json_object(F.col("value")))))
+    parsed = F.struct(F.when(is_csv, _csv_fields(F.col("value"))).alias("csv"), F.when(~is_csv, json_object(F.col("value"))).alias("json"))
+    # Inlined from an array: a filter on plain columns would parse the line again for every field that it looks at.
+    rows = lines.where(~(is_csv & first)).join(heads, "file", "left").select("file", "line_no", "known", F.inline(F.array(parsed)))
 
     def text(name: str) -> Column:
         other = F.col("json")[name]
@@ -91,9 +92,8 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(~is_csv & F.col("json").isNull(), "not a JSON object").when(~readable, "unreadable number"))
     rows = rows.withColumn("reason", reason)
     snake = {"userId": "user_id", "sessionId": "session_id", "itemInSession": "item_in_session", "ts": "ts"}
-    events = rows.where("reason IS NULL").select(*[n.alias(snake[c]) for c, n in numbers.items()], parse_number_text(text("length")).alias("length"),
-                                                 *[text(c).alias(name) for c, name in EVENT_FIELDS.items()])
-    return events, rows.where("reason IS NOT NULL").select("file", "line_no", "reason")
+    return rows.select("file", "line_no", "reason", *[n.alias(snake[c]) for c, n in numbers.items()], parse_number_text(text("length")).alias("length"),
+                       *[text(c).alias(name) for c, name in EVENT_FIELDS.items()])
 
 
 def _rank() -> list[Column]:
@@ -122,7 +122,8 @@ def feed_batch_writer(best: DataFrame, out_dir: str, scale: int = 5):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         placed = batch.withColumn("place", F.monotonically_increasing_id()).persist()
-        events, bad = parse_lines(number_lines(placed))
+        parsed = parse_lines(number_lines(placed)).persist()
+        events, bad = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL").select("file", "line_no", "reason")
         bad.hint("rebalance").write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
         new = plays_of(events, best, scale).persist()
         stored = read_stored(spark, path)
@@ -141,6 +142,7 @@ def feed_batch_writer(best: DataFrame, out_dir: str, scale: int = 5):
         (rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "play_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("play_date", "batch_id").parquet(path))
         new.unpersist()
+        parsed.unpersist()
         placed.unpersist()
 
     return write
