@@ -19,3 +19,17 @@ def test_large_files_are_read_in_small_parts(spark):
 
 def test_shuffled_rows_are_joined_into_small_parts():
     assert int(RECOMMENDED_CONF["spark.sql.adaptive.advisoryPartitionSizeInBytes"].removesuffix("MB")) <= 32
+
+
+def test_distinct_rows_spread_wider_than_the_session_shuffles(spark):
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    few = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        rows = spark.range(100_000).select(F.md5(F.col("id").cast("string")).alias("x")).distinct()
+        assert rows.rdd.getNumPartitions() > 2 * few
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
