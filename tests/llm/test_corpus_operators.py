@@ -315,6 +315,22 @@ def test_pieces_equal_the_library_and_decode(docs, nothing):
     assert sentencepiece_scan.encode_pieces(nothing, file).count() == 0
 
 
+def test_rare_words_do_not_drive_out_frequent_ones(monkeypatch):
+    pieces, searched = sentencepiece_scan.Pieces(tokenizer("piece_bpe_32k.model"), most=20), []
+    search = pieces.only_path
+    monkeypatch.setattr(pieces, "only_path", lambda text: searched.append(text) or search(text))
+    text = " ".join(f"river {'abcdefghij'[i // 10]}{'klmnopqrst'[i % 10]}" for i in range(100))  # each second word comes once
+    assert pieces.encode(text).tolist() == pieces.model.encode(text)
+    assert len(searched) == 101 and len(pieces.units) + len(pieces.units.older) <= 20
+
+
+def test_words_whose_longest_pieces_do_not_fit_equal_the_library():
+    pieces, pick = sentencepiece_scan.Pieces(tokenizer("piece_bpe_32k.model")), np.random.default_rng(5)
+    for size in pick.integers(1, 40, 3000):
+        text = "".join(pick.choice(list("aeinorstuéüß字☃"), size))
+        assert pieces.encode(text).tolist() == pieces.model.encode(text)
+
+
 def test_more_than_256_languages_keep_their_names():
     pick = np.random.default_rng(3)
     scores = pick.normal(0, 1, (40, 300)).astype(np.float32)

@@ -37,6 +37,8 @@ LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ɏ", re.escape(".,;:!?%*#$&|")
 #: Places that no piece crosses: before the first blank behind another letter, and beside a line feed.
 CUT = re.compile(f"(?<=[^{BLANK}])(?={BLANK})|(?<=\n)|(?=\n)")
 NEVER = -np.inf
+#: The only way on from a letter without a piece.
+NO_PIECE = ((1, -1),)
 
 
 class Pieces:
@@ -59,16 +61,14 @@ class Pieces:
         self.longest = max(map(len, self.ids))
         #: Lengths of the pieces that end in two given letters, longest first.
         self.sizes: dict[str, list[int]] = {}
-        #: Lengths of the pieces that begin a stretch of text, longest first, by its first three letters.
+        #: Lengths of the pieces of four letters or more, longest first, by their first four letters.
         self.begun: dict[str, list[int]] = {}
         for piece in sorted(self.ids, key=len, reverse=True):
-            if len(piece) > 1:
-                for by, end in ((self.sizes, piece[-2:]), (self.begun, piece[:3])):
-                    if len(piece) not in by.setdefault(end, []):
-                        by[end].append(len(piece))
-        for start, sizes in self.begun.items():
-            if len(start) == 3 and start[:2] in self.ids:
-                sizes.append(2)
+            for by, end, least in ((self.sizes, piece[-2:], 2), (self.begun, piece[:4], 4)):
+                if len(piece) >= least and len(piece) not in by.setdefault(end, []):
+                    by[end].append(len(piece))
+        #: Length and id of each piece that a piece begins with, itself first.
+        self.starts = {piece: tuple((n, self.ids[piece[:n]]) for n in range(len(piece), 0, -1) if piece[:n] in self.ids) for piece in self.ids}
         self.pairs: dict[int, bool] = {}
         self.most, self.units = most, Units(self, most)
 
@@ -129,27 +129,30 @@ class Pieces:
 
     def only_path(self, text: str) -> list[int]:
         """Ids of a stretch that no piece reaches into or out of: longest pieces first, with steps back from dead ends."""
-        ids, begun, pairs, neighbours, n = self.ids, self.begun, self.pairs, self.neighbours, len(text)
-        at, last, steps, dead = 0, -1, [], None
+        begun, starts, pairs, neighbours, n = self.begun, self.starts, self.pairs, self.neighbours, len(text)
+        at, last, steps, dead, ways = 0, -1, [], None, None
         while at < n:
-            for size in begun.get(text[at:at + 3]) or begun.get(text[at:at + 2], ()):
-                piece = ids.get(text[at:at + size])
-                if piece is not None and at + size <= n and (dead is None or (at + size, piece) not in dead) and (
-                        last < 0 or (fits := pairs.get(last << 32 | piece)) or fits is None and neighbours(last, piece)):
+            if ways is None:
+                found = None
+                for size in begun.get(text[at:at + 4], ()):
+                    if found := starts.get(text[at:at + size]):
+                        break
+                ways = iter(found or starts.get(text[at:at + 3]) or starts.get(text[at:at + 2]) or starts.get(text[at]) or NO_PIECE)
+            for size, piece in ways:
+                if (last < 0 or piece < 0 or (fits := pairs.get(last << 32 | piece)) or fits is None and neighbours(last, piece)) and (
+                        dead is None or (at + size, piece) not in dead):
+                    steps.append((at, last, ways))
+                    at, last, ways = at + size, piece, None
                     break
             else:
-                size, piece = 1, ids.get(text[at], -1)
-                if last >= 0 and piece >= 0 and not neighbours(last, piece) or dead is not None and (at + 1, piece) in dead:
-                    dead = dead or set()
-                    dead.add((at, last))
-                    at, last = steps.pop()
-                    continue
-            steps.append((at, last))
-            at, last = at + size, piece
-        out: list[int] = []
-        for (_, piece), (start, _) in zip(steps[1:] + [(n, last)], steps):
-            out += [piece] if piece >= 0 else [self.bytes[b] for b in text[start].encode("utf-8", "replace")]
-        return out
+                dead = dead or set()
+                dead.add((at, last))
+                at, last, ways = steps.pop()
+        out = [piece for _, piece, _ in steps[1:]] + [last]
+        if -1 not in out:
+            return out
+        spelt = ([piece] if piece >= 0 else [self.bytes[b] for b in text[at].encode("utf-8", "replace")] for piece, (at, _, _) in zip(out, steps))
+        return [i for ids in spelt for i in ids]
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text."""
@@ -160,16 +163,23 @@ class Pieces:
 
 
 class Units(dict):
-    """Ids (32 bits each) of stretches of text that no piece reaches into or out of; kept, since most words repeat."""
+    """Ids (32 bits each) of stretches of text that no piece reaches into or out of; kept, since most words repeat.
+
+    When half of ``most`` are kept, they become the older half, of which only
+    those that are met again stay: rare words don't drive out frequent ones.
+    """
 
     def __init__(self, pieces: Pieces, most: int):
         super().__init__()
-        self.pieces, self.most = pieces, most
+        self.pieces, self.most, self.older = pieces, most, {}
 
     def __missing__(self, text: str) -> bytes:
-        if len(self) >= self.most:
+        if len(self) >= self.most // 2:
+            self.older = dict(self)
             self.clear()
-        ids = self[text] = array("i", self.pieces.only_path(text)).tobytes()
+        if (ids := self.older.get(text)) is None:
+            ids = array("i", self.pieces.only_path(text)).tobytes()
+        self[text] = ids
         return ids
 
 
