@@ -117,6 +117,23 @@ def test_write_partitioned_replaces_earlier_output(spark):
     assert same(back, fact)
 
 
+def test_many_small_folders_are_written_without_a_process_for_each_file(spark):
+    out = fresh()
+    spark.createDataFrame([(1999, "stale", "x")], "year int, artist string, v string").write.mode("overwrite").partitionBy("year", "artist").parquet(out)
+    names = ["plain", "a/b=c", 'q"%\'{x}^', "Ünï ♪", " spaced ", "", None]
+    rows = spark.createDataFrame([(2000 + n % 2, name, f"{name}-{n}", dt.datetime(2025, 12, 1, n)) for n in range(14) for name in names],
+                                 "year int, artist string, v string, at timestamp")
+    loads.write_partitioned(rows, out, ["year", "artist"], tasks=3)
+    by_spark = fresh()
+    rows.write.mode("overwrite").partitionBy("year", "artist").parquet(by_spark)
+    folders = [sorted(os.path.relpath(at, root) for at, _, files in os.walk(root) if any(f.endswith(".parquet") for f in files))
+               for root in (out, by_spark)]
+    assert folders[0] == folders[1]
+    assert same(spark.read.parquet(out), spark.read.parquet(by_spark)) and os.path.exists(f"{out}/_SUCCESS")
+    # Hadoop's local file system leaves a checksum file beside each file it writes, and starts processes for both.
+    assert not [f for _, _, files in os.walk(f"{out}/year=2000") for f in files if f.endswith(".crc")]
+
+
 def test_export_csv_round_trip_keeps_text_exactly(spark):
     f = "event_data/2025-12-01-events-n00.csv"
     rows = csv_df(spark, [

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tunestack.operators.small_folders import write_small_folders
+from tunestack.session import local_folder
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Replace (or append to) a Parquet folder."""
@@ -34,8 +37,12 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str =
     files and tasks, without an extra pass over the input. For layouts with
     many small folders (songs by artist) pass ``tasks``: rows are hashed on
     ``cols`` into that many write tasks, so the per-file cost is spread
-    instead of one coalesced task writing every folder.
+    instead of one coalesced task writing every folder. On a local or mounted
+    file system a whole table of this kind is written without Hadoop's cost a file.
     """
+    if tasks and (mode, replace) == ("overwrite", "all") and (folder := local_folder(df.sparkSession, path)):
+        write_small_folders(df, path, folder, cols, sort_by, tasks)
+        return path
     out = df.repartition(tasks, *cols) if tasks else df.hint("rebalance", *cols)
     if sort_by:
         out = out.sortWithinPartitions(*cols, *sort_by)
