@@ -1,5 +1,7 @@
 """Streams fed by small test-built files equal the batch builders after a stop and restart."""
 
+import os
+import random
 import tempfile
 from pathlib import Path
 
@@ -123,3 +125,20 @@ def test_live_reports_wait_for_late_rows_and_state_each_outcome_once(spark):
         (10, 0, 55 * minute, 4, 1), (11, 0, 0, 1, 0), (12, 2 * day, 2 * day, 1, 0), (12, 9 * day, 9 * day, 1, 0)}
     for found in seen.values():
         assert found[1] <= found[2] <= found[3] and len(found[2]) == 3
+
+
+def test_open_sessions_keep_no_text_of_their_rows(spark):
+    t0, made_up = 1_764_547_200_000, random.Random(1)
+    # Made-up events with long texts that do not shrink; two of them differ only in which value is missing.
+    rows = [event(t0 + n, agent=made_up.randbytes(1000).hex()) for n in range(200)]
+    rows += [event(t0, song="x", artist=None), event(t0, song=None, artist="x"), rows[0]]
+    run, log = tempfile.mkdtemp(prefix="tunestack-stream-"), log_df(spark, rows)
+    log.coalesce(1).write.mode("append").parquet(f"{run}/in")
+    for ended in (False, True):
+        if ended:
+            live_reports.end_log(spark, f"{run}/in", log.schema)
+        live_reports.start_sessions_stream(spark, f"{run}/in", log.schema, f"{run}/out", f"{run}/progress", state_partitions=2).awaitTermination()
+        if not ended:
+            stored = sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(f"{run}/progress/state") for f in files)
+            assert stored < 200 * 500
+    assert [tuple(r) for r in live_reports.read_sessions(spark, f"{run}/out").collect()] == [(10, t0, t0 + 199, 202, 202)]
